@@ -1,0 +1,63 @@
+"""Records of CSV files that are too large for one task.
+
+A line break inside quotes keeps Spark from splitting a CSV file. Lines can be read in blocks, though, and a line
+starts a record exactly if an even number of quotes precedes it in the file. That number is a running sum: within
+each block over its lines, and within each file over the totals of its blocks.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+BLOCK = ["path", "block"]
+
+
+def _sum_before(value: str, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(value)
+
+
+def records_by_block(text_scan: DataFrame) -> DataFrame:
+    """(path, record) from a scan of lines cut at LF, without headers, empty lines and record ends."""
+    lines = text_scan.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.make_valid_utf8("value").alias("line"),
+    ).withColumn("quotes", F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"'))))
+
+    in_file = Window.partitionBy("path").orderBy("block")
+    blocks = (
+        lines.groupBy(BLOCK)
+        .agg(F.sum("quotes").alias("quotes"), F.count("*").alias("lines"))
+        .select(
+            *BLOCK,
+            _sum_before("quotes", in_file).alias("earlier_quotes"),
+            _sum_before("lines", in_file).alias("earlier_lines"),
+        )
+    )
+
+    in_block = Window.partitionBy(BLOCK).orderBy("read_order")
+    starts_record = (F.col("earlier_quotes") + _sum_before("quotes", in_block)) % 2 == 0
+    numbered = lines.join(blocks, BLOCK).select(
+        *BLOCK,
+        "read_order",
+        "line",
+        (F.col("earlier_lines") + F.row_number().over(in_block)).alias("line_number"),
+        (starts_record & ~F.col("line").isin("", "\r")).cast("long").alias("opens"),
+        (starts_record & F.col("line").isin("", "\r")).alias("is_gap"),
+    )
+
+    earlier_records = (
+        numbered.groupBy(BLOCK)
+        .agg(F.sum("opens").alias("opens"))
+        .select(*BLOCK, _sum_before("opens", in_file).alias("earlier_records"))
+    )
+    record_number = F.col("earlier_records") + _sum_before("opens", in_block) + F.col("opens")
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("line_number", "line")))["line"], "\n")
+    return (
+        numbered.join(earlier_records, BLOCK)
+        .withColumn("record_number", record_number)
+        .where(~F.col("is_gap") & (F.col("record_number") > 1))
+        .groupBy("path", "record_number")
+        .agg(F.regexp_replace(record, r"\r\z", "").alias("record"))
+        .drop("record_number")
+    )

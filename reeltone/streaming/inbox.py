@@ -1,0 +1,57 @@
+"""Folders in which rows arrive as files, and replaying logged tables through them."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.runtime import scratch_folder
+from reeltone.sources.deliveries import stream_deliveries, unpack_deliveries
+from reeltone.sources.tables import SCHEMAS, read_table
+from reeltone.streaming.job import StreamingJob
+
+# The column of each logged table that says when a row came in.
+ARRIVAL_TIMES = {"review_feed": "received_at", "late_labels": "labelled_at", "review_files": "delivered_at"}
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
+    """Parquet files with the schema of the table `name`, as they arrive in `folder`."""
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+
+@dataclass(frozen=True)
+class _Inbox:
+    stream: DataFrame
+    deliver: Callable[[DataFrame], object]
+
+
+def _open_inbox(spark: SparkSession, name: str) -> _Inbox:
+    folder = scratch_folder(spark, name)
+    if name == "review_files":
+        return _Inbox(stream_deliveries(spark, folder), lambda files: unpack_deliveries(files, folder))
+    return _Inbox(stream_table(spark, folder, name), lambda rows: rows.write.mode("append").parquet(folder))
+
+
+def _periods(log: DataFrame, arrival: str, n_periods: int) -> list[DataFrame]:
+    """All rows of a log, cut into periods of equal length."""
+    moment = F.unix_seconds(arrival)
+    first, last = (bound or 0 for bound in log.agg(F.min(moment), F.max(moment)).first())
+    period = F.floor((moment - first) * n_periods / (last - first + 1))
+    return [log.where(period == number) for number in range(n_periods)]
+
+
+def replay(job: StreamingJob, tables: str, *names: str, n_periods: int = 2) -> DataFrame:
+    """Backfill a new job from whole logged tables and return its result.
+
+    The rows arrive period by period. The job stops after each and resumes from its folder, as it does when a scheduler
+    runs it from time to time.
+    """
+    spark = job.spark
+    inboxes = [_open_inbox(spark, name) for name in names]
+    logs = [_periods(read_table(spark, tables, name), ARRIVAL_TIMES[name], n_periods) for name in names]
+    for arrivals in zip(*logs):
+        for inbox, rows in zip(inboxes, arrivals):
+            inbox.deliver(rows)
+        job.catch_up(*(inbox.stream for inbox in inboxes))
+    return job.result()
