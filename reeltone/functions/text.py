@@ -11,7 +11,7 @@ WHITE_SPACE = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]"
 
 # A tag, or else a '<' that is never closed together with the rest of the text, both captured. Consuming that rest
 # keeps the search linear where every further '<' would otherwise scan to the end again.
-_TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?<=(<))([^>]*+)\z)"
+_TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?=[^>]*+\z)(?<=(<))([^>]*+))"
 _WHITE_SPACE_BUT_SPACE = f"[[^ -~]&&{WHITE_SPACE}]"
 
 WordTest = Callable[[Column], Column]

@@ -1,5 +1,7 @@
 """File metadata through the session's Hadoop configuration, so that every scheme Spark can read works here too."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def _resolve(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _resolve(spark, path)
     return system.exists(located)

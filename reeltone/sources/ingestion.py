@@ -9,7 +9,7 @@ from reeltone.functions.sentiment import NEGATIVE, POSITIVE
 from reeltone.runtime import literal_table
 from reeltone.sources import deliveries
 from reeltone.sources.deliveries import ACCEPTED, MALFORMED
-from reeltone.sources.filesystem import first_existing
+from reeltone.sources.filesystem import first_existing, literal_path
 from reeltone.sources.stored import StoredTable
 
 RECORDS_SCHEMA = "file_id BIGINT, review STRING, sentiment STRING, raw STRING, status STRING"
@@ -39,7 +39,7 @@ class ReviewLoader:
         receipts = self.table.read().where(F.col("status") == RECEIPT)
         unseen = offered.join(receipts, "file_id", "left_anti")
         for files in batched(unseen.toLocalIterator(prefetchPartitions=True), FILES_PER_LOAD):
-            records = deliveries.read_deliveries(self.spark, [file.path for file in files])
+            records = deliveries.read_deliveries(self.spark, [literal_path(file.path) for file in files])
             seen = literal_table(self.spark, [(file.file_id, RECEIPT) for file in files], "file_id BIGINT, status STRING")
             self.table.add(records.unionByName(seen.coalesce(1), allowMissingColumns=True))
 
