@@ -1,37 +1,27 @@
 """Looking inside a boosted model: its first n trees are the model that n rounds would have given."""
 
+from collections.abc import Sequence
+
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.sentiment import class_above, log_loss, sigmoid
+from reeltone.functions.sentiment import class_above, log_loss
 from reeltone.functions.splits import TEST, TRAIN
-from reeltone.operators.stages import with_probability
 
 
-def with_round_scores(rows: DataFrame, model: GBTClassificationModel, n_rounds: int) -> DataFrame:
-    """Add `scores`: the log-odds of 'positive' after each of the first `n_rounds` rounds."""
-    voted, total, totals = rows, F.lit(0.0), []
-    for number, (tree, weight) in enumerate(zip(model.trees[:n_rounds], model.treeWeights)):
+def with_round_scores(rows: DataFrame, model: GBTClassificationModel, lengths: Sequence[int]) -> DataFrame:
+    """Add `scores`: for each of the `lengths`, the log-odds of 'positive' under that many first trees."""
+    weights = model.treeWeights
+    voted, margins = model.transform(rows), {0: F.lit(0.0), len(weights): vector_to_array("rawPrediction")[1]}
+    longest_part = max((length for length in lengths if length < len(weights)), default=0)
+    for number, tree in enumerate(model.trees[:longest_part]):
         voted = tree.setPredictionCol(f"vote_{number}").transform(voted)
-        # MLlib's boosted margin is half the log-odds.
-        total = total + 2 * weight * F.col(f"vote_{number}")
-        totals.append(total)
-    return voted.select(*rows.columns, F.array(*totals).alias("scores"))
-
-
-class FirstRounds(Transformer):
-    """The classifier made of a boosted model's first trees."""
-
-    def __init__(self, model: GBTClassificationModel, n_rounds: int):
-        super().__init__()
-        self.model = model
-        self.n_rounds = n_rounds
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = with_round_scores(dataset, self.model, self.n_rounds)
-        return with_probability(scored, sigmoid(F.col("scores")[self.n_rounds - 1])).drop("scores")
+        margins[number + 1] = margins[number] + weights[number] * F.col(f"vote_{number}")
+    # MLlib's margin is half the log-odds.
+    return voted.select(*rows.columns, F.array(*(2 * margins[length] for length in lengths)).alias("scores"))
 
 
 def round_curve(rows: DataFrame, model: Transformer, n_rounds: int) -> DataFrame:
@@ -40,7 +30,7 @@ def round_curve(rows: DataFrame, model: Transformer, n_rounds: int) -> DataFrame
     Where nothing could be learned, every round is measured as an even guess.
     """
     if isinstance(model, GBTClassificationModel):
-        scored = with_round_scores(rows, model, n_rounds)
+        scored = with_round_scores(rows, model, range(1, n_rounds + 1))
     else:
         scored = rows.withColumn("scores", F.array_repeat(F.lit(0.0), n_rounds))
     loss = log_loss(F.col("score"), F.col("label"))

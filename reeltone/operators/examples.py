@@ -86,6 +86,14 @@ class Examples:
     def train_classes(self) -> set[str]:
         return {sentiment for fold, sentiment in self.sizes if fold is not None}
 
+    @property
+    def can_learn(self) -> bool:
+        return self.train_classes == set(CLASSES)
+
+    @property
+    def n_tasks(self) -> int:
+        return task_count(self.rows.sparkSession, self.n_train, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+
     @property
     def classes_by_frequency(self) -> list[str]:
         """Both classes, the more frequent first; ties in code point order."""
@@ -123,13 +131,13 @@ class Examples:
 
         The order of the train rows follows from their keys alone, so seeded samplers pick the same rows on every run.
         """
-        n_tasks = task_count(self.rows.sparkSession, self.n_train, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         label = label_of(F.col("sentiment")).alias("label", metadata=LABEL_METADATA)
         narrow = self.rows.drop("terms", "counts", "label").select("*", label)
-        return replace(self, rows=checkpoint(narrow.repartition(n_tasks, self.key).sortWithinPartitions(self.key)))
+        ordered = narrow.repartition(self.n_tasks, self.key).sortWithinPartitions(self.key)
+        return replace(self, rows=checkpoint(ordered))
 
     def fit(self, estimator: Estimator) -> Transformer:
-        if len(self.train_classes) < len(CLASSES):
+        if not self.can_learn:
             log.warning("The train side holds only the classes %s; nothing can be learned.", sorted(self.train_classes))
             return ConstantClassifier(float(POSITIVE in self.train_classes))
         return estimator.fit(self.train)

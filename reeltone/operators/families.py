@@ -1,13 +1,19 @@
-"""The four classifier families: their default settings and the grids that tuning searches."""
+"""The four classifier families: their default settings, the grids that tuning searches, and which fits can be shared."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reeltone.functions.sentiment import sigmoid
 from reeltone.functions.splits import SEED
-from reeltone.operators.boosting import FirstRounds
+from reeltone.operators.boosting import with_round_scores
+from reeltone.operators.pruning import Cut, cut_probabilities
 
 Settings = dict[str, int | float | str]
 
@@ -20,8 +26,8 @@ class Family(ABC):
     name: str
     defaults: Settings
     grid: dict[str, tuple]
-    # The setting, if any, that only says when to stop. A longer fit can then answer for a shorter one.
-    length: str | None = None
+    # The settings that only say when to stop.
+    limits: tuple[str, ...]
 
     def estimator(self, **settings) -> Estimator:
         """An estimator with the default settings, changed as given."""
@@ -33,11 +39,11 @@ class Family(ABC):
 
     def course(self, settings: Settings) -> tuple:
         """Equal for settings whose fits take the same steps for as long as both go on."""
-        return tuple(value for name, value in settings.items() if name != self.length)
+        return tuple(value for name, value in settings.items() if name not in self.limits)
 
-    def shortened(self, model: Transformer, settings: Settings) -> Transformer | None:
-        """What `settings` would have given, taken from a fit of the same course that went on at least as long."""
-        return None
+    @abstractmethod
+    def score_course(self, train: DataFrame, test: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
+        """`test` with `candidates`: the probability of 'positive' under each of the complete settings of one course."""
 
     @abstractmethod
     def _build(self, **settings) -> Estimator: ...
@@ -53,36 +59,56 @@ class Logistic(Family):
     name = "logistic"
     defaults = {"penalty": 0.0, "l1_share": 0.0, "max_iterations": 100}
     grid = {"penalty": (0.0, 0.5, 2.0), "l1_share": (0.0, 0.5, 1.0), "max_iterations": (50, 100, 200)}
-    length = "max_iterations"
+    limits = ("max_iterations",)
 
     def _build(self, penalty, l1_share, max_iterations):
         return LogisticRegression(regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations)
 
     def course(self, settings):
-        return super().course(settings) if (self.defaults | settings)["penalty"] else ()
+        """Without a penalty, its L1 share makes no difference."""
+        return super().course(settings) if settings["penalty"] else ()
+
+    def score_course(self, train, test, candidates):
+        """A fit that converged early also stands for every lower limit that it stayed within."""
+        scored, used = test, float("inf")
+        for limit in sorted({settings["max_iterations"] for settings in candidates}, reverse=True):
+            if used > limit:
+                model = self.estimator(**candidates[0] | {"max_iterations": limit}).fit(train)
+                used = model.summary.totalIterations
+                scored = model.transform(scored.drop("rawPrediction", "probability", "prediction"))
+            scored = scored.withColumn(f"within_{limit}", vector_to_array("probability")[1])
+        return scored.withColumn("candidates", F.array(*(f"within_{s['max_iterations']}" for s in candidates)))
+
 
-    def shortened(self, model, settings):
-        return model if model.summary.totalIterations <= settings[self.length] else None
+class PrunableFamily(Family):
+    """Fits once with the most generous limits and cuts that model back for each candidate."""
 
+    limits = ("max_depth", "min_gain", "n_trees")
 
-class Tree(Family):
+    def score_course(self, train, test, candidates):
+        generous = {
+            name: (min if name == "min_gain" else max)(settings[name] for settings in candidates)
+            for name in candidates[0]
+        }
+        model = self.estimator(**generous).fit(train)
+        cuts = [Cut(settings["max_depth"], settings["min_gain"], settings.get("n_trees", 1)) for settings in candidates]
+        return test.withColumn("candidates", cut_probabilities(test.sparkSession, model, cuts))
+
+
+class Tree(PrunableFamily):
     """One decision tree."""
 
     name = "tree"
     defaults = TREE_DEFAULTS | {"min_node_share": 0.0, "impurity": "gini"}
     grid = TREE_GRID | {"min_node_share": (0.0, 0.49), "impurity": IMPURITIES}
-    length = "max_depth"
 
     def _build(self, min_node_share, impurity, **shape):
         return DecisionTreeClassifier(
             minWeightFractionPerNode=min_node_share, impurity=impurity, **_tree_parameters(**shape)
         )
 
-    def shortened(self, model, settings):
-        return model if model.depth <= settings[self.length] else None
-
 
-class Forest(Family):
+class Forest(PrunableFamily):
     """Trees on bootstrap samples, with a random subset of the features at each split."""
 
     name = "forest"
@@ -99,13 +125,15 @@ class Boosted(Family):
     name = "boosted"
     defaults = TREE_DEFAULTS | {"n_rounds": 20, "step_size": 0.1}
     grid = TREE_GRID | {"n_rounds": (10, 20), "step_size": (0.1, 0.2)}
-    length = "n_rounds"
+    limits = ("n_rounds",)
 
     def _build(self, n_rounds, step_size, **shape):
         return GBTClassifier(maxIter=n_rounds, stepSize=step_size, **_tree_parameters(**shape))
 
-    def shortened(self, model, settings):
-        return FirstRounds(model, settings[self.length])
+    def score_course(self, train, test, candidates):
+        model = self.estimator(**max(candidates, key=lambda settings: settings["n_rounds"])).fit(train)
+        scored = with_round_scores(test, model, [settings["n_rounds"] for settings in candidates])
+        return scored.withColumn("candidates", F.transform("scores", sigmoid))
 
 
 LOGISTIC, FOREST, BOOSTED, TREE = Logistic(), Forest(), Boosted(), Tree()

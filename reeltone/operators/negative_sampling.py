@@ -10,6 +10,7 @@ Within a shard, neighbouring positions share their negative samples, which turns
 products (Ji, Satish, Li and Dubey, "Parallelizing Word2Vec in Shared and Distributed Memory", 2016).
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,12 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.matrices import as_lists, as_matrix
 from reeltone.runtime import checkpoint, task_count
 
-LEAST_TERMS_PER_SHARD = 150_000
 MOST_TERMS_PER_SHARD = 5_000_000
 FIRST_WAVE_SHARDS = 8
 WAVE_GROWTH = 8
@@ -34,6 +35,8 @@ RUNS_PER_STEP = 32
 # One update adds up the gradients of all occurrences of a term. Limiting its length keeps frequent terms stable.
 LONGEST_UPDATE = 0.5
 NOISE_EXPONENT = 0.75
+# Input vectors start uniformly in an interval of this width. Much smaller ones waste a small corpus on growing.
+INITIAL_SPREAD = 0.5
 
 
 @dataclass(frozen=True)
@@ -46,6 +49,8 @@ class SkipGram:
     step: float = 0.025
     negatives: int = 5
     seed: int = 1
+    # Fewer terms per task use more cores on a small corpus, at some cost in the quality of the vectors.
+    least_terms_per_task: int = 500_000
 
 
 def _nudge(matrix: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
@@ -74,21 +79,22 @@ def _train_sequence(
     owners = sliding_window_view(np.pad(documents, padding, constant_values=-1), span)[::RUN_LENGTH]
     inner = slice(window, window + RUN_LENGTH)
 
-    # Nearer neighbours weigh more, just as if each position drew its window size at random.
     distance = np.abs(np.arange(span) - np.arange(span)[inner, None])
-    closeness = np.where(distance > 0, np.maximum(window + 1 - distance, 0) / window, 0).astype(np.float32)
+    in_window = ((distance > 0) & (distance <= window)).astype(np.float32)
     noise = np.bincount(terms) ** NOISE_EXPONENT
     negatives = random.choice(len(noise), (len(runs), settings.negatives), p=noise / noise.sum())
+    # The log-odds of a real pair among its negatives. Left out, all vectors would first learn it and so point one way.
+    prior = -math.log(settings.negatives)
     steps = settings.step * (1 - np.linspace(*progress, len(runs), endpoint=False, dtype=np.float32))
 
     for start in range(0, len(runs), RUNS_PER_STEP):
         batch = slice(start, start + RUNS_PER_STEP)
         centres, targets = runs[batch, inner], np.hstack([runs[batch], negatives[batch]])
         own = owners[batch, inner, None]
-        pairs = closeness * ((own == owners[batch, None, :]) & (own >= 0))
+        pairs = in_window * ((own == owners[batch, None, :]) & (own >= 0))
 
         centre_vectors, target_vectors = inputs[centres], outputs[targets]
-        error = -0.5 - 0.5 * np.tanh(0.5 * centre_vectors @ target_vectors.transpose(0, 2, 1))
+        error = -0.5 - 0.5 * np.tanh(0.5 * (centre_vectors @ target_vectors.transpose(0, 2, 1) + prior))
         error[:, :, :span] = (error[:, :, :span] + 1) * pairs
         error[:, :, span:] *= pairs.sum(axis=2, keepdims=True)
         error *= steps[start]
@@ -99,22 +105,21 @@ def _train_sequence(
 def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, progress: tuple[float, float]):
     """The shard's rows of the model after training, with `seen`, the term's occurrences in the shard."""
     model = model.sort_by("term")
+    inputs, outputs = (as_matrix(model[name], settings.size).copy() for name in ("vector", "context"))
     term_lists = documents.sort_by("lot")["terms"].combine_chunks()
     numbers = pc.index_in(term_lists.flatten(), model["term"].combine_chunks())
     terms = numbers.drop_null().to_numpy()
-    weights = pc.list_flatten(model["weights"]).to_numpy().reshape(-1, 2 * settings.size)
-    inputs, outputs = (half.copy() for half in np.hsplit(weights, 2))
     if len(terms):
         owners = pc.list_parent_indices(term_lists).filter(numbers.is_valid()).to_numpy()
         random = np.random.default_rng([settings.seed, documents["shard"][0].as_py()])
         _train_sequence(inputs, outputs, terms, owners, settings, progress, random)
-    trained = pa.FixedSizeListArray.from_arrays(np.hstack([inputs, outputs]).ravel(), 2 * settings.size)
     return pa.table(
         {
             "term": model["term"],
             "term_count": model["term_count"],
             "seen": np.bincount(terms, minlength=len(model)),
-            "weights": trained.cast(pa.list_(pa.float32())),
+            "vector": as_lists(inputs),
+            "context": as_lists(outputs),
         }
     )
 
@@ -127,43 +132,48 @@ def _waves(n_shards: int) -> Iterator[range]:
 
 
 def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
-    """`weights` holds a small input vector that depends only on the term and the seed, then a zero output vector."""
-    inputs = F.transform(
+    """Each term's `vector` depends only on the term and the seed; its vector as another term's `context` is zero."""
+    vector = F.transform(
         F.sequence(F.lit(1), F.lit(settings.size)),
-        lambda dim: F.xxhash64("term", dim, F.lit(settings.seed)) / (2.0**64 * settings.size),
+        lambda dim: (F.xxhash64("term", dim, F.lit(settings.seed)) * (INITIAL_SPREAD / 2**64)).cast("float"),
     )
-    weights = F.concat(inputs, F.array_repeat(F.lit(0.0), settings.size))
-    return vocabulary.withColumn("weights", weights.cast("array<float>"))
+    return vocabulary.withColumns({"vector": vector, "context": F.array_repeat(F.lit(0).cast("float"), settings.size)})
 
 
 def _train_wave(shards: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
-    """The model's rows for the terms of this wave, after training."""
+    """The whole model after one wave."""
 
     def one_task_per_shard(rows: DataFrame):
         return rows.repartitionById(len(wave), "shard").groupBy("shard")
 
+    def mean(name: str) -> Column:
+        parts = ", ".join(f"float(sum(seen * double({name}[{dim}])) / sum(seen))" for dim in range(settings.size))
+        return F.expr(f"array({parts})").alias(name)
+
     documents = shards.where(F.col("shard").between(wave[0], wave[-1]))
     needed = documents.select(F.col("shard").alias("shard"), F.explode("terms").alias("term")).distinct()
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
-    copies = (
+    trained = (
         one_task_per_shard(documents)
-        .cogroup(one_task_per_shard(needed.join(model.hint("shuffle_hash"), "term")))
-        .applyInArrow(train, "term STRING, term_count BIGINT, seen BIGINT, weights ARRAY<FLOAT>")
+        .cogroup(one_task_per_shard(needed.join(model.hint("merge"), "term")))
+        .applyInArrow(train, "term STRING, term_count BIGINT, seen BIGINT, vector ARRAY<FLOAT>, context ARRAY<FLOAT>")
+        .groupBy("term", "term_count")
+        .agg(mean("vector"), mean("context"))
     )
-    means = ", ".join(f"float(sum(seen * double(weights[{i}])) / sum(seen))" for i in range(2 * settings.size))
-    return copies.groupBy("term", "term_count").agg(F.expr(f"array({means})").alias("weights"))
+    if len(wave) == n_shards:
+        return trained
+    trained = checkpoint(trained)
+    return trained.unionByName(model.join(trained.hint("merge"), "term", "left_anti"))
 
 
 def train_by_negative_sampling(documents: DataFrame, key: str, vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
     """(term, term_count, vector) for a (term, term_count) vocabulary of the documents. Both inputs should be stored."""
     n_terms = vocabulary.agg(F.sum("term_count")).first()[0] or 0
-    n_shards = task_count(documents.sparkSession, n_terms, LEAST_TERMS_PER_SHARD, MOST_TERMS_PER_SHARD)
+    n_shards = task_count(documents.sparkSession, n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD)
     lot = F.xxhash64(key, F.lit(settings.seed))
     shards = documents.select(F.pmod(lot, n_shards).cast("int").alias("shard"), lot.alias("lot"), "terms")
 
     model = _untrained(vocabulary, settings)
     for wave in _waves(n_shards):
-        trained = checkpoint(_train_wave(shards, model, settings, wave, n_shards))
-        untouched = model.join(trained, "term", "left_anti")
-        model = trained if len(wave) == n_shards else checkpoint(trained.unionByName(untouched))
-    return model.select("term", "term_count", F.slice("weights", 1, settings.size).alias("vector"))
+        model = _train_wave(shards, checkpoint(model) if wave.start else model, settings, wave, n_shards)
+    return model.drop("context")

@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.matrices import as_lists, as_matrix
 from reeltone.functions.vectors import has_direction, is_complete
 from reeltone.operators.ranking import top_per_group
 from reeltone.runtime import checkpoint
@@ -35,7 +35,7 @@ CALIBRATION_WORDS = 600
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    matrix = as_matrix(vectors).astype(np.float64)
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
@@ -161,8 +161,7 @@ def _nearest_cells(vectors: Column, centres, n: int) -> Column:
 
     def nearest(batch: pa.Array) -> pa.Array:
         pieces = np.array_split(_unit_rows(batch), math.ceil(len(batch) * len(centres.value) / PRODUCT_CELLS))
-        cells = np.vstack([np.argsort(-piece @ centres.value.T)[:, :n].astype(np.int32) for piece in pieces])
-        return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
+        return as_lists(np.vstack([np.argsort(-piece @ centres.value.T)[:, :n].astype(np.int32) for piece in pieces]))
 
     return F.arrow_udf(nearest, "array<int>").asNondeterministic()(vectors)
 

@@ -1,0 +1,96 @@
+"""Scoring with cut-back versions of a fitted tree or forest.
+
+Trees grow greedily, so a tree with a lower depth limit or a higher minimum gain is the top of a larger one, and a
+small forest is the first trees of a large one. One generous fit therefore answers for many settings.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from reeltone.functions.matrices import as_lists
+from reeltone.runtime import scratch_folder
+
+TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+
+
+class Cut(NamedTuple):
+    max_depth: int
+    min_gain: float
+    n_trees: int
+
+
+def _read_nodes(spark: SparkSession, model: TreeModel) -> dict[str, np.ndarray]:
+    """The model's nodes as columns, tree by tree. Only MLlib's saved form shows gains and inner class shares."""
+    folder = f"{scratch_folder(spark, 'trees')}/model"
+    model.write().session(spark).save(folder)
+    saved = spark.read.parquet(f"{folder}/data")
+    nodes = saved.select("treeID", "nodeData.*") if "treeID" in saved.columns else saved.withColumn("treeID", F.lit(0))
+    table = nodes.selectExpr(
+        "treeID AS tree",
+        "id",
+        "gain",
+        "leftChild AS left",
+        "rightChild AS right",
+        "split.featureIndex AS feature",
+        "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5D) AS share",
+    ).toArrow()
+    ordered = table.sort_by([("tree", "ascending"), ("id", "ascending")])
+    return {name: ordered[name].to_numpy() for name in ordered.column_names}
+
+
+def _feature_reader(indices: pa.Array, values: pa.Array):
+    """A function from one feature number per row to its value, for dense and sparse vectors alike."""
+    lengths = values.value_lengths().to_numpy()
+    starts, numbers = np.cumsum(lengths) - lengths, np.append(values.flatten().to_numpy(), 0.0)
+    if indices.null_count == len(indices):
+        return lambda feature: numbers[starts + feature]
+
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    columns = np.arange(len(owners)) - starts[owners]
+    columns[indices.is_valid().to_numpy(zero_copy_only=False)[owners]] = indices.flatten().to_numpy()
+    cells = np.append((owners << 32) + columns, np.iinfo(np.int64).max)
+
+    def read(feature: np.ndarray) -> np.ndarray:
+        wanted = (np.arange(len(lengths)) << 32) + feature
+        found = np.searchsorted(cells, wanted)
+        return np.where(cells[found] == wanted, numbers[found], 0.0)
+
+    return read
+
+
+def _mean_shares(indices: pa.Array, values: pa.Array, nodes: dict[str, np.ndarray], cuts: Sequence[tuple]) -> np.ndarray:
+    """For each row and cut, the mean over the trees of the 'positive' share where the row comes to rest."""
+    value_of, rows = _feature_reader(indices, values), np.arange(len(values))
+    shares = np.zeros((len(rows), len(cuts)))
+    for tree, root in enumerate(np.flatnonzero(nodes["id"] == 0)):
+        steps = [np.full(len(rows), root)]
+        while (inner := nodes["left"][here := steps[-1]] >= 0).any():
+            goes_left = value_of(nodes["feature"][here]) <= nodes["threshold"][here]
+            steps.append(np.where(inner, root + np.where(goes_left, nodes["left"][here], nodes["right"][here]), here))
+        paths = np.array(steps)
+        for number, (max_depth, min_gain, n_trees) in enumerate(cuts):
+            if tree < n_trees:
+                rests = nodes["gain"][paths[: max_depth + 1]] < min_gain
+                rests[-1] = True
+                shares[:, number] += nodes["share"][paths[rests.argmax(axis=0), rows]]
+    return shares / [n_trees for *_, n_trees in cuts]
+
+
+def cut_probabilities(spark: SparkSession, model: TreeModel, cuts: Sequence[Cut]) -> Column:
+    """An array with the probability of 'positive' under each cut, for the column `features`."""
+    # Bounded by the settings: fewer than 2^(depth + 1) nodes per tree.
+    nodes = spark.sparkContext.broadcast(_read_nodes(spark, model))
+    limits = [tuple(cut) for cut in cuts]
+
+    def probabilities(indices: pa.Array, values: pa.Array) -> pa.Array:
+        return as_lists(_mean_shares(indices, values, nodes.value, limits))
+
+    vector = F.unwrap_udt("features")
+    return F.arrow_udf(probabilities, "array<double>")(vector["indices"], vector["values"])

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.sentiment import CLASSES, is_labelled
+from reeltone.functions.sentiment import is_labelled
 from reeltone.functions.vectors import is_complete
 from reeltone.operators.examples import Examples
 from reeltone.operators.families import LOGISTIC
@@ -33,7 +33,7 @@ def classify_per_encoder(encodings: DataFrame, reviews: DataFrame, size: int) ->
     def classify(encoder: str) -> DataFrame:
         own = labelled.where(F.col("encoder") == encoder).withColumn("features", array_to_vector("embedding"))
         examples = Examples.split(own.drop("embedding"), "review_id").laid_out()
-        if examples.train_classes != set(CLASSES):
+        if not examples.can_learn:
             return examples.rows
         model = examples.fit(LOGISTIC.estimator())
         log.info("Test accuracy with encoder %s: %s", encoder, examples.measure(model).accuracy)

@@ -1,54 +1,61 @@
 """Learning word vectors from documents, and averaging them into one vector per document."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.operators.lookup import Lookup
-from reeltone.operators.negative_sampling import SkipGram, train_by_negative_sampling
+from reeltone.operators.negative_sampling import MOST_TERMS_PER_SHARD, SkipGram, train_by_negative_sampling
 from reeltone.runtime import checkpoint, task_count
 
-# MLlib's trainer collects the vocabulary and sends the whole model to every task. It learns more from little text, so
-# it takes corpora up to this many term occurrences, which bounds the vocabulary too.
-MLLIB_MOST_TERMS = 2_000_000
-MLLIB_LEAST_TERMS_PER_TASK = 40_000
+log = logging.getLogger(__name__)
 
+# MLlib's trainer collects the vocabulary and sends the whole model to every task, so the model's size is limited.
+MLLIB_MOST_WEIGHTS = 30_000_000
 
-def frequent_terms(documents: DataFrame, min_count: int) -> DataFrame:
-    """A stored (term, term_count) table of the terms that occur at least `min_count` times."""
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
-    return checkpoint(counts.where(F.col("term_count") >= min_count))
+Trainer = Callable[[DataFrame, str, DataFrame, SkipGram], DataFrame]
 
 
-def _train_by_hierarchical_softmax(
-    documents: DataFrame, key: str, vocabulary: DataFrame, n_terms: int, settings: SkipGram
-) -> DataFrame:
-    n_tasks = task_count(documents.sparkSession, n_terms, MLLIB_LEAST_TERMS_PER_TASK, MLLIB_MOST_TERMS)
+def train_by_hierarchical_softmax(documents: DataFrame, key: str, vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
+    """MLlib's skip-gram trainer. Tasks of one executor update shared vectors, so the result varies from run to run.
+
+    A vocabulary that is too large for it goes to the negative-sampling trainer.
+    """
+    n_words, n_terms = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
+    if not 0 < n_words * settings.size <= MLLIB_MOST_WEIGHTS:
+        log.warning("MLlib cannot train %d word vectors; using negative sampling instead.", n_words)
+        return train_by_negative_sampling(documents, key, vocabulary, settings)
     trainer = Word2Vec(
         vectorSize=settings.size,
         windowSize=settings.window,
         minCount=settings.min_count,
         stepSize=settings.step,
         seed=settings.seed,
-        numPartitions=n_tasks,
+        numPartitions=task_count(documents.sparkSession, n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD),
         # MLlib would otherwise cut long documents into pieces and lose the pairs across each cut.
         maxSentenceLength=documents.agg(F.max(F.size("terms"))).first()[0],
         inputCol="terms",
     )
-    learned = trainer.fit(documents.repartition(n_tasks, key).sortWithinPartitions(key)).getVectors()
+    learned = trainer.fit(documents).getVectors()
     vectors = learned.select(F.col("word").alias("term"), vector_to_array("vector", "float32").alias("vector"))
-    return checkpoint(vocabulary.join(vectors, "term"))
+    return vocabulary.join(vectors, "term")
 
 
-def learn_word_vectors(documents: DataFrame, key: str, settings: SkipGram = SkipGram()) -> DataFrame:
-    """A stored (term, term_count, vector) table of skip-gram vectors. The documents should be stored too."""
+def learn_word_vectors(
+    documents: DataFrame, key: str, settings: SkipGram = SkipGram(), trainer: Trainer = train_by_negative_sampling
+) -> DataFrame:
+    """A stored (term, term_count, vector) table for the terms that occur at least `settings.min_count` times.
+
+    The documents are read several times, so they should be stored too.
+    """
     documents = documents.select(key, "terms")
-    vocabulary = frequent_terms(documents, settings.min_count)
-    n_terms = vocabulary.agg(F.sum("term_count")).first()[0] or 0
-    if 0 < n_terms <= MLLIB_MOST_TERMS:
-        return _train_by_hierarchical_softmax(documents, key, vocabulary, n_terms, settings)
-    return train_by_negative_sampling(documents, key, vocabulary, settings)
+    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
+    vocabulary = checkpoint(counts.where(F.col("term_count") >= settings.min_count))
+    return checkpoint(trainer(documents, key, vocabulary, settings))
 
 
 def vector_lookup(vectors: DataFrame, size: int) -> Lookup:

@@ -14,6 +14,11 @@ from tests.made_up import separable_records
 from tests.support import read_rows, run_sql
 
 DOCUMENT_SCHEMA = "id INT, terms ARRAY<STRING>"
+TRAINING_JOBS = [
+    embeddings.train_word_vectors,
+    embeddings.train_negative_sampling_vectors,
+    embeddings.train_softmax_vectors,
+]
 
 
 def unit(vectors):
@@ -25,13 +30,7 @@ def occurrences(tables):
     return run_sql(f"FROM {terms_of('reviews', 'review_id, sentiment')}", tables).to_pylist()
 
 
-@pytest.fixture(params=["hierarchical softmax", "negative sampling"])
-def either_trainer(request, monkeypatch):
-    if request.param == "negative sampling":
-        monkeypatch.setattr("reeltone.operators.word_vectors.MLLIB_MOST_TERMS", 0)
-
-
-@pytest.mark.parametrize("job", [embeddings.train_word_vectors, embeddings.train_negative_sampling_vectors])
+@pytest.mark.parametrize("job", TRAINING_JOBS)
 def test_terms_in_like_contexts_get_like_vectors(spark, medium_tables, job):
     rows = job(spark, medium_tables).collect()
     counts = Counter(row["term"] for row in occurrences(medium_tables))
@@ -44,7 +43,7 @@ def test_terms_in_like_contexts_get_like_vectors(spark, medium_tables, job):
 
 
 @pytest.mark.parametrize("folder", ["awkward_tables", "empty_tables"])
-def test_every_review_gets_a_finite_vector(spark, request, either_trainer, folder):
+def test_every_review_gets_a_finite_vector(spark, request, folder):
     tables = request.getfixturevalue(folder)
     terms = occurrences(tables)
     counts = Counter(row["term"] for row in terms)
@@ -69,14 +68,19 @@ def separable_documents(spark, n):
     return literal_table(spark, enumerate(text.split() for text, _ in separable_records(n, seed=5)), DOCUMENT_SCHEMA)
 
 
-def test_vectors_do_not_depend_on_the_layout_of_the_documents(spark, either_trainer):
+def test_vectors_do_not_depend_on_the_layout_of_the_documents(spark):
     documents = separable_documents(spark, 200)
     one, many = (sorted(learn_word_vectors(checkpoint(documents.repartition(n)), "id").collect()) for n in (1, 5))
     assert one == many
 
 
+def test_a_vocabulary_too_large_for_mllib_is_still_learned_whole(spark, separable_tables, monkeypatch):
+    monkeypatch.setattr("reeltone.operators.word_vectors.MLLIB_MOST_WEIGHTS", 60)
+    monkeypatch.setattr("reeltone.operators.word_vectors.Word2Vec", None)
+    assert embeddings.train_softmax_vectors(spark, separable_tables).count() == 14
+
+
 def test_training_in_several_waves_keeps_every_term_and_learns(spark, monkeypatch):
-    monkeypatch.setattr("reeltone.operators.word_vectors.MLLIB_MOST_TERMS", 0)
     monkeypatch.setattr(negative_sampling, "MOST_TERMS_PER_SHARD", 10_000)
     monkeypatch.setattr(negative_sampling, "FIRST_WAVE_SHARDS", 1)
     rare = literal_table(spark, [(-n, [f"rare{n}"] * 2) for n in range(1, 30)], DOCUMENT_SCHEMA)
@@ -140,6 +144,6 @@ def test_approximate_neighbours_hold_up_on_unfriendly_vectors(spark, monkeypatch
     assert share_of_true_neighbours(neighbours.approximate_neighbours(words, k=10).collect(), vectors) >= 0.9
 
 
-@pytest.mark.parametrize("job", [embeddings.approx_word_neighbours, embeddings.learned_similar_words])
-def test_no_words_give_no_neighbours(spark, empty_tables, job):
+@pytest.mark.parametrize("job", [*TRAINING_JOBS, embeddings.approx_word_neighbours, embeddings.learned_similar_words])
+def test_no_words_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
