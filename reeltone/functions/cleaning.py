@@ -4,12 +4,13 @@ import operator
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column
 
 from reeltone.functions import text as filters
-from reeltone.functions.stemming import stem_words
 from reeltone.functions.tokens import MARKUP_TOKENS, nonempty_pieces, positional_tokens, without_tokens
+from reeltone.functions.word_batches import stem_words
 
 Step = str | Callable[[Column], Column]
 
@@ -20,9 +21,13 @@ CHARACTER_STEPS = {
     "white_space": filters.collapse_white_space,
     "digits": filters.strip_digits,
 }
-WORD_STEPS = ("stop_words", "short_words", "stems")
+WORD_FILTERS = ("stop_words", "short_words")
+WORD_STEPS = (*WORD_FILTERS, "stems")
 STANDARD_STEPS = (*CHARACTER_STEPS, *WORD_STEPS)
 
+# The steps that share a word step's split of the text into words, if they come just before it.
+_TAKES_ALONG = dict.fromkeys(WORD_FILTERS, WORD_FILTERS) | {"stems": (*filters.REPLACEMENTS, *WORD_FILTERS)}
+
 
 @dataclass(frozen=True)
 class Cleaner:
@@ -45,24 +50,18 @@ class Cleaner:
         return replace(self, steps=tuple(steps))
 
     def clean(self, text: Column) -> Column:
-        """The cleaned text. Neighbouring word steps share one split of the text into words."""
-        text = text.cast("string")
-        tests = []
-        for position, step in enumerate(self.steps):
-            later = list(self.steps[position + 1 :])
-            if callable(step):
-                text = step(text)
-            elif step == "white_space" and _splits_into_words_next(later):
-                continue
-            elif step in CHARACTER_STEPS:
-                text = CHARACTER_STEPS[step](text)
-            elif step == "stems":
-                text, tests = stem_words(filters.keep_words(text, _all_of(tests))), []
-            else:
-                tests.append(self._word_test(step))
-                if not later or later[0] not in WORD_STEPS:
-                    text, tests = filters.keep_words(text, _all_of(tests)), []
-        return text
+        """The cleaned text; bytes are read as UTF-8. Without stemming, everything runs in the JVM."""
+        if not self.steps:
+            return text.cast("string")
+        *earlier, last = self.steps
+        along = list(takewhile(lambda step: step in _TAKES_ALONG.get(last, ()), reversed(earlier)))[::-1]
+        text = self.with_steps(earlier[: len(earlier) - len(along)]).clean(text)
+        if last == "stems":
+            return stem_words(text, along, self.stop_words, self.min_length)
+        if last in WORD_FILTERS:
+            tests = [self._word_test(step) for step in (*along, last)]
+            return filters.keep_words(text, lambda word: reduce(operator.and_, (test(word) for test in tests)))
+        return CHARACTER_STEPS.get(last, last)(text)
 
     def terms(self, text: Column, dropped: Collection[str] = MARKUP_TOKENS) -> Column:
         """What features are made of: the cleaned words, or the raw tokens if cleaning is off, without `dropped`."""
@@ -79,12 +78,3 @@ class Cleaner:
 
 
 NO_CLEANING = Cleaner(steps=())
-
-
-def _all_of(tests: Sequence[filters.WordTest]) -> filters.WordTest | None:
-    return (lambda word: reduce(operator.and_, (test(word) for test in tests))) if tests else None
-
-
-def _splits_into_words_next(steps: Sequence[Step]) -> bool:
-    """Whether a word step, which normalises white space anyway, comes before any step that could notice."""
-    return next((step for step in steps if step != "digits"), None) in WORD_STEPS

@@ -1,14 +1,6 @@
-"""Stemming after M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980.
+"""Stemming after M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 1980."""
 
-Spark has no stemmer, so this is the one cleaning step that runs in Python. It works on Arrow batches and stems each
-distinct word of a batch once.
-"""
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from collections.abc import Callable
 
 # The suffixes of the paper's steps 1a, 2, 3 and 4, with their replacements.
 PLURALS = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
@@ -58,15 +50,20 @@ def _ends_in_short_syllable(word: str) -> bool:
     return _shape(word).endswith("cvc") and word[-1] not in "wxy"
 
 
-def _replace_suffix(word: str, rules: dict[str, str], min_measure: int) -> str:
-    """Apply the rule with the longest matching suffix, if enough of the word remains."""
-    if not word.endswith(tuple(rules)):
-        return word
-    suffix = max(filter(word.endswith, rules), key=len)
-    base = word.removesuffix(suffix)
-    if _measure(base) < min_measure or (suffix == "ion" and not base.endswith(("s", "t"))):
-        return word
-    return base + rules[suffix]
+def _suffix_step(rules: dict[str, str], min_measure: int) -> Callable[[str], str]:
+    """A step that applies the rule with the longest matching suffix, if enough of the word remains."""
+    longest_first = tuple(sorted(rules, key=len, reverse=True))
+
+    def step(word: str) -> str:
+        if not word.endswith(longest_first):
+            return word
+        suffix = next(filter(word.endswith, longest_first))
+        base = word.removesuffix(suffix)
+        if _measure(base) < min_measure or (suffix == "ion" and not base.endswith(("s", "t"))):
+            return word
+        return base + rules[suffix]
+
+    return step
 
 
 def _drop_participle(word: str) -> str:
@@ -82,6 +79,10 @@ def _drop_participle(word: str) -> str:
     return base + "e" if _measure(base) == 1 and _ends_in_short_syllable(base) else base
 
 
+def _respell_final_y(word: str) -> str:
+    return word[:-1] + "i" if word.endswith("y") and "v" in _shape(word[:-1]) else word
+
+
 def _tidy_ending(word: str) -> str:
     if word.endswith("e"):
         measure = _measure(word[:-1])
@@ -90,25 +91,19 @@ def _tidy_ending(word: str) -> str:
     return word[:-1] if word.endswith("ll") and _measure(word) > 1 else word
 
 
+_STEPS = (
+    _suffix_step(PLURALS, min_measure=0),
+    _drop_participle,
+    _respell_final_y,
+    _suffix_step(DOUBLE_SUFFIXES, min_measure=1),
+    _suffix_step(DERIVING_SUFFIXES, min_measure=1),
+    _suffix_step(LAST_SUFFIXES, min_measure=2),
+    _tidy_ending,
+)
+
+
 def stem(word: str) -> str:
     """The stem of one lower-case word. Characters outside a-z count as consonants."""
-    word = _drop_participle(_replace_suffix(word, PLURALS, min_measure=0))
-    if word.endswith("y") and "v" in _shape(word[:-1]):
-        word = word[:-1] + "i"
-    word = _replace_suffix(word, DOUBLE_SUFFIXES, min_measure=1)
-    word = _replace_suffix(word, DERIVING_SUFFIXES, min_measure=1)
-    word = _replace_suffix(word, LAST_SUFFIXES, min_measure=2)
-    return _tidy_ending(word)
-
-
-def _stem_batch(texts: pa.Array) -> pa.Array:
-    words = pc.split_pattern(texts, " ")
-    encoded = words.values.dictionary_encode()
-    stems = pa.array(map(stem, encoded.dictionary.to_pylist()), texts.type)
-    stemmed = pa.ListArray.from_arrays(words.offsets, stems.take(encoded.indices), mask=words.is_null())
-    return pc.binary_join(stemmed, pa.scalar(" ", texts.type))
-
-
-def stem_words(text: Column) -> Column:
-    """Stem every word of a text whose words are separated by single spaces. Null stays null."""
-    return F.arrow_udf(_stem_batch, StringType())(text)
+    for step in _STEPS:
+        word = step(word)
+    return word

@@ -1,14 +1,21 @@
 """Filters from text to text. All run in the JVM, and all leave null as null."""
 
+import re
+import string
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ASCII_PUNCTUATION = r"\p{Punct}"
-ASCII_DIGIT = r"\d"
 WHITE_SPACE = r"[\x09-\x0D\x1C-\x1F\x85\p{Z}]"
 
+# The pattern and replacement of each character filter. Java and Arrow read these patterns alike.
+REPLACEMENTS = {
+    "punctuation": (f"[{re.escape(string.punctuation)}]+", " "),
+    "white_space": (f"{WHITE_SPACE}+", " "),
+    "digits": ("[0-9]+", ""),
+}
+
 # A tag, or else a '<' that is never closed together with the rest of the text, both captured. Consuming that rest
 # keeps the search linear where every further '<' would otherwise scan to the end again.
 _TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|(?=[^>]*+\z)(?<=(<))([^>]*+))"
@@ -40,17 +47,17 @@ def count_tags(text: Column) -> Column:
 
 def strip_punctuation(text: Column) -> Column:
     """Turn each run of ASCII punctuation into one space."""
-    return F.regexp_replace(text, ASCII_PUNCTUATION + "+", " ")
+    return F.regexp_replace(text, *REPLACEMENTS["punctuation"])
 
 
 def collapse_white_space(text: Column) -> Column:
     """Turn each run of Unicode white space into one space, without trimming."""
-    return F.regexp_replace(text, WHITE_SPACE + "+", " ")
+    return F.regexp_replace(text, *REPLACEMENTS["white_space"])
 
 
 def strip_digits(text: Column) -> Column:
     """Delete the digits 0-9, also inside words."""
-    return F.regexp_replace(text, ASCII_DIGIT + "+", "")
+    return F.regexp_replace(text, *REPLACEMENTS["digits"])
 
 
 def words(text: Column, keep: WordTest | None = None) -> Column:
@@ -71,7 +78,7 @@ def at_least(code_points: int) -> WordTest:
     return lambda word: F.length(word) >= code_points
 
 
-def keep_words(text: Column, keep: WordTest | None) -> Column:
+def keep_words(text: Column, keep: WordTest) -> Column:
     """The words that pass `keep`, joined by single spaces, in order and with repeats."""
     return F.array_join(words(text, keep), " ")
 

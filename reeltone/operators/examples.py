@@ -21,7 +21,7 @@ from reeltone.runtime import checkpoint, task_count
 log = logging.getLogger(__name__)
 
 # Every iteration of a fit pays a fixed price per task, so tasks must not be too small.
-LEAST_ROWS_PER_TASK = 8_000
+LEAST_ROWS_PER_TASK = 30_000
 MOST_ROWS_PER_TASK = 400_000
 
 # Tells MLlib the number of classes, which it would otherwise scan the rows for.
@@ -39,6 +39,7 @@ class Examples:
     key: str
     sizes: Counter[tuple[int | None, str]]
     stages: tuple[Transformer, ...] = ()
+    least_rows_per_task: int = LEAST_ROWS_PER_TASK
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> "Examples":
@@ -92,7 +93,7 @@ class Examples:
 
     @property
     def n_tasks(self) -> int:
-        return task_count(self.rows.sparkSession, self.n_train, LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        return task_count(self.rows.sparkSession, self.n_train, self.least_rows_per_task, MOST_ROWS_PER_TASK)
 
     @property
     def classes_by_frequency(self) -> list[str]:
@@ -150,6 +151,10 @@ class Examples:
         """(n_rows, n_correct, accuracy) on the test side."""
         return metrics.accuracy(Verdict().transform(classifier.transform(self.test))).first()
 
+    def confusion(self, classifier: Transformer) -> DataFrame:
+        """Confusion counts, precision, recall and F1 per class on the test side."""
+        return metrics.confusion(Verdict().transform(classifier.transform(self.test)))
+
     def pipeline(self, classifier: Transformer) -> PipelineModel:
         """One model from raw `review` text to `predicted`, which prepares new text exactly like these rows."""
         return PipelineModel([*self.stages, classifier, Verdict()])

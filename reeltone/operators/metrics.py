@@ -62,10 +62,11 @@ def confusion(scored: DataFrame) -> DataFrame:
 def sweep_thresholds(scored: DataFrame) -> DataFrame:
     """Confusion counts, precision, recall and accuracy if 'positive' needed a probability above 1%, 2% ... 99%.
 
-    Rows are first counted by the number of thresholds they clear, so the sweep itself sees at most 200 rows.
+    Rows are first counted by the highest threshold they clear, so the sweep itself sees about 200 rows.
     """
     percents = F.sequence(F.lit(1), F.lit(99))
-    cleared = F.size(F.filter(percents, lambda percent: F.col("p_positive") > percent / 100))
+    nearest = F.rint(F.col("p_positive") * 100)
+    cleared = F.when(F.col("p_positive") > nearest / 100, nearest).otherwise(nearest - 1)
     histogram = scored.groupBy("sentiment", cleared.alias("cleared")).count()
     counts = _confusion_counts(
         F.col("sentiment") == POSITIVE, F.col("cleared") >= F.col("threshold_pct"), F.col("count")

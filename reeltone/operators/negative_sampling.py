@@ -31,7 +31,7 @@ WAVE_GROWTH = 8
 
 # Positions that share their negative samples, and such runs per update of the vectors.
 RUN_LENGTH = 16
-RUNS_PER_STEP = 32
+RUNS_PER_STEP = 64
 # One update adds up the gradients of all occurrences of a term. Limiting its length keeps frequent terms stable.
 LONGEST_UPDATE = 0.5
 NOISE_EXPONENT = 0.75

@@ -1,64 +1,79 @@
 """What cleaning does to the words of a corpus."""
 
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltone.functions.cleaning import STANDARD_STEPS, Cleaner
-from reeltone.functions.stemming import stem_words
+from reeltone.functions.cleaning import STANDARD_STEPS, Cleaner, Step
 from reeltone.functions.text import WHITE_SPACE, words
+from reeltone.functions.word_batches import stem_words
 from reeltone.runtime import checkpoint
 
 # These steps never look beyond the white space around a word, so they can work on a list of distinct words.
 WORD_BY_WORD_STEPS = frozenset(STANDARD_STEPS) - {"tags"}
 
 
-def _count_words(rows: DataFrame, text: Column, weight: Column) -> DataFrame:
-    occurrences = rows.select(F.explode(words(text)).alias("word"), weight.alias("n_occurrences"))
-    return occurrences.groupBy("word").agg(F.sum("n_occurrences").alias("n_occurrences"))
+def _total(occurrences: DataFrame, *keys: str) -> DataFrame:
+    return occurrences.groupBy(*keys).agg(F.sum("n_occurrences").alias("n_occurrences"))
+
+
+def _count_pieces(rows: DataFrame, text: Column) -> DataFrame:
+    """(piece, n_occurrences) for the pieces between plain spaces, the cheapest cut that never splits a word."""
+    pieces = rows.select(F.explode(F.split(text, " ")).alias("piece"))
+    return pieces.groupBy("piece").agg(F.count("*").alias("n_occurrences"))
+
+
+def _words_after(pieces: DataFrame, cleaner: Cleaner) -> DataFrame:
+    return pieces.select(F.explode(words(cleaner.clean(F.col("piece")))).alias("word"), "n_occurrences")
+
+
+def _whole_text_steps(steps: Sequence[Step]) -> int:
+    """How many of the first steps must see whole texts; the others can work on the distinct words that those leave."""
+    return max((done for done, step in enumerate(steps, start=1) if step not in WORD_BY_WORD_STEPS), default=0)
 
 
 def list_stems(rows: DataFrame, text: Column, cleaner: Cleaner) -> DataFrame:
     """(word, stem, n_occurrences, n_forms) for the words that reach stemming. Each distinct word is stemmed once."""
-    before_stemming = cleaner.with_steps(cleaner.steps[: cleaner.steps.index("stems")])
-    counts = _count_words(rows, before_stemming.clean(text), F.lit(1))
+    steps = cleaner.steps[: cleaner.steps.index("stems")]
+    done = _whole_text_steps(steps)
+    pieces = _count_pieces(rows, cleaner.with_steps(steps[:done]).clean(text))
+    counts = _total(_words_after(pieces, cleaner.with_steps(steps[done:])), "word")
     stemmed = counts.select("word", stem_words(F.col("word")).alias("stem"), "n_occurrences")
     return stemmed.withColumn("n_forms", F.count("*").over(Window.partitionBy("stem")))
 
 
-def _word_counts_by_step(texts: DataFrame, cleaner: Cleaner) -> list[DataFrame]:
+def _word_counts_by_step(texts: DataFrame, cleaner: Cleaner) -> Iterator[DataFrame]:
     """Word counts before any step and after each. Only a step that can join words needs a pass over the texts."""
-    counts = []
-    for done in range(len(cleaner.steps) + 1):
-        if done == 0 or cleaner.steps[done - 1] not in WORD_BY_WORD_STEPS:
-            cleaned = cleaner.with_steps(cleaner.steps[:done]).clean(F.col("text"))
-            base, base_done = checkpoint(_count_words(texts, cleaned, F.lit(1))), done
-            counts.append(base)
-        else:
-            cleaned = cleaner.with_steps(cleaner.steps[base_done:done]).clean(F.col("word"))
-            counts.append(_count_words(base, cleaned, F.col("n_occurrences")))
-    return counts
+
+    @cache
+    def counted_after(done: int) -> DataFrame:
+        return checkpoint(_count_pieces(texts, cleaner.with_steps(cleaner.steps[:done]).clean(F.col("text"))))
+
+    for step in range(len(cleaner.steps) + 1):
+        done = _whole_text_steps(cleaner.steps[:step])
+        cleaned = _words_after(counted_after(done), cleaner.with_steps(cleaner.steps[done:step]))
+        yield cleaned.withColumn("step", F.lit(step))
 
 
 def _empty_counts_by_step(texts: DataFrame, cleaner: Cleaner) -> DataFrame:
-    staged = texts.select(F.col("text").alias("after_0"))
-    for done, step in enumerate(cleaner.steps):
-        # A word of two or more letters never stems to nothing, so after the length filter Python can be spared.
-        harmless = step == "stems" and "short_words" in cleaner.steps[done - 1 : done] and cleaner.min_length > 1
-        cleaned = cleaner.with_steps([] if harmless else [step]).clean(F.col(f"after_{done}"))
-        staged = staged.withColumn(f"after_{done + 1}", cleaned)
-    empty = [F.count_if(F.col(stage).rlike(rf"\A{WHITE_SPACE}*+\z")) for stage in staged.columns]
-    return staged.agg(F.array(*empty).alias("empty")).select(F.posexplode("empty").alias("step", "n_empty"))
+    """No step brings words back, so only the few texts that end up empty are followed step by step."""
+
+    def is_empty_after(done: int) -> Column:
+        return cleaner.with_steps(cleaner.steps[:done]).clean(F.col("text")).rlike(rf"\A{WHITE_SPACE}*+\z")
+
+    counts = [*(F.count_if(is_empty_after(done)) for done in range(len(cleaner.steps))), F.count("*")]
+    emptied = texts.where(is_empty_after(len(cleaner.steps)))
+    return emptied.agg(F.array(*counts).alias("counts")).select(F.posexplode("counts").alias("step", "n_empty"))
 
 
 def measure_steps(rows: DataFrame, text: Column, cleaner: Cleaner) -> DataFrame:
-    """(step, step_name, n_words, n_distinct, n_empty) of the non-null texts, raw and after each step in turn."""
+    """(step, step_name, n_words, n_distinct, n_empty) of the non-null texts, raw and after each named step in turn."""
     texts = rows.select(text.alias("text")).where(F.col("text").isNotNull())
-    counts = [part.withColumn("step", F.lit(step)) for step, part in enumerate(_word_counts_by_step(texts, cleaner))]
-    names = ["raw", *(step if isinstance(step, str) else step.__name__ for step in cleaner.steps)]
+    step_name = F.lit(["raw", *cleaner.steps])[F.col("step")]
     return (
-        reduce(DataFrame.unionByName, counts)
+        _total(reduce(DataFrame.unionByName, _word_counts_by_step(texts, cleaner)), "step", "word")
         .unionByName(_empty_counts_by_step(texts, cleaner), allowMissingColumns=True)
         .groupBy("step")
         .agg(
@@ -66,5 +81,5 @@ def measure_steps(rows: DataFrame, text: Column, cleaner: Cleaner) -> DataFrame:
             F.count("word").alias("n_distinct"),
             F.sum("n_empty").alias("n_empty"),
         )
-        .select("step", F.lit(names)[F.col("step")].alias("step_name"), "n_words", "n_distinct", "n_empty")
+        .select("step", step_name.alias("step_name"), "n_words", "n_distinct", "n_empty")
     )

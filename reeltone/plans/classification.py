@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 from statistics import fmean
@@ -32,6 +33,8 @@ log = logging.getLogger(__name__)
 
 SAMPLE_SENTENCES = ("I like this movie", "It is so bad")
 ENCODING_SIZE = 32
+# The network does far more work per row than the other models, so smaller tasks pay off.
+NETWORK_ROWS_PER_TASK = 1_500
 MEASURES_SCHEMA = "n_test BIGINT, n_correct BIGINT, accuracy DOUBLE"
 
 
@@ -95,8 +98,8 @@ def boosting_round_curve(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_dense_network(spark: SparkSession, tables: str) -> DataFrame:
     """A network with two hidden layers of 512 units on counts of the 1,000 most frequent terms."""
-    examples = term_examples(spark, tables).with_features(partial(fit_counts, size=NETWORK_TERMS))
-    return _classify(examples, DenseNetwork(NETWORK_TERMS))
+    terms = replace(term_examples(spark, tables), least_rows_per_task=NETWORK_ROWS_PER_TASK)
+    return _classify(terms.with_features(partial(fit_counts, size=NETWORK_TERMS)), DenseNetwork(NETWORK_TERMS))
 
 
 def train_on_encodings(spark: SparkSession, tables: str) -> DataFrame:

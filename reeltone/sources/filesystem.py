@@ -1,7 +1,10 @@
-"""File metadata through the session's Hadoop configuration, so that every scheme Spark can read works here too."""
+"""The few file operations that Spark's readers and writers lack, on any of the session's file systems."""
 
 import re
+import uuid
+from collections.abc import Callable
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +13,10 @@ def _resolve(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for a glob pattern."""
-    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI that the session means by `path`."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toUri().toASCIIString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -49,3 +53,21 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     system.mkdirs(located)
     system.deleteOnExit(located)
+
+
+def task_writer(folder_uri: str) -> Callable[[str, bytes], None]:
+    """For use inside a task: a function that puts bytes into a named file of a folder, which Spark's writers cannot.
+
+    A file appears whole or not at all, so retried and speculative tasks do no harm. Arrow reaches the folder with the
+    executor's own credentials.
+    """
+    system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+    system.create_dir(folder)
+
+    def put(name: str, content: bytes) -> None:
+        hidden = f"{folder}/_{uuid.uuid4().hex}"
+        with system.open_output_stream(hidden, compression=None) as stream:
+            stream.write(content)
+        system.move(hidden, f"{folder}/{name}")
+
+    return put

@@ -9,7 +9,7 @@ from reeltone.functions.sentiment import NEGATIVE, POSITIVE
 from reeltone.runtime import literal_table
 from reeltone.sources import deliveries
 from reeltone.sources.deliveries import ACCEPTED, MALFORMED
-from reeltone.sources.filesystem import first_existing, literal_path
+from reeltone.sources.filesystem import first_existing
 from reeltone.sources.stored import StoredTable
 
 RECORDS_SCHEMA = "file_id BIGINT, review STRING, sentiment STRING, raw STRING, status STRING"
@@ -35,13 +35,13 @@ class ReviewLoader:
 
     def load(self, *locations: str) -> None:
         """Load the new files of the first location that exists."""
-        offered = deliveries.list_deliveries(self.spark, first_existing(self.spark, *locations))
-        receipts = self.table.read().where(F.col("status") == RECEIPT)
-        unseen = offered.join(receipts, "file_id", "left_anti")
-        for files in batched(unseen.toLocalIterator(prefetchPartitions=True), FILES_PER_LOAD):
-            records = deliveries.read_deliveries(self.spark, [literal_path(file.path) for file in files])
-            seen = literal_table(self.spark, [(file.file_id, RECEIPT) for file in files], "file_id BIGINT, status STRING")
-            self.table.add(records.unionByName(seen.coalesce(1), allowMissingColumns=True))
+        folder = first_existing(self.spark, *locations)
+        loaded = self.table.read().where(F.col("status") == RECEIPT)
+        unseen = deliveries.list_deliveries(self.spark, folder).join(loaded, "file_id", "left_anti").distinct()
+        for file_ids in batched((file_id for (file_id,) in unseen.toLocalIterator()), FILES_PER_LOAD):
+            records = deliveries.read_deliveries(self.spark, folder, file_ids)
+            receipts = literal_table(self.spark, [(n, RECEIPT) for n in file_ids], "file_id BIGINT, status STRING")
+            self.table.add(records.unionByName(receipts.coalesce(1), allowMissingColumns=True))
 
     def reviews(self) -> DataFrame:
         return deliveries.accepted_records(self.table.read())

@@ -14,6 +14,7 @@ from reeltone.sources import delimited, deliveries
 from reeltone.sources.filesystem import first_existing
 from reeltone.sources.ingestion import ReviewLoader
 from reeltone.sources.stored import OutputFolder, read_published
+from reeltone.sources.tables import read_table
 from tests.made_up import AWKWARD_FILES, as_csv
 from tests.support import parse_delivery, read_rows
 
@@ -38,9 +39,9 @@ def hostile_file(draw: random.Random) -> bytes:
 
 
 def deliver(folder: Path, contents: dict[int, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
     for file_id, content in contents.items():
-        (folder / f"file_id={file_id}").mkdir(parents=True)
-        (folder / f"file_id={file_id}" / "reviews.csv").write_bytes(content)
+        (folder / f"file_id={file_id}.csv").write_bytes(content)
     return str(folder)
 
 
@@ -54,7 +55,7 @@ def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, session_setting,
     session_setting("spark.sql.files.openCostInBytes", "1")
     draw = random.Random(3)
     contents = dict(enumerate(AWKWARD_FILES + [hostile_file(draw) for _ in range(30)]))
-    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), largest_whole_file).collect()
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), None, largest_whole_file).collect()
 
     expected = Counter()
     for file_id, content in contents.items():
@@ -77,7 +78,7 @@ def test_broken_files_do_not_stop_the_job_or_touch_other_files(spark, tmp_path,
         3: b"review,sentiment\n" + b"," * 30_000 + b"\nafter many commas,positive\n",
         4: as_csv([(long_review, "positive")]),
     }
-    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), largest_whole_file)
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), None, largest_whole_file)
     whole = deliveries.accepted_records(records).where("file_id > 2").collect()
     assert sorted(map(tuple, whole)) == [(3, "after many commas", "positive"), (4, long_review, "positive")]
 
@@ -146,6 +147,14 @@ def test_loading_again_takes_only_new_files(spark, tmp_path):
     assert loader.report().count() == 3
 
 
+def test_unpacked_files_hold_the_delivered_bytes(spark, small_tables, tmp_path):
+    folder = tmp_path / "in böx"
+    for _ in range(2):
+        deliveries.unpack_deliveries(read_table(spark, small_tables, "review_files"), str(folder))
+    expected = {f"file_id={file['file_id']}.csv": file["content"] for file in read_rows(small_tables, "review_files")}
+    assert {file.name: file.read_bytes() for file in folder.iterdir()} == expected
+
+
 def test_missing_locations_fail(spark, tmp_path):
     assert first_existing(spark, str(tmp_path), str(tmp_path.parent)) == str(tmp_path)
     with pytest.raises(FileNotFoundError, match="here.*there"):

@@ -9,9 +9,11 @@ from pyspark.ml.tuning import CrossValidator
 
 from reeltone.operators import search
 from reeltone.operators.families import BOOSTED, FAMILIES, FOREST, LOGISTIC, TREE
+from reeltone.operators.features import FEATURE_MODES
+from reeltone.operators.pruning import Cut, cut_probabilities
 from reeltone.operators.search import StoredSearch, plan_trials, tune
 from reeltone.plans import study, tuning
-from reeltone.plans.inputs import word_vector_examples
+from reeltone.plans.inputs import term_examples, word_vector_examples
 from reeltone.sources.deliveries import unpacked_archive
 from reeltone.sources.stored import read_published
 
@@ -47,7 +49,29 @@ def test_the_last_setting_varies_fastest():
     assert [tuple(point.values()) for point in LOGISTIC.points()[2:4]] == [(0.0, 0.0, 200), (0.0, 0.5, 50)]
 
 
-@pytest.mark.parametrize("name", FAMILIES)
+@pytest.mark.parametrize("mode", ["word_vectors", "count_idf"])
+def test_a_cut_back_tree_predicts_like_a_tree_grown_within_those_limits(spark, small_tables, mode):
+    featurized = term_examples(spark, small_tables).with_features(FEATURE_MODES[mode])
+    cuts = [Cut(max_depth, min_gain, 1) for max_depth in (0, 2, 10) for min_gain in (0.0, 0.06)]
+    probabilities = cut_probabilities(spark, featurized.fit(TREE.estimator(max_depth=10)), cuts)
+    found = dict(featurized.rows.select("review_id", probabilities).collect())
+    for number, cut in enumerate(cuts):
+        grown = featurized.fit(TREE.estimator(max_depth=cut.max_depth, min_gain=cut.min_gain))
+        for row in featurized.scored(grown).collect():
+            assert (found[row.review_id][number] > 0.5) == (row.predicted == "positive")
+
+
+def test_a_cut_back_forest_averages_its_first_trees(spark, examples):
+    forest = examples.fit(FOREST.estimator(n_trees=6))
+    probabilities = cut_probabilities(spark, forest, [Cut(5, 0.0, 6), Cut(5, 0.0, 2)])
+    first_trees = forest.trees[:2]
+    for features, (whole, first_two) in examples.test.select("features", probabilities).collect():
+        assert whole == pytest.approx(forest.predictProbability(features)[1])
+        assert first_two == pytest.approx(sum(tree.predictProbability(features)[1] for tree in first_trees) / 2)
+
+
+# A forest draws other samples when it has fewer trees, so it has no separate fit to equal; see the test above.
+@pytest.mark.parametrize("name", ["logistic", "tree", "boosted"])
 def test_shared_fits_give_what_separate_fits_give(spark, examples, small_grids, name):
     family = FAMILIES[name]
     estimator, evaluator = family.estimator(), MulticlassClassificationEvaluator(metricName="accuracy")

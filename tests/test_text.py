@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from reeltone.functions import stemming, text
 from reeltone.functions.cleaning import NO_CLEANING, STANDARD_STEPS, Cleaner
-from reeltone.functions.stemming import stem, stem_words
+from reeltone.functions.stemming import stem
 from reeltone.functions.tokens import positional_tokens, raw_tokens
+from reeltone.functions.word_batches import stem_words
 from reeltone.plans.text_sql import stems_of
 from reeltone.runtime import literal_table
 from tests.made_up import AWKWARD_TEXTS
