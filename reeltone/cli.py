@@ -22,10 +22,9 @@ from reeltone.sources.deliveries import stream_deliveries
 from reeltone.sources.ingestion import ReviewLoader
 from reeltone.sources.models import load_model, save_model
 from reeltone.sources.stored import publish
-from reeltone.sources.tables import collect_stop_words, read_cleaner, read_reviews
+from reeltone.sources.tables import collect_stop_words, read_cleaner, read_reviews, stream_table
 from reeltone.streaming.files import FileIngestion
 from reeltone.streaming.frequencies import DocumentFrequencies
-from reeltone.streaming.inbox import stream_table
 from reeltone.streaming.job import StreamingJob
 from reeltone.streaming.scores import AccuracyWatch, CurrentScores, DailySentiment, MessagePredictions
 
@@ -188,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--labels", help="where Parquet files of labels arrive")
     command.add_argument("--tables")
     command.add_argument("--model")
-    command.add_argument("--every", help="an interval such as '1 minute'; without it, the job ends once it has caught up")
+    command.add_argument("--every", help="an interval such as '1 minute'; without it, the job ends when caught up")
     return parser
 
 

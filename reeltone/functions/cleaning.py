@@ -40,6 +40,7 @@ class Cleaner:
     stop_words: Collection[str] = ()
     steps: Sequence[Step] = STANDARD_STEPS
     min_length: int = 3
+    dropped_tokens: Collection[str] = MARKUP_TOKENS
 
     def __post_init__(self):
         unknown = [step for step in self.steps if not callable(step) and step not in STANDARD_STEPS]
@@ -63,15 +64,15 @@ class Cleaner:
             return filters.keep_words(text, lambda word: reduce(operator.and_, (test(word) for test in tests)))
         return CHARACTER_STEPS.get(last, last)(text)
 
-    def terms(self, text: Column, dropped: Collection[str] = MARKUP_TOKENS) -> Column:
-        """What features are made of: the cleaned words, or the raw tokens if cleaning is off, without `dropped`."""
+    def terms(self, text: Column) -> Column:
+        """What features are made of: the cleaned words, or raw tokens if cleaning is off, less `dropped_tokens`."""
         if not self.steps:
             tokens = positional_tokens(text)
         elif self.steps[-1] in WORD_STEPS:
             tokens = nonempty_pieces(self.clean(text), " ")
         else:
             tokens = nonempty_pieces(self.clean(text), filters.WHITE_SPACE)
-        return without_tokens(tokens, dropped)
+        return without_tokens(tokens, self.dropped_tokens)
 
     def _word_test(self, step: str) -> filters.WordTest:
         return filters.not_among(self.stop_words) if step == "stop_words" else filters.at_least(self.min_length)

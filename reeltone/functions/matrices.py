@@ -13,3 +13,12 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     n_rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def vector_entries(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and value of every stored entry of some MLlib vectors. A dense vector has null `indices`."""
+    lengths = values.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    columns = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
+    columns[indices.is_valid().to_numpy(zero_copy_only=False)[rows]] = indices.flatten().to_numpy()
+    return rows, columns, values.flatten().to_numpy()

@@ -1,12 +1,11 @@
 """Tokenizers. Each gives an array that is never null: null text has no tokens."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reeltone.functions.text import lowercase
+from reeltone.functions.text import lowercase, not_among
 
 # What line breaks and the entity '&amp;' leave behind in a review.
 MARKUP_TOKENS = ("<br />", "amp")
@@ -37,6 +36,8 @@ def positional_tokens(text: Column) -> Column:
     return F.coalesce(F.split(lowercase(F.when(text == "", text).otherwise(trimmed)), r"\s"), _no_tokens())
 
 
-def without_tokens(tokens: Column, dropped: Iterable[str] = MARKUP_TOKENS) -> Column:
-    """Remove every occurrence of a few tokens, keeping the order and the repeats of the others."""
-    return reduce(F.array_remove, (token.lower() for token in dropped), tokens)
+def without_tokens(tokens: Column, dropped: Iterable[str]) -> Column:
+    """Remove the lower-case forms of `dropped`, keeping the order and the repeats of the other tokens."""
+    # No token holds a space, so such entries match nothing.
+    entries = sorted({entry.lower() for entry in dropped if " " not in entry})
+    return F.array_remove(tokens, *entries) if len(entries) == 1 else F.filter(tokens, not_among(entries))

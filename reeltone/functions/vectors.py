@@ -19,10 +19,14 @@ def has_direction(vector: Column) -> Column:
     return F.exists(vector, lambda component: component != 0)
 
 
+def vector_parts(vector: Column) -> list[Column]:
+    """An MLlib vector as the two arrays `indices` and `values`, which Arrow can carry."""
+    return [F.unwrap_udt(vector)[part].alias(part) for part in ("indices", "values")]
+
+
 def sparse_entries(vector: Column) -> Column:
     """The stored entries of a sparse vector as an array of (index, value), without making the vector dense."""
-    parts = F.unwrap_udt(vector)
-    return F.arrays_zip(parts["indices"].alias("index"), parts["values"].alias("value"))
+    return F.arrays_zip(*vector_parts(vector))
 
 
 def inverse_document_frequency(doc_freq: Column, n_docs: int) -> Column:

@@ -43,7 +43,9 @@ def _apply_step(texts: pa.Array, step: str, stop_words: Collection[str], min_len
     return _rewrite_distinct_pieces(pc.replace_substring_regex(texts, *REPLACEMENTS["white_space"]), rewrites[step])
 
 
-def stem_words(text: Column, after: Sequence[str] = (), stop_words: Collection[str] = (), min_length: int = 0) -> Column:
+def stem_words(
+    text: Column, after: Sequence[str] = (), stop_words: Collection[str] = (), min_length: int = 0
+) -> Column:
     """The stems of a text's words, joined by single spaces, `after` some named word-by-word steps. Null stays null."""
     apply_step = partial(_apply_step, stop_words=list(stop_words), min_length=min_length)
 

@@ -1,4 +1,4 @@
-"""A fully connected network over sparse count vectors, trained by averaging.
+"""A fully connected network, trained by averaging.
 
 In each epoch every partition improves its own copy of the weights with Adam, and the copies are averaged. MLlib's
 perceptron has no dropout and spends a whole pass over the data on every single step; this needs a handful of passes.
@@ -13,13 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.ml import Estimator
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltone.functions.matrices import vector_entries
 from reeltone.functions.sentiment import sigmoid
+from reeltone.functions.vectors import vector_parts
 from reeltone.operators.stages import Stage, with_probability
 from reeltone.runtime import literal_table
 
@@ -55,7 +56,8 @@ def _initial_weights(widths: Sequence[int], seed: int) -> np.ndarray:
 
 def _dense(indices: pa.Array, values: pa.Array, width: int) -> np.ndarray:
     matrix = np.zeros((len(indices), width), np.float32)
-    matrix[pc.list_parent_indices(indices).to_numpy(), indices.flatten().to_numpy()] = values.flatten().to_numpy()
+    rows, columns, numbers = vector_entries(indices, values)
+    matrix[rows, columns] = numbers
     return matrix
 
 
@@ -106,11 +108,6 @@ def _train_partition(
     yield pa.record_batch({"n_rows": [n_rows], "weights": [weights.tobytes()]})
 
 
-def _sparse_parts() -> list[Column]:
-    parts = F.unwrap_udt("features")
-    return [parts["indices"].alias("indices"), parts["values"].alias("values")]
-
-
 class DenseNetworkModel(Stage):
     """Adds `probability`. Its table has one row, whose `weights` are the bytes of all layers as 32-bit floats."""
 
@@ -128,7 +125,7 @@ class DenseNetworkModel(Stage):
             layers = _layers(weights.value.astype(np.float64), widths)
             return pa.array(_forward(_dense(indices, values, widths[0]), layers)[2].ravel())
 
-        scored = dataset.withColumn("log_odds", F.arrow_udf(log_odds, "double")(*_sparse_parts()))
+        scored = dataset.withColumn("log_odds", F.arrow_udf(log_odds, "double")(*vector_parts(F.col("features"))))
         return with_probability(scored, sigmoid(F.col("log_odds"))).drop("log_odds")
 
     def settings(self) -> dict:
@@ -136,7 +133,7 @@ class DenseNetworkModel(Stage):
 
 
 class DenseNetwork(Estimator):
-    """ReLU layers with dropout and one logistic output, fitted to sparse `features` and a 0/1 `label`."""
+    """ReLU layers with dropout and one logistic output, fitted to `features` and a 0/1 `label`."""
 
     def __init__(self, n_inputs: int, hidden: Sequence[int] = (512, 512), training: Training = Training()):
         super().__init__()
@@ -144,7 +141,7 @@ class DenseNetwork(Estimator):
         self.training = training
 
     def _fit(self, dataset: DataFrame) -> DenseNetworkModel:
-        rows = dataset.select(*_sparse_parts(), F.col("label").cast("float"))
+        rows = dataset.select(*vector_parts(F.col("features")), F.col("label").cast("float"))
         weights = _initial_weights(self.widths, self.training.seed)
         for epoch in range(self.training.epochs):
             weights = self._run_epoch(rows, weights, epoch)

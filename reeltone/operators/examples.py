@@ -55,7 +55,7 @@ class Examples:
     def split_records(cls, records: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> "Examples":
         """Split (review, sentiment) records that have no key. Copies of a record are dealt one by one."""
         keyed = with_record_keys(records.where(is_labelled(F.col("sentiment"))), "review", "record_key")
-        return cls.split(checkpoint(keyed), "record_key", train_share, seed)
+        return cls.split(keyed, "record_key", train_share, seed)
 
     @classmethod
     def of_dealt(cls, dealt: DataFrame, key: str) -> "Examples":

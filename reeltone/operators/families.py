@@ -1,4 +1,4 @@
-"""The four classifier families: their default settings, the grids that tuning searches, and which fits can be shared."""
+"""The four classifier families: their defaults, the grids that tuning searches, and which fits can be shared."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence

@@ -140,22 +140,22 @@ def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
     return vocabulary.withColumns({"vector": vector, "context": F.array_repeat(F.lit(0).cast("float"), settings.size)})
 
 
-def _train_wave(shards: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
-    """The whole model after one wave."""
-
-    def one_task_per_shard(rows: DataFrame):
-        return rows.repartitionById(len(wave), "shard").groupBy("shard")
+def _train_wave(documents: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
+    """The whole model after one wave. The wave's documents are shuffled once, one shard to a task."""
 
     def mean(name: str) -> Column:
         parts = ", ".join(f"float(sum(seen * double({name}[{dim}])) / sum(seen))" for dim in range(settings.size))
         return F.expr(f"array({parts})").alias(name)
 
-    documents = shards.where(F.col("shard").between(wave[0], wave[-1]))
-    needed = documents.select(F.col("shard").alias("shard"), F.explode("terms").alias("term")).distinct()
+    shard = F.pmod("lot", n_shards).cast("int")
+    dealt = documents.where(shard.between(wave[0], wave[-1])).repartitionById(len(wave), shard)
+    needed = dealt.select(shard.alias("shard"), F.explode_outer("terms").alias("term")).distinct()
+    copies = needed.join(model.hint("merge"), "term").repartitionById(len(wave), "shard")
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
     trained = (
-        one_task_per_shard(documents)
-        .cogroup(one_task_per_shard(needed.join(model.hint("merge"), "term")))
+        dealt.withColumn("shard", shard)
+        .groupBy("shard")
+        .cogroup(copies.groupBy("shard"))
         .applyInArrow(train, "term STRING, term_count BIGINT, seen BIGINT, vector ARRAY<FLOAT>, context ARRAY<FLOAT>")
         .groupBy("term", "term_count")
         .agg(mean("vector"), mean("context"))
@@ -170,10 +170,9 @@ def train_by_negative_sampling(documents: DataFrame, key: str, vocabulary: DataF
     """(term, term_count, vector) for a (term, term_count) vocabulary of the documents. Both inputs should be stored."""
     n_terms = vocabulary.agg(F.sum("term_count")).first()[0] or 0
     n_shards = task_count(documents.sparkSession, n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD)
-    lot = F.xxhash64(key, F.lit(settings.seed))
-    shards = documents.select(F.pmod(lot, n_shards).cast("int").alias("shard"), lot.alias("lot"), "terms")
+    documents = documents.select(F.xxhash64(key, F.lit(settings.seed)).alias("lot"), "terms")
 
     model = _untrained(vocabulary, settings)
     for wave in _waves(n_shards):
-        model = _train_wave(shards, checkpoint(model) if wave.start else model, settings, wave, n_shards)
+        model = _train_wave(documents, checkpoint(model) if wave.start else model, settings, wave, n_shards)
     return model.drop("context")

@@ -24,8 +24,9 @@ from reeltone.runtime import checkpoint
 MATCH_SCHEMA = "target STRING, word STRING, similarity DOUBLE"
 
 MAX_BROADCAST_TARGETS = 50_000
-TILE_ROWS = 20_000
-PRODUCT_CELLS = 1 << 20
+TILE_ROWS = 10_000
+# Similarities that a task holds at a time.
+PRODUCT_SIZE = 1 << 18
 # A matrix product rounds differently from one position to the next, but by far less than this.
 ROUNDING_MARGIN = 1e-12
 
@@ -51,7 +52,7 @@ def _best_matches(targets: pa.Table, words: pa.Table, *, k: int) -> pa.Table:
         words = words.sort_by("word")
         asked, known = _unit_rows(targets["vector"]), _unit_rows(words["vector"])
         cut = max(len(known) - k, 0)
-        stride = max(PRODUCT_CELLS // len(known), 1)
+        stride = max(PRODUCT_SIZE // len(known), 1)
         for start in range(0, len(asked), stride):
             rough = asked[start : start + stride] @ known.T
             row, column = np.nonzero(rough >= np.partition(rough, cut)[:, [cut]] - ROUNDING_MARGIN)
@@ -60,7 +61,9 @@ def _best_matches(targets: pa.Table, words: pa.Table, *, k: int) -> pa.Table:
             best = np.lexsort((-similarity, row))[_first_in_runs(row, k)]
             found.append((start + row[best], column[best], similarity[best]))
     row, column, similarity = map(np.concatenate, zip(*found))
-    return pa.table({"target": targets["target"].take(row), "word": words["word"].take(column), "similarity": similarity})
+    return pa.table(
+        {"target": targets["target"].take(row), "word": words["word"].take(column), "similarity": similarity}
+    )
 
 
 def _match_within_cells(targets: DataFrame, words: DataFrame, k: int) -> DataFrame:
@@ -129,10 +132,9 @@ def solve_analogies(requests: DataFrame, words: DataFrame, k: int) -> DataFrame:
     roles = ["word", "minus_word", "plus_word"]
     questions = requests.select(roles).dropna().distinct()
     mentioned = questions.select(F.explode(F.array(*roles)).alias("word")).distinct()
-    needed = checkpoint(words.join(mentioned, "word", "left_semi"))
+    needed = checkpoint(words.select("word", F.col("vector").cast("array<double>")).join(mentioned, "word", "semi"))
     for role in roles:
-        vectors = needed.select(F.col("word").alias(role), F.col("vector").cast("array<double>").alias(f"{role}_vector"))
-        questions = questions.join(vectors, role)
+        questions = questions.join(needed.toDF(role, f"{role}_vector"), role)
     vector = F.transform("word_vector", lambda x, i: x - F.col("minus_word_vector")[i] + F.col("plus_word_vector")[i])
     targets = questions.select(F.to_json(F.array(*roles)).alias("target"), vector.alias("vector"))
 
@@ -160,7 +162,7 @@ def _nearest_cells(vectors: Column, centres, n: int) -> Column:
     """The numbers of each vector's `n` nearest cells, nearest first. `centres` is a broadcast matrix."""
 
     def nearest(batch: pa.Array) -> pa.Array:
-        pieces = np.array_split(_unit_rows(batch), math.ceil(len(batch) * len(centres.value) / PRODUCT_CELLS))
+        pieces = np.array_split(_unit_rows(batch), math.ceil(len(batch) * len(centres.value) / PRODUCT_SIZE))
         return as_lists(np.vstack([np.argsort(-piece @ centres.value.T)[:, :n].astype(np.int32) for piece in pieces]))
 
     return F.arrow_udf(nearest, "array<int>").asNondeterministic()(vectors)

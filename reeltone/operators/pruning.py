@@ -4,7 +4,7 @@ Trees grow greedily, so a tree with a lower depth limit or a higher minimum gain
 small forest is the first trees of a large one. One generous fit therefore answers for many settings.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +13,12 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, RandomFor
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.functions.matrices import as_lists
+from reeltone.functions.matrices import as_lists, vector_entries
+from reeltone.functions.vectors import vector_parts
 from reeltone.runtime import scratch_folder
 
 TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+Nodes = dict[str, np.ndarray]
 
 
 class Cut(NamedTuple):
@@ -25,7 +27,7 @@ class Cut(NamedTuple):
     n_trees: int
 
 
-def _read_nodes(spark: SparkSession, model: TreeModel) -> dict[str, np.ndarray]:
+def _read_nodes(spark: SparkSession, model: TreeModel) -> Nodes:
     """The model's nodes as columns, tree by tree. Only MLlib's saved form shows gains and inner class shares."""
     folder = f"{scratch_folder(spark, 'trees')}/model"
     model.write().session(spark).save(folder)
@@ -45,27 +47,23 @@ def _read_nodes(spark: SparkSession, model: TreeModel) -> dict[str, np.ndarray]:
     return {name: ordered[name].to_numpy() for name in ordered.column_names}
 
 
-def _feature_reader(indices: pa.Array, values: pa.Array):
+def _feature_reader(indices: pa.Array, values: pa.Array) -> Callable[[np.ndarray], np.ndarray]:
     """A function from one feature number per row to its value, for dense and sparse vectors alike."""
-    lengths = values.value_lengths().to_numpy()
-    starts, numbers = np.cumsum(lengths) - lengths, np.append(values.flatten().to_numpy(), 0.0)
+    rows, columns, numbers = vector_entries(indices, values)
+    every_row = np.arange(len(values))
     if indices.null_count == len(indices):
-        return lambda feature: numbers[starts + feature]
-
-    owners = np.repeat(np.arange(len(lengths)), lengths)
-    columns = np.arange(len(owners)) - starts[owners]
-    columns[indices.is_valid().to_numpy(zero_copy_only=False)[owners]] = indices.flatten().to_numpy()
-    cells = np.append((owners << 32) + columns, np.iinfo(np.int64).max)
+        return lambda feature: numbers.reshape(len(values), -1)[every_row, feature]
+    cells, numbers = np.append((rows << 32) + columns, np.iinfo(np.int64).max), np.append(numbers, 0.0)
 
     def read(feature: np.ndarray) -> np.ndarray:
-        wanted = (np.arange(len(lengths)) << 32) + feature
+        wanted = (every_row << 32) + feature
         found = np.searchsorted(cells, wanted)
         return np.where(cells[found] == wanted, numbers[found], 0.0)
 
     return read
 
 
-def _mean_shares(indices: pa.Array, values: pa.Array, nodes: dict[str, np.ndarray], cuts: Sequence[tuple]) -> np.ndarray:
+def _mean_shares(indices: pa.Array, values: pa.Array, nodes: Nodes, cuts: Sequence[tuple]) -> np.ndarray:
     """For each row and cut, the mean over the trees of the 'positive' share where the row comes to rest."""
     value_of, rows = _feature_reader(indices, values), np.arange(len(values))
     shares = np.zeros((len(rows), len(cuts)))
@@ -92,5 +90,4 @@ def cut_probabilities(spark: SparkSession, model: TreeModel, cuts: Sequence[Cut]
     def probabilities(indices: pa.Array, values: pa.Array) -> pa.Array:
         return as_lists(_mean_shares(indices, values, nodes.value, limits))
 
-    vector = F.unwrap_udt("features")
-    return F.arrow_udf(probabilities, "array<double>")(vector["indices"], vector["values"])
+    return F.arrow_udf(probabilities, "array<double>")(*vector_parts(F.col("features")))

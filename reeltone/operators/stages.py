@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.cleaning import Cleaner
 from reeltone.functions.sentiment import CLASSES
-from reeltone.functions.tokens import MARKUP_TOKENS, raw_tokens
+from reeltone.functions.tokens import raw_tokens
 from reeltone.operators.word_vectors import average_vectors, vector_lookup
 
 
@@ -73,13 +73,12 @@ def with_probability(rows: DataFrame, p_positive: Column) -> DataFrame:
 class TermExtractor(Stage):
     """Replaces `review` by its cleaned `terms` and their number."""
 
-    def __init__(self, cleaner: Cleaner, dropped: Sequence[str] = MARKUP_TOKENS):
+    def __init__(self, cleaner: Cleaner):
         super().__init__()
         self.cleaner = cleaner
-        self.dropped = tuple(dropped)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _with_terms(dataset, self.cleaner.terms(F.col("review"), self.dropped))
+        return _with_terms(dataset, self.cleaner.terms(F.col("review")))
 
     def settings(self) -> dict:
         if any(callable(step) for step in self.cleaner.steps):
@@ -88,12 +87,12 @@ class TermExtractor(Stage):
             "stop_words": sorted(self.cleaner.stop_words),
             "steps": list(self.cleaner.steps),
             "min_length": self.cleaner.min_length,
-            "dropped": list(self.dropped),
+            "dropped_tokens": sorted(self.cleaner.dropped_tokens),
         }
 
     @classmethod
-    def restore(cls, dropped: Sequence[str], **cleaning) -> "TermExtractor":
-        return cls(Cleaner(**cleaning), dropped)
+    def restore(cls, **cleaning) -> "TermExtractor":
+        return cls(Cleaner(**cleaning))
 
 
 class TokenExtractor(Stage):

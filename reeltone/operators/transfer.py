@@ -28,7 +28,7 @@ def classify_per_encoder(encodings: DataFrame, reviews: DataFrame, size: int) ->
     labels = reviews.where(is_labelled(F.col("sentiment"))).select("review_id", "sentiment")
     complete = encodings.where(is_complete(F.col("embedding"), size))
     labelled = checkpoint(complete.join(labels, "review_id").dropDuplicates(["review_id", "encoder"]))
-    encoders = sorted(name for (name,) in collect_at_most(labelled.select("encoder").distinct(), MAX_ENCODERS, "encoders"))
+    encoders = [name for (name,) in collect_at_most(labelled.select("encoder").distinct(), MAX_ENCODERS, "encoders")]
 
     def classify(encoder: str) -> DataFrame:
         own = labelled.where(F.col("encoder") == encoder).withColumn("features", array_to_vector("embedding"))

@@ -20,7 +20,9 @@ MLLIB_MOST_WEIGHTS = 30_000_000
 Trainer = Callable[[DataFrame, str, DataFrame, SkipGram], DataFrame]
 
 
-def train_by_hierarchical_softmax(documents: DataFrame, key: str, vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
+def train_by_hierarchical_softmax(
+    documents: DataFrame, key: str, vocabulary: DataFrame, settings: SkipGram
+) -> DataFrame:
     """MLlib's skip-gram trainer. Tasks of one executor update shared vectors, so the result varies from run to run.
 
     A vocabulary that is too large for it goes to the negative-sampling trainer.

@@ -155,7 +155,9 @@ def classify_sentences(spark: SparkSession, model: PipelineModel, sentences: Seq
     return model.transform(typed).select("sentence", "p_positive", "predicted")
 
 
-def predict_sample_sentences(spark: SparkSession, tables: str, sentences: Sequence[str] = SAMPLE_SENTENCES) -> DataFrame:
+def predict_sample_sentences(
+    spark: SparkSession, tables: str, sentences: Sequence[str] = SAMPLE_SENTENCES
+) -> DataFrame:
     """What the default model, trained on the corpus, says about typed-in sentences."""
     examples = word_vector_examples(spark, tables)
     verdicts = classify_sentences(spark, examples.pipeline(examples.fit(LOGISTIC.estimator())), sentences)
@@ -177,8 +179,9 @@ def fit_logistic_weights(spark: SparkSession, tables: str) -> DataFrame:
 def score_messages(messages: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Classify each distinct message with a saved model, and publish the predictions. Nothing else is needed."""
     model = load_model(messages.sparkSession, model_folder)
-    scored = model.transform(messages.select("message_id", "review_id", "review")).dropDuplicates(["message_id"])
-    return publish(scored.select("message_id", "review_id", "n_terms", "p_positive", "predicted"), output)
+    ids = ["message_id", "review_id"]
+    scored = model.transform(messages.select(*ids, "review")).dropDuplicates(ids)
+    return publish(scored.select(*ids, "n_terms", "p_positive", "predicted"), output)
 
 
 def score_with_saved_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

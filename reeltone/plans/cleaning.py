@@ -74,7 +74,8 @@ def cleaning_step_effect(spark: SparkSession, tables: str) -> DataFrame:
 def tokenize_and_filter(spark: SparkSession, tables: str) -> DataFrame:
     """The ordered tokens that features are made of when cleaning is off, each marked as kept or dropped."""
     tokens = F.posexplode(positional_tokens(F.col("review"))).alias("ordinal", "token")
-    return read_reviews(spark, tables).select("review_id", tokens).withColumn("kept", ~F.col("token").isin(*MARKUP_TOKENS))
+    kept = ~F.col("token").isin(*MARKUP_TOKENS)
+    return read_reviews(spark, tables).select("review_id", tokens).withColumn("kept", kept)
 
 
 def tokenize_regex(spark: SparkSession, tables: str) -> DataFrame:

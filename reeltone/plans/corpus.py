@@ -15,7 +15,8 @@ LENGTH_PERCENTS = (25, 50, 75, 90, 99)
 
 def preview_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """The first 20 reviews by id, with cells cut to 20 characters."""
-    return profiling.preview(read_table(spark, tables, "reviews").select("review_id", "review", "sentiment"), "review_id")
+    reviews = read_table(spark, tables, "reviews").select("review_id", "review", "sentiment")
+    return profiling.preview(reviews, "review_id")
 
 
 def null_profile(spark: SparkSession, tables: str) -> DataFrame:

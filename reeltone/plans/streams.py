@@ -7,9 +7,9 @@ from reeltone.plans.inputs import outside_scorer, split_reviews
 from reeltone.runtime import scratch_folder
 from reeltone.sources.models import load_model, save_model
 from reeltone.sources.tables import read_cleaner, read_reviews
+from reeltone.streaming.backfill import replay
 from reeltone.streaming.files import FileIngestion
 from reeltone.streaming.frequencies import DocumentFrequencies
-from reeltone.streaming.inbox import replay
 from reeltone.streaming.scores import AccuracyWatch, CurrentScores, DailySentiment, MessagePredictions
 
 

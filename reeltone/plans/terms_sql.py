@@ -48,12 +48,16 @@ GROUP BY received_day
 
 HASHED_TOKEN_COUNTS = f"""
 WITH tokens AS MATERIALIZED (SELECT review_id, unnest({TOKENS}) AS term FROM reviews)
-SELECT review_id, {bucket(5000)} AS bucket, count(*) AS tf FROM tokens JOIN {hashes_of("tokens")} USING (term) GROUP BY ALL
+SELECT review_id, {bucket(5000)} AS bucket, count(*) AS tf
+FROM tokens JOIN {hashes_of("tokens")} USING (term) GROUP BY ALL
 """
 
 BUCKET_WEIGHTS = f"WITH {_BUCKETS} FROM weights"
 
-HASHED_TFIDF = f"WITH {_BUCKETS} SELECT review_id, bucket, tf, tf * idf AS tfidf FROM counts JOIN weights USING (bucket)"
+HASHED_TFIDF = f"""
+WITH {_BUCKETS}
+SELECT review_id, bucket, tf, tf * idf AS tfidf FROM counts JOIN weights USING (bucket)
+"""
 
 HASH_COLLISIONS = f"""
 WITH {_TERMS},

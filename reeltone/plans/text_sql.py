@@ -106,7 +106,8 @@ def words_of(rows: str, columns: str) -> str:
 def terms_of(rows: str, columns: str) -> str:
     """One row of (columns, term) per occurrence of a term."""
     return f"""(WITH occurrences AS MATERIALIZED {words_of(rows, columns)}
-        SELECT {columns}, stem AS term FROM occurrences JOIN {stems_of("occurrences")} USING (word) WHERE stem <> 'amp')"""
+        SELECT {columns}, stem AS term
+        FROM occurrences JOIN {stems_of("occurrences")} USING (word) WHERE stem <> 'amp')"""
 
 
 def _times(value: str, factor: int) -> str:
@@ -127,7 +128,8 @@ def hashes_of(terms: str) -> str:
         split AS (SELECT term, n, list_transform(range(n), lambda i: ('0x' || substr(digits, 2 * i + 1, 2))::UBIGINT)
             AS bytes FROM spelled),
         blocks AS (SELECT term, n,
-            list_transform(list_transform(range(n // 4 + 1), lambda i: {block}), lambda k: {scrambled}) AS ks FROM split),
+            list_transform(list_transform(range(n // 4 + 1), lambda i: {block}), lambda k: {scrambled}) AS ks
+            FROM split),
         body AS (SELECT term, xor(xor(list_reduce([42::UBIGINT] || ks[:-2], lambda h, k: {mixed}), ks[-1]), n::UBIGINT)
             AS a FROM blocks),
         once AS (SELECT term, {_times("xor(a, a >> 16)", 0x85EBCA6B)} AS b FROM body),

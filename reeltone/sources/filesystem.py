@@ -58,13 +58,15 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 def task_writer(folder_uri: str) -> Callable[[str, bytes], None]:
     """For use inside a task: a function that puts bytes into a named file of a folder, which Spark's writers cannot.
 
-    A file appears whole or not at all, so retried and speculative tasks do no harm. Arrow reaches the folder with the
-    executor's own credentials.
+    A file appears whole or not at all and one that exists is left alone, so retried and speculative tasks do no harm.
+    Arrow reaches the folder with the executor's own credentials.
     """
     system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
     system.create_dir(folder)
 
     def put(name: str, content: bytes) -> None:
+        if system.get_file_info(f"{folder}/{name}").is_file:
+            return
         hidden = f"{folder}/_{uuid.uuid4().hex}"
         with system.open_output_stream(hidden, compression=None) as stream:
             stream.write(content)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reeltone.functions.cleaning import Cleaner
 from reeltone.functions.sentiment import is_labelled
@@ -24,12 +25,24 @@ SCHEMAS = {
 
 # Stop words are a setting: they are compiled into the cleaning expression and saved with each model.
 MAX_STOP_WORDS = 100_000
+# A stream works off a backlog in batches of this size, so that a failure costs one batch at most.
+BYTES_PER_BATCH = 1 << 40
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
+def arrivals(spark: SparkSession) -> DataStreamReader:
+    """A reader for files as they arrive. Spark's default would pass over files that are stamped a week behind."""
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Parquet files with the schema of the table `name`, as they arrive in `folder`."""
+    return arrivals(spark).schema(SCHEMAS[name]).parquet(folder)
+
+
 def read_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """All reviews, laid out for work on their text."""
     return spread(read_table(spark, tables, "reviews"), "review_id")

@@ -1,4 +1,4 @@
-"""Folders in which rows arrive as files, and replaying logged tables through them."""
+"""Backfilling a streaming job by replaying logged tables as arriving files."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 
 from reeltone.runtime import scratch_folder
 from reeltone.sources.deliveries import stream_deliveries, unpack_deliveries
-from reeltone.sources.tables import SCHEMAS, read_table
+from reeltone.sources.tables import read_table, stream_table
 from reeltone.streaming.job import StreamingJob
 
 # The column of each logged table that says when a row came in.
 ARRIVAL_TIMES = {"review_feed": "received_at", "late_labels": "labelled_at", "review_files": "delivered_at"}
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 1 << 40) -> DataFrame:
-    """Parquet files with the schema of the table `name`, as they arrive in `folder`."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
-
-
 @dataclass(frozen=True)
 class _Inbox:
     stream: DataFrame

@@ -25,15 +25,15 @@ AWKWARD_TEXTS = [
     "tab\there, comma\r\nCRLF\nLF\rCR",
     "\n\nblank lines\n\n",
     'a "quoted\0" NUL',
-    "﻿starts with a byte order mark",
+    "\ufeffstarts with a byte order mark",
     "good<br />film &amp; cast AMP amps",
     "<a\nhref='x'<b>>good<> bad < never closed <again",
     "<br /><br />",
     "no tag <> before<i>one",
     "the and The AND don't",
     "r2d2 10/10 １２３ ٣ th3e",
-    "GOOD good good bad\x1fbad\x85bad​bad　Good",
-    "İSTANBUL ΟΔΟΣ STRAẞE Café café ПЛОХО",
+    "GOOD\u00a0good\u2003good\u2028bad\x1fbad\x85bad\u200bbad\u3000Good",
+    "İSTANBUL ΟΔΟΣ STRAẞE Café cafe\u0301 ПЛОХО",
     "电影很好看 🎬🍿 🎬🍿🎬 ￮￮￮",
     "Movie movie film film, relational ponies hopping sky yyying",
     "huge " * 3,

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -85,7 +86,8 @@ def test_job_learns_a_separable_corpus(spark, separable_tables, job):
     for row in rows:
         assert (row.side, row.sentiment) == (sides[row.review_id], reviews[row.review_id]["sentiment"])
         assert row.predicted == ("positive" if row.p_positive > 0.5 else "negative")
-        assert score_of_text.setdefault(reviews[row.review_id]["review"], row.p_positive) == pytest.approx(row.p_positive)
+        first_score = score_of_text.setdefault(reviews[row.review_id]["review"], row.p_positive)
+        assert row.p_positive == pytest.approx(first_score)
 
 
 @pytest.mark.parametrize("folder", ["empty_tables", "one_class_tables", "wordless_tables"])
@@ -146,10 +148,11 @@ def test_tree_probability_is_the_share_of_its_leaf(spark, small_tables):
 
 
 def test_curve_equals_models_fitted_with_fewer_trees(examples):
-    curve = {row.n_rounds: row for row in round_curve(examples.rows, examples.fit(BOOSTED.estimator(n_rounds=4)), 4).collect()}
+    longer = examples.fit(BOOSTED.estimator(n_rounds=4))
+    curve = {row.n_rounds: row for row in round_curve(examples.rows, longer, 4).collect()}
     rows = examples.scored(examples.fit(BOOSTED.estimator(n_rounds=2))).collect()
     given = {
-        side: [row.p_positive if row.sentiment == "positive" else 1 - row.p_positive for row in rows if row.side == side]
+        side: [r.p_positive if r.sentiment == "positive" else 1 - r.p_positive for r in rows if r.side == side]
         for side in ("train", "test")
     }
     expected = (2, len(rows), -np.log(given["train"]).mean(), -np.log(given["test"]).mean(), held_out_accuracy(rows))
@@ -213,7 +216,8 @@ def test_hashed_weights_come_close_to_the_minimum(spark, medium_tables):
         curvature = (counts.T * (p * (1 - p))) @ counts / len(p) + np.diag(0.01 * variance + 1e-12)
         best -= np.linalg.solve(curvature, counts.T @ (p - labels) / len(p) + 0.01 * variance * best)
 
-    buckets, n_reviews, weights = map(np.array, zip(*sorted(classification.fit_logistic_weights(spark, medium_tables).collect())))
+    rows = sorted(classification.fit_logistic_weights(spark, medium_tables).collect())
+    buckets, n_reviews, weights = map(np.array, zip(*rows))
     assert buckets.tolist() == list(range(-1, 5000))
     assert n_reviews.tolist() == (counts > 0).sum(axis=0).tolist()
     assert not weights[1:][variance[1:] == 0].any()
@@ -282,11 +286,12 @@ def test_encoder_without_both_classes_gets_no_scores(spark, tmp_path):
     encodings = [(review_id, "one-sided", [0.0] * 32) for review_id in positive * 2]
     encodings += [(0, "broken", None), (1, "broken", [1.0]), (2, "broken", [math.nan] * 32), (-1, "stray", [1.0] * 32)]
     rows = classification.train_on_encodings(spark, write_tables(tmp_path, reviews=reviews, review_encodings=encodings))
-    assert sorted(map(tuple, rows.drop("side").collect())) == [("one-sided", n, "positive", None, None) for n in positive]
+    assert sorted(rows.drop("side").collect()) == [("one-sided", n, "positive", None, None) for n in positive]
 
 
 def test_converted_records_are_all_classified(spark, medium_tables):
-    accepted = [record for file in read_rows(medium_tables, "review_files") for record in parse_delivery(file["content"])[0]]
+    delivered = read_rows(medium_tables, "review_files")
+    accepted = [record for file in delivered for record in parse_delivery(file["content"])[0]]
     records = [record for record in accepted if record[1] in ("positive", "negative")]
     ((more_frequent, _), _) = Counter(sentiment for _, sentiment in records).most_common()
 
@@ -303,6 +308,12 @@ def test_copies_of_one_record_are_split_like_any_other_records(spark, tmp_path):
     assert {(row.sentiment, row.label, row.prediction) for row in rows} == {("negative", 0, 0), ("positive", 1, 1)}
 
 
+def test_the_network_learns_dense_features_from_several_partitions(examples):
+    spread_out = replace(examples, least_rows_per_task=300).laid_out()
+    network = DenseNetwork(30, hidden=(64,), training=Training(batch_size=16, step=0.01))
+    assert spread_out.measure(spread_out.fit(network)).accuracy >= 0.8
+
+
 def test_network_gradient_matches_finite_differences():
     random, widths = np.random.default_rng(1), (5, 4, 3, 1)
     weights = random.normal(size=len(dense_network._initial_weights(widths, seed=1)))
@@ -313,7 +324,8 @@ def test_network_gradient_matches_finite_differences():
         return np.mean(np.logaddexp(0, scores) - labels * scores)
 
     numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
-    np.testing.assert_allclose(dense_network._gradient(weights, widths, inputs, labels, lambda _: 1), numeric, atol=1e-6)
+    analytic = dense_network._gradient(weights, widths, inputs, labels, keep=lambda shape: 1)
+    np.testing.assert_allclose(analytic, numeric, atol=1e-6)
 
 
 def test_unknown_feature_mode_is_refused():

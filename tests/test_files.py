@@ -20,7 +20,7 @@ from tests.support import parse_delivery, read_rows
 
 FOLDERS = ["medium_tables", "awkward_tables", "empty_tables"]
 # Pieces from which the tests make up hostile field values.
-PIECES = ["a", "b", " ", "\t", ",", '"', '"', "\n", "\r\n", "\r", "\\", "é", "#", "\0", "null", "\\N", "﻿", "\v"]
+PIECES = ["a", "b", " ", "\t", ",", '"', '"', "\n", "\r\n", "\r", "\\", "é", "#", "\0", "null", "\\N", "\ufeff", "\v"]
 
 
 def hostile_value(draw: random.Random) -> str:
@@ -35,7 +35,7 @@ def hostile_file(draw: random.Random) -> bytes:
     ends = draw.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
     records = [",".join(field() for _ in range(draw.choice([1, 2, 2, 2, 3]))) for _ in range(draw.choice([0, 3, 120]))]
     body = "".join(draw.choice(ends) + record for record in records)
-    return (draw.choice(["", "﻿"]) + "review,sentiment" + body + draw.choice(["", *ends])).encode()
+    return (draw.choice(["", "\ufeff"]) + "review,sentiment" + body + draw.choice(["", *ends])).encode()
 
 
 def deliver(folder: Path, contents: dict[int, bytes]) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -141,7 +142,7 @@ def test_a_crashed_search_repeats_no_finished_trial(spark, examples, small_grids
 
 def test_study_writes_its_whole_report(spark, separable_tables, small_grids, tmp_path):
     rows = study.sentiment_study(spark, separable_tables, str(tmp_path)).collect()
-    assert sorted(row[:2] for row in rows) == [(name, stage) for name in sorted(FAMILIES) for stage in ("default", "tuned")]
+    assert sorted(row[:2] for row in rows) == sorted(product(FAMILIES, ["default", "tuned"]))
     for row in rows:
         assert row.n_labelled == row.n_train + row.n_test == 323
         assert row.accuracy >= 0.95 and json.loads(row.settings)

@@ -1,6 +1,7 @@
 """Streaming jobs under restarts, crashes and any order of arrival."""
 
 import itertools
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -15,10 +16,10 @@ from reeltone.plans.corpus import merge_feed_into_corpus
 from reeltone.plans.inputs import outside_scorer, split_reviews, word_vector_examples
 from reeltone.sources.deliveries import accepted_records, malformed_records, stream_deliveries
 from reeltone.sources.stored import StoredTable
-from reeltone.sources.tables import read_cleaner, read_reviews, read_table
+from reeltone.sources.tables import read_cleaner, read_reviews, read_table, stream_table
+from reeltone.streaming.backfill import replay
 from reeltone.streaming.files import FileIngestion
 from reeltone.streaming.frequencies import DocumentFrequencies
-from reeltone.streaming.inbox import replay, stream_table
 from reeltone.streaming.job import STATE_DEFAULTS
 from reeltone.streaming.scores import AccuracyWatch, CurrentScores, DailySentiment, MessagePredictions
 from tests.made_up import NEW_YEAR, as_csv
@@ -113,6 +114,7 @@ def test_a_crash_between_the_records_and_their_counts_loses_nothing(spark, tmp_p
         crash_after_next_write(patch)
         job.catch_up(stream_deliveries(spark, str(inbox)))
     (inbox / "second.csv").write_bytes(as_csv([("", "positive")]))
+    os.utime(inbox / "second.csv", (NEW_YEAR.timestamp(),) * 2)
     job.catch_up(stream_deliveries(spark, str(inbox)))
 
     assert list(map(tuple, job.result().collect())) == [("positive", 2, 1)]

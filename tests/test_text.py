@@ -31,10 +31,10 @@ def apply(spark, function, texts):
 @pytest.mark.parametrize(
     ("step", "before", "after"),
     [
-        ("lowercase", "İ ΟΔΟΣ Ä", "i̇ οδος ä"),
+        ("lowercase", "İ ΟΔΟΣ Ä", "i\u0307 οδος ä"),
         ("tags", "good<br />film &amp; cast", "goodfilm &amp; cast"),
         ("punctuation", "don't--stop…", "don t stop…"),
-        ("white_space", " a\t\n b​", " a b​"),
+        ("white_space", " a\t\n b\u200b", " a b\u200b"),
         ("digits", "r2d2 ２", "rd ２"),
         ("stop_words", "the good and the good", "good good"),
         ("short_words", "så som i 🎬🍿", "som"),
@@ -134,7 +134,8 @@ def test_only_stemming_needs_python(spark):
 @pytest.mark.parametrize(("ours", "theirs"), [(positional_tokens, Tokenizer), (raw_tokens, RegexTokenizer)])
 def test_tokenizers_agree_with_mllib(spark, ours, theirs):
     rows = literal_table(spark, [(value,) for value in AWKWARD_TEXTS if value is not None], "text STRING")
-    for row in theirs(inputCol="text", outputCol="theirs").transform(rows).withColumn("ours", ours(rows.text)).collect():
+    both = theirs(inputCol="text", outputCol="theirs").transform(rows).withColumn("ours", ours(rows.text))
+    for row in both.collect():
         assert row.ours == row.theirs
 
 
@@ -143,3 +144,8 @@ def test_terms_drop_markup_tokens_and_are_never_null(spark):
     assert apply(spark, Cleaner().terms, texts) == [["good", "good"], []]
     assert apply(spark, Cleaner(steps=["lowercase", "punctuation"]).terms, texts) == [["good", "good"], []]
     assert apply(spark, NO_CLEANING.terms, texts) == [["good", "&amp;", "", "good"], []]
+
+
+def test_the_token_list_can_be_extended_or_emptied(spark):
+    assert apply(spark, Cleaner(steps=(), dropped_tokens=["amp", "The"]).terms, ["THE amp end"]) == [["end"]]
+    assert apply(spark, Cleaner(steps=(), dropped_tokens=[]).terms, ["amp end"]) == [["amp", "end"]]

@@ -93,7 +93,8 @@ def test_training_in_several_waves_keeps_every_term_and_learns(spark, monkeypatc
 
 def test_learned_neighbours_share_the_mood_of_the_word(spark, medium_tables):
     rows = embeddings.learned_similar_words(spark, medium_tables).collect()
-    holders = Counter((term, sentiment) for _, sentiment, term in {tuple(r.values()) for r in occurrences(medium_tables)})
+    once_per_review = {tuple(row.values()) for row in occurrences(medium_tables)}
+    holders = Counter((term, sentiment) for _, sentiment, term in once_per_review)
     assert set(Counter(row.query_id for row in rows).values()) == {10}
     for term, own, other in [("good", "positive", "negative"), ("bad", "negative", "positive")]:
         found = {row.neighbour for row in rows if row.term == term}
