@@ -107,9 +107,9 @@ class StoredTable:
     def read(self) -> DataFrame:
         return self._read(self.folder.parts())
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows of one batch of a table without `merge`."""
-        return self._read([part for part in self.folder.parts() if part.last == batch])
+    def read_since(self, batch: int) -> DataFrame:
+        """The rows of this and all later batches of a table without `merge`."""
+        return self._read([part for part in self.folder.parts() if part.first >= batch])
 
     def _writer(self, rows: DataFrame) -> Callable[[str], None]:
         return rows.write.partitionBy(self.partition_by).parquet

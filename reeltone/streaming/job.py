@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reeltone.runtime import default_settings
 from reeltone.sources.stored import StoredTable
 
 # Exact deduplication "however late" must remember every message id. RocksDB keeps them on disk instead of the heap,
@@ -48,17 +49,15 @@ class StreamingJob(ABC):
         """Start or resume. With an interval such as '1 minute' it runs on; without, it ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.foreachBatch(self._on_batch).trigger(**trigger)
-        defaults = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-        for name, value in defaults.items():
-            self.spark.conf.set(name, value)
-        try:
+        with default_settings(self.spark, STATE_DEFAULTS):
             return writer.option("checkpointLocation", f"{self.folder}/progress").start()
-        finally:
-            for name in defaults:
-                self.spark.conf.unset(name)
 
     def catch_up(self, *streams: DataFrame) -> None:
-        self.start(*streams).awaitTermination()
+        """Work off everything that has arrived, and return when that is stored."""
+        # Spark would look up a backlog's files with one task each.
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}):
+            self.start(*streams).awaitTermination()
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         batch = self.first_batch + number

@@ -49,13 +49,18 @@ def parsed(tables: str) -> dict[int, tuple[list, int]]:
     return {file["file_id"]: parse_delivery(file["content"]) for file in read_rows(tables, "review_files")}
 
 
-@pytest.mark.parametrize("largest_whole_file", [deliveries.LARGEST_WHOLE_FILE, 100, 0])
+@pytest.fixture(params=[deliveries.LARGEST_WHOLE_FILE, 100, 0], ids=["whole files", "mixed", "blocks"])
+def largest_whole_file(request, monkeypatch):
+    monkeypatch.setattr(deliveries, "LARGEST_WHOLE_FILE", request.param)
+    return request.param
+
+
 def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, session_setting, largest_whole_file):
     session_setting("spark.sql.files.maxPartitionBytes", "400")
     session_setting("spark.sql.files.openCostInBytes", "1")
     draw = random.Random(3)
     contents = dict(enumerate(AWKWARD_FILES + [hostile_file(draw) for _ in range(30)]))
-    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), None, largest_whole_file).collect()
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents)).collect()
 
     expected = Counter()
     for file_id, content in contents.items():
@@ -69,7 +74,6 @@ def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, session_setting,
     assert (found - expected, expected - found) == (Counter(), Counter())
 
 
-@pytest.mark.parametrize("largest_whole_file", [deliveries.LARGEST_WHOLE_FILE, 0])
 def test_broken_files_do_not_stop_the_job_or_touch_other_files(spark, tmp_path, largest_whole_file):
     long_review = 'say "this", \n' * 20_000
     contents = {
@@ -78,11 +82,19 @@ def test_broken_files_do_not_stop_the_job_or_touch_other_files(spark, tmp_path,
         3: b"review,sentiment\n" + b"," * 30_000 + b"\nafter many commas,positive\n",
         4: as_csv([(long_review, "positive")]),
     }
-    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents), None, largest_whole_file)
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, contents))
     whole = deliveries.accepted_records(records).where("file_id > 2").collect()
     assert sorted(map(tuple, whole)) == [(3, "after many commas", "positive"), (4, long_review, "positive")]
 
 
+def test_a_record_is_judged_whole_whichever_columns_are_asked_for(spark, tmp_path):
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, {1: as_csv(["a", "ab", "abc", "abcd"])}))
+    accepted = deliveries.accepted_records(records)
+    assert [accepted.select(name).collect() for name in accepted.columns] == [[(1,)], [("a",)], [("b",)]]
+    assert accepted.where("review = 'a'").select("file_id").count() == 1
+    assert (accepted.count(), deliveries.malformed_records(records).count()) == (1, 3)
+
+
 @pytest.mark.parametrize("separator", [delimited.TAB, delimited.COMMA])
 def test_hostile_values_survive_a_round_trip(spark, tmp_path, separator):
     draw = random.Random(4)

@@ -105,11 +105,13 @@ def test_arriving_files_are_counted_by_class(spark, request, folder):
     assert Counter(map(tuple, rows)) == Counter((s, n, missing[s]) for s, n in totals.items())
 
 
-def test_a_crash_between_the_records_and_their_counts_loses_nothing(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("largest_whole_file", [1000, 30], ids=["small files", "first file large"])
+def test_a_crash_between_the_records_and_their_counts_loses_nothing(spark, tmp_path, monkeypatch, largest_whole_file):
+    monkeypatch.setattr("reeltone.sources.deliveries.LARGEST_WHOLE_FILE", largest_whole_file)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = FileIngestion(spark, str(tmp_path / "job"))
-    (inbox / "first.csv").write_bytes(as_csv([("a", "positive"), ("cut",)]))
+    (inbox / "first [100%].csv").write_bytes(as_csv([("a", "positive"), ("cut",)]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
         crash_after_next_write(patch)
         job.catch_up(stream_deliveries(spark, str(inbox)))
