@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column, and starts no job."""
+"""Column expressions and their helpers. None of them starts a job."""

@@ -1,4 +1,4 @@
-"""Between Arrow list columns and NumPy matrices, for code that runs inside tasks."""
+"""Arrow and NumPy helpers for code that runs inside tasks."""
 
 import numpy as np
 import pyarrow as pa
@@ -22,3 +22,8 @@ def vector_entries(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.
     columns = np.arange(len(rows)) - (np.cumsum(lengths) - lengths)[rows]
     columns[indices.is_valid().to_numpy(zero_copy_only=False)[rows]] = indices.flatten().to_numpy()
     return rows, columns, values.flatten().to_numpy()
+
+
+def logistic(scores: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-scores)), in a form that cannot overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * scores)

@@ -18,7 +18,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.matrices import vector_entries
+from reeltone.functions.matrices import logistic, vector_entries
 from reeltone.functions.sentiment import sigmoid
 from reeltone.functions.vectors import vector_parts
 from reeltone.operators.stages import Stage, with_probability
@@ -75,7 +75,7 @@ def _gradient(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray, la
     """The gradient of the mean log loss of one batch."""
     layers, gradient = _layers(weights, widths), np.empty_like(weights)
     signals, slopes, scores = _forward(inputs, layers, keep)
-    error = (0.5 + 0.5 * np.tanh(scores / 2) - labels[:, None]) / len(labels)
+    error = (logistic(scores) - labels[:, None]) / len(labels)
     for depth, part in reversed(list(enumerate(_layers(gradient, widths)))):
         part[:-1], part[-1] = signals[depth].T @ error, error.sum(axis=0)
         if depth:

@@ -18,18 +18,17 @@ class LinearScorer:
     def score(self, rows: DataFrame, text: str = "review") -> DataFrame:
         """Replace the text column by n_matched, score, p_positive and predicted.
 
-        The other columns must identify the text. Exact copies of a row, such as redelivered messages, give one result,
-        so texts need no shuffle to be deduplicated: only one short row per text leaves its task.
+        Exact copies of a row, such as redelivered messages, give one result, so texts need no shuffle of their own to
+        be deduplicated.
         """
-        identity = [column for column in rows.columns if column != text]
-        tokens = rows.select(*identity, F.posexplode_outer(raw_tokens(F.col(text))).alias("position", "term"))
-        copies = F.count_if(F.coalesce("position", F.lit(0)) == 0)
-        scores = (
-            self.weights.attach_to(tokens)
-            .groupBy(identity)
-            .agg(
-                (F.count("weight") / copies).cast("long").alias("n_matched"),
-                F.coalesce(F.sum("weight") / copies, F.lit(0.0)).alias("score"),
-            )
-        )
-        return scores.withColumns({"p_positive": sigmoid(F.col("score")), "predicted": class_above(F.col("score"), 0)})
+        documents = rows.withColumn("terms", raw_tokens(F.col(text))).drop(text)
+        totals = self.weights.summarise(documents, F.count("weight").alias("n_matched"), F.sum("weight").alias("score"))
+        score = F.coalesce(F.col("score") / F.col("copies"), F.lit(0.0))
+        return totals.withColumns(
+            {
+                "n_matched": (F.col("n_matched") / F.col("copies")).cast("long"),
+                "score": score,
+                "p_positive": sigmoid(score),
+                "predicted": class_above(score, 0),
+            }
+        ).drop("copies")

@@ -1,6 +1,6 @@
 """Joining very many words to a table that is keyed by word."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.runtime import checkpoint
@@ -25,10 +25,6 @@ class Lookup:
         (size,) = table.agg(F.sum(F.octet_length(key).cast("long") + self.row_bytes)).first()
         self.is_small = (size or 0) <= BROADCAST_BYTES
 
-    def ready(self, rows: DataFrame) -> DataFrame:
-        """Store costly `rows` if joining them, or words drawn from them, is going to read them more than once."""
-        return rows if self.is_small else checkpoint(rows)
-
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Left join: every row stays, with nulls where its key is unknown."""
         if self.is_small:
@@ -40,6 +36,20 @@ class Lookup:
         rest = marked.where(~is_settled).select(rows.columns).join(self.table.hint("merge"), self.key, "left")
         return marked.where(is_settled).drop("_is_hot").unionByName(rest)
 
+    def summarise(self, documents: DataFrame, *aggregates: Column) -> DataFrame:
+        """Replace each document's `terms` by aggregates over their rows in the table.
+
+        A document's terms are aggregated in the task that reads it, so just one short row per document is shuffled.
+        Exact copies of a row are aggregated together and give one result, in which `copies` says how many there were.
+        """
+        carried = [column for column in documents.columns if column != "terms"]
+        stored = documents if self.is_small else checkpoint(documents)
+        occurrences = stored.withColumn("_digest", F.xxhash64("terms")).select(
+            *carried, "_digest", F.posexplode_outer("terms").alias("_position", self.key)
+        )
+        copies = F.count_if(F.coalesce("_position", F.lit(0)) == 0).alias("copies")
+        return self.attach_to(occurrences).groupBy(*carried, "_digest").agg(copies, *aggregates).drop("_digest")
+
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
         """The keys that each hold at least 1/n of a sample, for the n that fits the budget: at most n keys.
 

@@ -22,12 +22,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.functions.matrices import as_lists, as_matrix
+from reeltone.functions.matrices import as_lists, as_matrix, logistic
 from reeltone.runtime import checkpoint, task_count
 
 MOST_TERMS_PER_SHARD = 5_000_000
 FIRST_WAVE_SHARDS = 8
 WAVE_GROWTH = 8
+# Shards are hashed to partitions. With this many, no two shards of the first wave queue up in the same task.
+LEAST_PARTITIONS = 22
 
 # Positions that share their negative samples, and such runs per update of the vectors.
 RUN_LENGTH = 16
@@ -38,6 +40,9 @@ NOISE_EXPONENT = 0.75
 # Input vectors start uniformly in an interval of this width. Much smaller ones waste a small corpus on growing.
 INITIAL_SPREAD = 0.5
 
+# The share of the corpus that is done before and after a wave. The step falls to zero as it rises to one.
+Progress = tuple[float, float]
+
 
 @dataclass(frozen=True)
 class SkipGram:
@@ -69,7 +74,7 @@ def _train_sequence(
     terms: np.ndarray,
     documents: np.ndarray,
     settings: SkipGram,
-    progress: tuple[float, float],
+    progress: Progress,
     random: np.random.Generator,
 ) -> None:
     """One pass of gradient ascent over a sequence of term numbers. `documents` says where each position belongs."""
@@ -94,15 +99,15 @@ def _train_sequence(
         pairs = in_window * ((own == owners[batch, None, :]) & (own >= 0))
 
         centre_vectors, target_vectors = inputs[centres], outputs[targets]
-        error = -0.5 - 0.5 * np.tanh(0.5 * (centre_vectors @ target_vectors.transpose(0, 2, 1) + prior))
-        error[:, :, :span] = (error[:, :, :span] + 1) * pairs
-        error[:, :, span:] *= pairs.sum(axis=2, keepdims=True)
-        error *= steps[start]
+        belief = logistic(centre_vectors @ target_vectors.transpose(0, 2, 1) + prior)
+        pull = (1 - belief[:, :, :span]) * pairs
+        push = -belief[:, :, span:] * pairs.sum(axis=2, keepdims=True)
+        error = steps[start] * np.concatenate([pull, push], axis=2)
         _nudge(inputs, centres, error @ target_vectors)
         _nudge(outputs, targets, error.transpose(0, 2, 1) @ centre_vectors)
 
 
-def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, progress: tuple[float, float]):
+def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, progress: Progress) -> pa.Table:
     """The shard's rows of the model after training, with `seen`, the term's occurrences in the shard."""
     model = model.sort_by("term")
     inputs, outputs = (as_matrix(model[name], settings.size).copy() for name in ("vector", "context"))
@@ -141,16 +146,16 @@ def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
 
 
 def _train_wave(documents: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
-    """The whole model after one wave. The wave's documents are shuffled once, one shard to a task."""
+    """The whole model after one wave. The wave's documents are shuffled once."""
 
     def mean(name: str) -> Column:
         parts = ", ".join(f"float(sum(seen * double({name}[{dim}])) / sum(seen))" for dim in range(settings.size))
         return F.expr(f"array({parts})").alias(name)
 
-    shard = F.pmod("lot", n_shards).cast("int")
-    dealt = documents.where(shard.between(wave[0], wave[-1])).repartitionById(len(wave), shard)
+    shard, n_partitions = F.pmod("lot", n_shards).cast("int"), max(len(wave), LEAST_PARTITIONS)
+    dealt = documents.where(shard.between(wave[0], wave[-1])).repartition(n_partitions, shard)
     needed = dealt.select(shard.alias("shard"), F.explode_outer("terms").alias("term")).distinct()
-    copies = needed.join(model.hint("merge"), "term").repartitionById(len(wave), "shard")
+    copies = needed.join(model.hint("merge"), "term").repartition(n_partitions, "shard")
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
     trained = (
         dealt.withColumn("shard", shard)

@@ -103,7 +103,10 @@ class TokenExtractor(Stage):
 
 
 class MeanWordVector(Stage):
-    """Replaces `terms` by `features`, the mean of their vectors in a (term, vector) table; unknown terms count as 0."""
+    """Replaces `terms` by `features`, the mean of their vectors in a (term, vector) table; unknown terms count as 0.
+
+    Rows that are equal in every column give one result, so documents should carry a key.
+    """
 
     def __init__(self, table: DataFrame, size: int):
         super().__init__()

@@ -65,20 +65,13 @@ def vector_lookup(vectors: DataFrame, size: int) -> Lookup:
 
 
 def average_vectors(documents: DataFrame, vectors: Lookup, size: int) -> DataFrame:
-    """Replace `terms` by n_terms, n_known and `vector`: the sum of the known terms' vectors divided by n_terms.
-
-    The other columns must identify the document; exact copies of a row give one result.
-    """
-    identity = [column for column in documents.columns if column not in ("terms", "n_terms")]
-    occurrences = vectors.ready(documents).select(*identity, F.posexplode_outer("terms").alias("position", "term"))
-    copies = F.count_if(F.coalesce("position", F.lit(0)) == 0)
+    """Replace `terms` by n_terms, n_known and `vector`: the sum of the known terms' vectors divided by n_terms."""
     means = ", ".join(f"coalesce(sum(vector[{dim}]) / count(*), 0D)" for dim in range(size))
-    return (
-        vectors.attach_to(occurrences)
-        .groupBy(identity)
-        .agg(
-            (F.count("term") / copies).cast("long").alias("n_terms"),
-            (F.count("vector") / copies).cast("long").alias("n_known"),
-            F.expr(f"array({means})").alias("vector"),
-        )
+    totals = vectors.summarise(
+        documents.drop("n_terms"),
+        F.count("term").alias("n_terms"),
+        F.count("vector").alias("n_known"),
+        F.expr(f"array({means})").alias("vector"),
     )
+    counts = {name: (F.col(name) / F.col("copies")).cast("long") for name in ("n_terms", "n_known")}
+    return totals.withColumns(counts).drop("copies")

@@ -100,10 +100,15 @@ def test_hostile_values_survive_a_round_trip(spark, tmp_path, separator):
     draw = random.Random(4)
     rows = [tuple(hostile_value(draw) if draw.random() < 0.8 else None for _ in "ab") for _ in range(3000)]
     table = literal_table(spark, rows, "a STRING, b STRING")
-    delimited.write_delimited(table, str(tmp_path), separator)
-    assert Counter(map(tuple, delimited.read_delimited(spark, str(tmp_path), table.schema, separator).collect())) == (
-        Counter(rows)
-    )
+    written = delimited.write_delimited(table, str(tmp_path), separator)
+    read_back = delimited.read_delimited(spark, str(tmp_path), table.schema, separator).collect()
+    assert Counter(map(tuple, read_back)) == Counter(rows)
+
+    read_by_python = Counter()
+    for file in Path(written).glob("*.csv"):
+        with file.open(newline="") as lines:
+            read_by_python.update(map(tuple, list(csv.reader(lines, delimiter=separator))[1:]))
+    assert read_by_python == Counter((a or "", b or "") for a, b in rows)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

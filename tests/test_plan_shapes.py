@@ -37,11 +37,20 @@ def as_if_large(monkeypatch, session_setting):
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def nodes_of(capsys):
+    def described(rows, kind=""):
+        rows.explain("formatted")
+        nodes = capsys.readouterr().out.split("\n\n")[1:]
+        return [node for node in nodes if re.search(rf"^\(\d+\) {kind}", node, re.M)]
+
+    return described
+
+
 @pytest.mark.parametrize("job", SHUFFLES, ids=lambda job: job.__name__)
-def test_texts_are_processed_once_and_never_shuffled(spark, small_tables, capsys, job):
-    job(spark, small_tables).explain("formatted")
-    nodes = capsys.readouterr().out.split("\n\n")[1:]
-    shuffles = [node for node in nodes if re.search(r"\) Exchange\n", node)]
+def test_texts_are_processed_once_and_never_shuffled(spark, small_tables, nodes_of, job):
+    result = job(spark, small_tables)
+    nodes, shuffles = nodes_of(result), nodes_of(result, "Exchange")
     assert len(shuffles) == SHUFFLES[job]
     assert not any("review#" in node for node in shuffles)
     assert sum("ArrowEvalPython" in node for node in nodes) <= 1
@@ -62,12 +71,14 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, job):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(job(spark, small_tables)))
 
 
-def test_word_vector_training_shuffles_documents_once_and_broadcasts_nothing(spark, small_tables, session_setting):
+def test_word_vector_training_shuffles_documents_once_and_broadcasts_nothing(spark, small_tables, nodes_of):
     documents = checkpoint(review_terms(spark, small_tables, "review_id"))
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
     settings = SkipGram(least_terms_per_task=5000)
     vectors = train_by_negative_sampling(documents, "review_id", checkpoint(counts), settings)
-    session_setting("spark.sql.adaptive.enabled", "false")
-    plan = physical_plan(vectors)
-    assert len(re.findall(r"Scan ExistingRDD\[review_id", plan)) == 1, plan
-    assert "Broadcast" not in plan
+    # Both branches of the plan name the same shuffle, which Spark runs once.
+    shuffles = {re.sub(r"#\d+|\(\d+\)|plan_id=\d+", "", node) for node in nodes_of(vectors, "Exchange")}
+    assert sum("terms" in shuffle for shuffle in shuffles) == 1
+    assert nodes_of(vectors, "Broadcast") == []
+    vectors.collect()
+    assert "ReusedExchange [lot" in physical_plan(vectors)

@@ -64,6 +64,13 @@ def test_unknown_terms_count_in_the_divisor(spark):
     assert sorted(map(tuple, averaged)) == [(1, 4, 3, [1.25, 1.0]), (2, 1, 0, [0, 0]), (3, 0, 0, [0, 0])]
 
 
+def test_different_documents_stay_apart_without_a_key(spark):
+    vectors = literal_table(spark, [("a", [1.0]), ("b", [3.0])], "term STRING, vector ARRAY<FLOAT>")
+    documents = literal_table(spark, [(["a"],), (["b"],), (["a", "b"],)], "terms ARRAY<STRING>")
+    averaged = average_vectors(documents, vector_lookup(vectors, 1), 1).collect()
+    assert sorted(row.vector for row in averaged) == [[1.0], [2.0], [3.0]]
+
+
 def separable_documents(spark, n):
     return literal_table(spark, enumerate(text.split() for text, _ in separable_records(n, seed=5)), DOCUMENT_SCHEMA)
 
