@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reeltone.functions.cleaning import NO_CLEANING
 from reeltone.operators.families import FAMILIES, LOGISTIC
 from reeltone.operators.features import DEFAULT_MODE, FEATURE_MODES
-from reeltone.operators.search import tune
+from reeltone.operators.search import tune_refitting_features
 from reeltone.plans.catalog import ready_made_jobs
 from reeltone.plans.classification import classify_sentences, score_messages
 from reeltone.plans.files import classify_converted, convert_folder
@@ -78,8 +78,13 @@ def train(spark: SparkSession, options: Options) -> DataFrame:
     """Train a model on the corpus and save it with its cleaning and features."""
     cleaner = read_cleaner(spark, options.tables) if options.cleaning else NO_CLEANING
     terms = split_reviews(read_reviews(spark, options.tables)).with_terms(cleaner)
-    examples, family = terms.with_features(FEATURE_MODES[options.features]), FAMILIES[options.family]
-    classifier = tune(examples, family).model if options.tune else examples.fit(family.estimator())
+    fit_features, family = FEATURE_MODES[options.features], FAMILIES[options.family]
+    if options.tune:
+        examples, tuned = tune_refitting_features(terms, fit_features, family)
+        classifier = tuned.model
+    else:
+        examples = terms.with_features(fit_features)
+        classifier = examples.fit(family.estimator())
     save_model(spark, examples.pipeline(classifier), options.model)
     return examples.confusion(classifier)
 
@@ -168,7 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tables", required=True)
     command.add_argument("--model", required=True)
     command.add_argument("--family", choices=FAMILIES, default=LOGISTIC.name)
-    command.add_argument("--tune", action="store_true", help="search the family's grid first")
+    command.add_argument("--tune", action="store_true", help="search the family's grid, refitting features per fold")
     _add_feature_options(command)
 
     command = add_command(score)

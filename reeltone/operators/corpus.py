@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reeltone.functions.versions import label_version, message_version
 from reeltone.sources.stored import StoredTable
+from reeltone.sources.tables import SCHEMAS
 
-CORPUS_SCHEMA = "review_id BIGINT, film_id BIGINT, review STRING, sentiment STRING"
 LABEL_TYPE = "STRUCT<labelled_at: TIMESTAMP, label_id: BIGINT, sentiment: STRING>"
 MESSAGE_TYPE = "STRUCT<written_at: TIMESTAMP, message_id: BIGINT, film_id: BIGINT, review: STRING>"
 
@@ -47,14 +47,14 @@ class StoredCorpus:
     """A table of reviews and a table of changes to them. An upsert writes only the changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.base = StoredTable(spark, f"{folder}/reviews", CORPUS_SCHEMA)
+        self.base = StoredTable(spark, f"{folder}/reviews", SCHEMAS["reviews"])
         self.changes = StoredTable(
             spark, f"{folder}/changes", f"review_id BIGINT, message {MESSAGE_TYPE}, label {LABEL_TYPE}", latest_changes
         )
 
     def create(self, reviews: DataFrame) -> None:
         """Store the starting corpus, unless that has been done."""
-        self.base.add(reviews.select("review_id", "film_id", "review", "sentiment"), batch=0)
+        self.base.add(reviews, batch=0)
 
     def upsert(self, messages: DataFrame, labels: DataFrame) -> None:
         """Apply messages and labels by review id. Older or repeated ones change nothing."""

@@ -62,7 +62,10 @@ class Logistic(Family):
     limits = ("max_iterations",)
 
     def _build(self, penalty, l1_share, max_iterations):
-        return LogisticRegression(regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations)
+        # With a third level, no task adds up more than a hundred gradients even if there are a million partitions.
+        return LogisticRegression(
+            regParam=penalty, elasticNetParam=l1_share, maxIter=max_iterations, aggregationDepth=3
+        )
 
     def course(self, settings):
         """Without a penalty, its L1 share makes no difference."""

@@ -62,8 +62,8 @@ def _nudge(matrix: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
     """Add `updates` to the given rows of `matrix`, where rows may repeat."""
     size = matrix.shape[1]
     touched, slots = np.unique(rows.ravel(), return_inverse=True)
-    cells = (slots[:, None] * size + np.arange(size)).ravel()
-    totals = np.bincount(cells, updates.ravel()).reshape(-1, size)
+    totals = np.zeros((len(touched), size), matrix.dtype)
+    np.add.at(totals.ravel(), (slots[:, None] * size + np.arange(size)).ravel(), updates.ravel())
     lengths = np.sqrt(np.einsum("ij,ij->i", totals, totals))
     matrix[touched] += totals * (LONGEST_UPDATE / np.maximum(lengths, LONGEST_UPDATE))[:, None]
 

@@ -1,5 +1,5 @@
 """Ready-made jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-Jobs that store something take an optional `output` folder. Without one they use scratch space, which lasts until the
-application ends.
+Batch jobs that store something take an optional `output` folder. Without one they use scratch space, which lasts until
+the application ends.
 """

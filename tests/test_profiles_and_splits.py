@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltone.functions.splits import fold_of, side_of
-from reeltone.operators import metrics
+from reeltone.operators import metrics, profiling
 from reeltone.operators.ranking import number_rows, with_record_keys
 from reeltone.operators.vocabulary import rank_vocabulary, weigh_terms
 from reeltone.plans import corpus
@@ -63,6 +63,11 @@ def test_length_quantiles_have_the_right_rank(spark, request, folder):
         assert 100 * sum(n <= row.n_tokens for n in own) / len(own) >= row.pct - 0.5
 
 
+def test_nan_is_missing_among_numbers_but_not_among_texts(spark):
+    rows = literal_table(spark, [(math.nan, "NaN"), (None, ""), (1.0, None)], "number DOUBLE, text STRING")
+    assert sorted(profiling.count_nulls(rows).collect()) == [("number", 3, 2), ("text", 3, 1)]
+
+
 def dealt(ids, seed=1):
     sided = ids.withColumn("side", side_of(F.col("id"), seed=seed))
     return set(map(tuple, sided.withColumn("fold", fold_of(F.col("id"), F.col("side"), seed=seed)).collect()))

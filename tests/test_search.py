@@ -98,6 +98,18 @@ def test_test_rows_never_affect_the_choice(examples, small_grids):
     assert tune(replace(examples, rows=examples.train), TREE).mean_accuracies == tune(examples, TREE).mean_accuracies
 
 
+def test_features_can_be_refitted_without_each_held_out_fold(spark, separable_tables, small_grids):
+    folds_seen = []
+
+    def fit_features(documents, key):
+        folds_seen.append({row.fold for row in documents.collect()})
+        return FEATURE_MODES["count_idf"](documents, key)
+
+    _, tuned = search.tune_refitting_features(term_examples(spark, separable_tables), fit_features, TREE)
+    assert folds_seen == [set(range(5)) - {fold} for fold in (0, 1, 2, 3, 4, None)]
+    assert min(tuned.mean_accuracies[tuned.best], tuned.test_accuracy) >= 0.95
+
+
 @pytest.mark.parametrize("job", [tuning.tune_logistic, tuning.tune_forest, tuning.tune_boosted_trees, tuning.tune_tree])
 def test_search_without_reviews_picks_the_first_point(spark, empty_tables, small_grids, job):
     rows = job(spark, empty_tables).collect()
