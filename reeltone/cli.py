@@ -9,9 +9,10 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltone.functions.cleaning import NO_CLEANING
+from reeltone.operators.examples import Examples
 from reeltone.operators.families import FAMILIES, LOGISTIC
 from reeltone.operators.features import DEFAULT_MODE, FEATURE_MODES
-from reeltone.operators.search import tune_refitting_features
+from reeltone.operators.search import StoredSearch, tune_refitting_features
 from reeltone.plans.catalog import ready_made_jobs
 from reeltone.plans.classification import classify_sentences, score_messages
 from reeltone.plans.files import classify_converted, convert_folder
@@ -74,10 +75,22 @@ def ingest(spark: SparkSession, options: Options) -> DataFrame:
     return loader.report()
 
 
+def _term_examples(spark: SparkSession, options: Options) -> Examples:
+    cleaner = read_cleaner(spark, options.tables) if options.cleaning else NO_CLEANING
+    return split_reviews(read_reviews(spark, options.tables)).with_terms(cleaner)
+
+
+def search(spark: SparkSession, options: Options) -> DataFrame:
+    """Start or resume a grid search that stores each result as it comes. Features are fitted only at the start."""
+    stored = StoredSearch(spark, options.folder, FAMILIES[options.family])
+    stored.prepare(lambda: _term_examples(spark, options).with_features(FEATURE_MODES[options.features]))
+    stored.run(options.max_trials)
+    return stored.standings()
+
+
 def train(spark: SparkSession, options: Options) -> DataFrame:
     """Train a model on the corpus and save it with its cleaning and features."""
-    cleaner = read_cleaner(spark, options.tables) if options.cleaning else NO_CLEANING
-    terms = split_reviews(read_reviews(spark, options.tables)).with_terms(cleaner)
+    terms = _term_examples(spark, options)
     fit_features, family = FEATURE_MODES[options.features], FAMILIES[options.family]
     if options.tune:
         examples, tuned = tune_refitting_features(terms, fit_features, family)
@@ -169,6 +182,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("locations", nargs="+", help="the first one that exists is read")
     command.add_argument("--table", required=True)
 
+    command = add_command(search)
+    command.add_argument("family", choices=FAMILIES)
+    command.add_argument("--tables", required=True)
+    command.add_argument("--folder", required=True, help="where the search keeps its features and results")
+    command.add_argument("--max-trials", type=int, metavar="N", help="stop after this many shared fits")
+    _add_feature_options(command)
+
     command = add_command(train)
     command.add_argument("--tables", required=True)
     command.add_argument("--model", required=True)

@@ -1 +1 @@
-"""Operators from DataFrames to DataFrames or fitted models. They know nothing about where their input lies."""
+"""Operators that take DataFrames and give DataFrames or fitted models."""

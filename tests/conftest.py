@@ -59,3 +59,15 @@ def separable_tables(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def one_class_tables(tmp_path_factory):
+    reviews = [(n, 1, made_up.NEW_YEAR, "great great film", "positive") for n in range(12)]
+    return write_tables(tmp_path_factory.mktemp("one_class"), reviews=reviews)
+
+
+@pytest.fixture(scope="session")
+def wordless_tables(tmp_path_factory):
+    reviews = [(n, 1, made_up.NEW_YEAR, None, "positive" if n % 3 else "negative") for n in range(30)]
+    return write_tables(tmp_path_factory.mktemp("wordless"), reviews=reviews)

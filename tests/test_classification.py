@@ -63,18 +63,6 @@ def examples(spark, medium_tables):
     return word_vector_examples(spark, medium_tables)
 
 
-@pytest.fixture(scope="module")
-def one_class_tables(tmp_path_factory):
-    reviews = [(n, 1, NEW_YEAR, "great great film", "positive") for n in range(12)]
-    return write_tables(tmp_path_factory.mktemp("one_class"), reviews=reviews)
-
-
-@pytest.fixture(scope="module")
-def wordless_tables(tmp_path_factory):
-    reviews = [(n, 1, NEW_YEAR, None, "positive" if n % 3 else "negative") for n in range(30)]
-    return write_tables(tmp_path_factory.mktemp("wordless"), reviews=reviews)
-
-
 @pytest.mark.parametrize("job", SCORING_JOBS, ids=name_of)
 def test_job_learns_a_separable_corpus(spark, separable_tables, job):
     rows = job(spark, separable_tables).collect()

@@ -58,11 +58,25 @@ def test_files_are_ingested(run, csv_folder, tmp_path):
 
 
 def test_a_single_file_is_studied(run, csv_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr("reeltone.operators.families.Tree.grid", {"max_depth": (1, 2)})
+    monkeypatch.setattr("reeltone.operators.families.TREE.grid", {"max_depth": (1, 2)})
     printed = run("study", csv_folder / "reviews.csv", "--output", tmp_path / "report", "--families", "tree")
     assert sorted(row[:2] for row in printed) == [["tree", "default"], ["tree", "tuned"]]
 
 
+def test_a_search_is_stopped_and_resumed(run, separable_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltone.operators.families.TREE.grid", {"max_depth": (0, 2)})
+    command = ["search", "tree", "--tables", separable_tables, "--folder", tmp_path, "--features", "count_idf"]
+    assert [row[2] for row in run(*command, "--max-trials", 2)] == ["2", "2"]
+    assert [row[:3] for row in run(*command)] == [["1", '{"max_depth": 2}', "5"], ["0", '{"max_depth": 0}', "5"]]
+
+
+def test_a_tuned_model_is_saved(run, separable_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltone.operators.families.TREE.grid", {"max_depth": (0, 2)})
+    choices = ["--family", "tree", "--features", "count_idf", "--no-cleaning", "--tune"]
+    per_class = run("train", "--tables", separable_tables, "--model", tmp_path, *choices)
+    assert [float(row[-1]) >= 0.95 for row in per_class] == [True, True]
+
+
 def test_a_saved_model_predicts_and_scores(spark, run, model, separable_tables, tmp_path):
     sentences = {"great, good, superb and wonderful " * 5: "positive", "bad, dull, weak and awful " * 5: "negative"}
     assert [row[-1] for row in run("predict", *sentences, "--model", model)] == list(sentences.values())

@@ -117,6 +117,12 @@ def test_search_without_reviews_picks_the_first_point(spark, empty_tables, small
     assert {row.mean_accuracy for row in rows} == {None}
 
 
+@pytest.mark.parametrize("folder", ["one_class_tables", "wordless_tables"])
+def test_search_finishes_when_nothing_can_be_learned(spark, request, small_grids, folder):
+    for tuned in search.tune_all(word_vector_examples(spark, request.getfixturevalue(folder)), FAMILIES.values()):
+        assert all(0 <= accuracy <= 1 for accuracy in (*tuned.mean_accuracies, tuned.test_accuracy))
+
+
 def test_search_in_two_sittings_has_every_result_once(spark, separable_tables, small_grids):
     rows = tuning.resume_grid_search(spark, separable_tables).collect()
     assert sorted(row[:2] for row in rows) == [(point, fold) for point in range(8) for fold in range(5)]
@@ -171,6 +177,10 @@ def test_study_writes_its_whole_report(spark, separable_tables, small_grids, tmp
     assert [row.predicted for row in sorted(section("sample_predictions"))] == ["positive", "negative"]
 
 
+def test_study_of_no_files_has_no_accuracies(spark, empty_tables, small_grids):
+    assert [row[3:] for row in study.sentiment_study(spark, empty_tables).collect()] == [(0, 0, 0, None)] * 8
+
+
 def test_study_takes_a_second_location_another_mode_and_no_cleaning(spark, separable_tables, small_grids, tmp_path):
     locations = [str(tmp_path / "missing"), unpacked_archive(spark, separable_tables)]
     report = study.run_study(spark, locations, str(tmp_path), feature_mode="count_idf", cleaning=False, families=[TREE])
