@@ -11,9 +11,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reeltone.functions.matrices import as_lists, as_matrix
@@ -24,6 +25,7 @@ from reeltone.runtime import checkpoint
 MATCH_SCHEMA = "target STRING, word STRING, similarity DOUBLE"
 
 MAX_BROADCAST_TARGETS = 50_000
+# Targets, and words, in one tile.
 TILE_ROWS = 10_000
 # Similarities that a task holds at a time.
 PRODUCT_SIZE = 1 << 18
@@ -31,7 +33,9 @@ PRODUCT_SIZE = 1 << 18
 ROUNDING_MARGIN = 1e-12
 
 MAX_CELLS = 1 << 15
+# Sampled words per cell from which the centres are fitted.
 SAMPLE_PER_CELL = 50
+# Words whose true neighbours are looked up to decide how many cells to probe.
 CALIBRATION_WORDS = 600
 
 
@@ -75,7 +79,7 @@ def _match_within_cells(targets: DataFrame, words: DataFrame, k: int) -> DataFra
     # One row per cell, so at most MAX_CELLS rows.
     grid = F.broadcast(checkpoint(strips(targets, "target_strips").join(strips(words, "word_strips"), "cell")))
 
-    def tiled(rows: DataFrame, own: str, other: str):
+    def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = rows.join(grid, "cell").select(
             F.col("cell").alias("tile_cell"),
             F.pmod(F.xxhash64(own), F.col(f"{own}_strips")).alias(f"{own}_strip"),
@@ -132,7 +136,8 @@ def solve_analogies(requests: DataFrame, words: DataFrame, k: int) -> DataFrame:
     roles = ["word", "minus_word", "plus_word"]
     questions = requests.select(roles).dropna().distinct()
     mentioned = questions.select(F.explode(F.array(*roles)).alias("word")).distinct()
-    needed = checkpoint(words.select("word", F.col("vector").cast("array<double>")).join(mentioned, "word", "semi"))
+    precise = words.select("word", F.col("vector").cast("array<double>"))
+    needed = checkpoint(precise.join(mentioned, "word", "left_semi"))
     for role in roles:
         questions = questions.join(needed.toDF(role, f"{role}_vector"), role)
     vector = F.transform("word_vector", lambda x, i: x - F.col("minus_word_vector")[i] + F.col("plus_word_vector")[i])
@@ -158,17 +163,18 @@ def _fit_centres(words: DataFrame, n_words: int) -> np.ndarray:
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=ROUNDING_MARGIN)
 
 
-def _nearest_cells(vectors: Column, centres, n: int) -> Column:
-    """The numbers of each vector's `n` nearest cells, nearest first. `centres` is a broadcast matrix."""
+def _nearest_cells(vectors: Column, centres: Broadcast, n: int) -> Column:
+    """The numbers of each vector's `n` nearest cells, nearest first."""
 
     def nearest(batch: pa.Array) -> pa.Array:
         pieces = np.array_split(_unit_rows(batch), math.ceil(len(batch) * len(centres.value) / PRODUCT_SIZE))
         return as_lists(np.vstack([np.argsort(-piece @ centres.value.T)[:, :n].astype(np.int32) for piece in pieces]))
 
+    # Marked nondeterministic so that Spark does not compute it a second time for a filter that it infers.
     return F.arrow_udf(nearest, "array<int>").asNondeterministic()(vectors)
 
 
-def _cells_to_probe(words: DataFrame, n_words: int, centres, k: int, recall: float) -> int:
+def _cells_to_probe(words: DataFrame, n_words: int, centres: Broadcast, k: int, recall: float) -> int:
     """How many nearest cells hold a `recall` share of the true neighbours of a sample of the words."""
     sample = _hash_sample(words, CALIBRATION_WORDS / n_words, "calibration").withColumnRenamed("word", "target")
     true_neighbours = _others(_exact_matches(sample, words, k + 1), k)
@@ -196,7 +202,8 @@ def approximate_neighbours(words: DataFrame, k: int, recall: float = 0.96) -> Da
     placed = checkpoint(words.withColumn("cells", _nearest_cells(F.col("vector"), centres, n_probes)))
 
     # Among words with the very same vector, ties go by spelling, so only the first k + 1 can be anyone's neighbours.
-    members = top_per_group(placed, "vector", ["word"], k + 1).select("word", "vector", F.col("cells")[0].alias("cell"))
+    at_home = placed.select("word", "vector", F.col("cells")[0].alias("cell"))
+    members = checkpoint(top_per_group(at_home, "vector", ["word"], k + 1))
     targets = placed.select(F.col("word").alias("target"), "vector", "cells")
     probes = targets.withColumn("cell", F.explode("cells"))
     found = checkpoint(_as_neighbours(_others(_match_within_cells(probes, members, k + 1), k)))
