@@ -1,5 +1,7 @@
 """The two classes, and how scores and probabilities map to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ def is_labelled(sentiment: Column) -> Column:
     return sentiment.isin(*CLASSES)
 
 
-def label_of(sentiment: Column) -> Column:
-    """The number that classifiers are trained on: the class's position in `CLASSES`."""
-    return (sentiment == POSITIVE).cast("double")
+def label_of(sentiment: Column, classes: Sequence[str] = CLASSES) -> Column:
+    """The number that classifiers are trained on: the class's position in `classes`, or -1 if it is not there."""
+    return (F.array_position(F.lit(list(classes)).cast("array<string>"), sentiment) - 1).cast("double")
 
 
 def class_above(value: Column, threshold: float) -> Column:

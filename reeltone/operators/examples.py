@@ -2,30 +2,29 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltone.functions.cleaning import Cleaner
-from reeltone.functions.sentiment import CLASSES, POSITIVE, is_labelled, label_of
-from reeltone.functions.splits import SEED, TEST, TRAIN, TRAIN_SHARE, fold_of, side_of
+from reeltone.functions.sentiment import is_labelled, label_of
+from reeltone.functions.splits import N_FOLDS, SEED, TEST, TRAIN, TRAIN_SHARE, fold_of, side_of
 from reeltone.operators import metrics
 from reeltone.operators.features import FeatureFitter
 from reeltone.operators.hashing import NARROW_BUCKETS, hasher
 from reeltone.operators.ranking import with_record_keys
-from reeltone.operators.stages import ConstantClassifier, TermExtractor, TokenExtractor, Verdict
-from reeltone.runtime import checkpoint, task_count
+from reeltone.operators.stages import ConstantClassifier, LikeliestClass, TermExtractor, TokenExtractor, Verdict
+from reeltone.runtime import checkpoint, collect_at_most, task_count
 
 log = logging.getLogger(__name__)
 
 # Every iteration of a fit pays a fixed price per task, so tasks must not be too small.
 LEAST_ROWS_PER_TASK = 30_000
 MOST_ROWS_PER_TASK = 400_000
-
-# Tells MLlib the number of classes, which it would otherwise scan the rows for.
-LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}
+# Class names are a setting: they are saved with the model, which has weights for each.
+MAX_CLASSES = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,16 +39,20 @@ class Examples:
     sizes: Counter[tuple[int | None, str]]
     stages: tuple[Transformer, ...] = ()
     least_rows_per_task: int = LEAST_ROWS_PER_TASK
+    verdict: Verdict | LikeliestClass = field(default_factory=Verdict)
 
     @classmethod
     def split(cls, rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = SEED) -> "Examples":
         """Split the rows that are exactly 'positive' or 'negative' by their unique `key`."""
-        dealt = (
-            rows.where(is_labelled(F.col("sentiment")))
-            .withColumn("side", side_of(F.col(key), train_share, seed))
-            .withColumn("fold", fold_of(F.col(key), F.col("side"), seed=seed))
-        )
-        return cls.of_dealt(dealt, key)
+        return cls.of_dealt(_dealt(rows.where(is_labelled(F.col("sentiment"))), key, train_share, seed), key)
+
+    @classmethod
+    def split_own_classes(
+        cls, rows: DataFrame, key: str, train_share: float = TRAIN_SHARE, seed: int = SEED
+    ) -> "Examples":
+        """Split the rows whose `sentiment` is not null. The classes are the values of the train side, in text order."""
+        examples = cls.of_dealt(_dealt(rows.where(F.col("sentiment").isNotNull()), key, train_share, seed), key)
+        return replace(examples, verdict=LikeliestClass(sorted(examples.train_classes)))
 
     @classmethod
     def split_records(cls, records: DataFrame, train_share: float = TRAIN_SHARE, seed: int = SEED) -> "Examples":
@@ -60,9 +63,14 @@ class Examples:
     @classmethod
     def of_dealt(cls, dealt: DataFrame, key: str) -> "Examples":
         """Take labelled rows that already have their side and fold."""
-        counts = dealt.groupBy("fold", "sentiment").count().collect()
+        groups = dealt.groupBy("fold", "sentiment").count()
+        counts = collect_at_most(groups, MAX_CLASSES * (N_FOLDS + 1), "pairs of a class and a fold")
         return cls(dealt, key, Counter({(fold, sentiment): n for fold, sentiment, n in counts}))
 
+    @property
+    def classes(self) -> tuple[str, ...]:
+        return self.verdict.classes
+
     @property
     def train(self) -> DataFrame:
         return self.rows.where(F.col("side") == TRAIN)
@@ -77,7 +85,7 @@ class Examples:
 
     @property
     def n_test(self) -> int:
-        return sum(self.sizes[None, sentiment] for sentiment in CLASSES)
+        return sum(n for (fold, _), n in self.sizes.items() if fold is None)
 
     @property
     def n_train(self) -> int:
@@ -89,16 +97,16 @@ class Examples:
 
     @property
     def can_learn(self) -> bool:
-        return self.train_classes == set(CLASSES)
+        return len(self.train_classes) > 1
 
     @property
     def n_tasks(self) -> int:
-        return task_count(self.rows.sparkSession, self.n_train, self.least_rows_per_task, MOST_ROWS_PER_TASK)
+        return task_count(self.n_train, self.least_rows_per_task, MOST_ROWS_PER_TASK)
 
     @property
     def classes_by_frequency(self) -> list[str]:
-        """Both classes, the more frequent first; ties in code point order."""
-        return sorted(CLASSES, key=lambda name: (-sum(n for (_, c), n in self.sizes.items() if c == name), name))
+        """The classes, the most frequent first; ties in code point order."""
+        return sorted(self.classes, key=lambda name: (-sum(n for (_, c), n in self.sizes.items() if c == name), name))
 
     def keeping_text(self, name: str) -> "Examples":
         """Carry a copy of the text along, which the stages would otherwise drop."""
@@ -132,7 +140,9 @@ class Examples:
 
         The order of the train rows follows from their keys alone, so seeded samplers pick the same rows on every run.
         """
-        label = label_of(F.col("sentiment")).alias("label", metadata=LABEL_METADATA)
+        # The metadata tells MLlib the number of classes, which it would otherwise scan the rows for.
+        metadata = {"ml_attr": {"type": "nominal", "vals": list(self.classes)}}
+        label = label_of(F.col("sentiment"), self.classes).alias("label", metadata=metadata)
         narrow = self.rows.drop("terms", "counts", "label").select("*", label)
         ordered = narrow.repartition(self.n_tasks, self.key).sortWithinPartitions(self.key)
         return replace(self, rows=checkpoint(ordered))
@@ -140,21 +150,26 @@ class Examples:
     def fit(self, estimator: Estimator) -> Transformer:
         if not self.can_learn:
             log.warning("The train side holds only the classes %s; nothing can be learned.", sorted(self.train_classes))
-            return ConstantClassifier(float(POSITIVE in self.train_classes))
+            return ConstantClassifier(float(not self.train_classes.isdisjoint(self.classes[1:])))
         return estimator.fit(self.train)
 
     def scored(self, classifier: Transformer) -> DataFrame:
-        """Both sides with `p_positive` and `predicted`."""
-        return Verdict().transform(classifier.transform(self.rows))
+        """Both sides with `predicted`, and with `p_positive` or, for own classes, `p_predicted`."""
+        return self.verdict.transform(classifier.transform(self.rows))
 
     def measure(self, classifier: Transformer) -> Row:
         """(n_rows, n_correct, accuracy) on the test side."""
-        return metrics.accuracy(Verdict().transform(classifier.transform(self.test))).first()
+        return metrics.accuracy(self.verdict.transform(classifier.transform(self.test))).first()
 
     def confusion(self, classifier: Transformer) -> DataFrame:
         """Confusion counts, precision, recall and F1 per class on the test side."""
-        return metrics.confusion(Verdict().transform(classifier.transform(self.test)))
+        return metrics.confusion(self.verdict.transform(classifier.transform(self.test)))
 
     def pipeline(self, classifier: Transformer) -> PipelineModel:
         """One model from raw `review` text to `predicted`, which prepares new text exactly like these rows."""
-        return PipelineModel([*self.stages, classifier, Verdict()])
+        return PipelineModel([*self.stages, classifier, self.verdict])
+
+
+def _dealt(rows: DataFrame, key: str, train_share: float, seed: int) -> DataFrame:
+    sided = rows.withColumn("side", side_of(F.col(key), train_share, seed))
+    return sided.withColumn("fold", fold_of(F.col(key), F.col("side"), seed=seed))

@@ -2,9 +2,10 @@
 
 The model is a table with one row per term. It is never collected or broadcast, so the vocabulary may be of any size.
 Documents are dealt by hash into shards of bounded size, and the shards are trained in waves. In a wave, every shard
-is joined to the rows of the terms it holds and improves its own copy of them; the copies are then averaged, each
-weighted by how often its shard saw the term. Waves grow geometrically: the early, narrow ones settle the orientation
-of the space so that the many copies of later waves agree, and a corpus of any size needs few waves.
+is joined to the rows of the terms it holds and improves its own copy of them. The shards' changes to a term are then
+added up, and damped as far as they overlap: fully counted for a rare term, and averaged for one that each shard saw
+often. Waves grow by half up to a fixed width: the early, narrow ones settle the frequent terms and the orientation of
+the space, so that the many copies of later waves agree.
 
 Within a shard, neighbouring positions share their negative samples, which turns the updates into small matrix
 products (Ji, Satish, Li and Dubey, "Parallelizing Word2Vec in Shared and Distributed Memory", 2016).
@@ -23,13 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltone.functions.matrices import as_lists, as_matrix, logistic
-from reeltone.runtime import checkpoint, task_count
+from reeltone.runtime import checkpoint, scratch_folder, task_count
 
 MOST_TERMS_PER_SHARD = 5_000_000
-FIRST_WAVE_SHARDS = 8
-WAVE_GROWTH = 8
+FIRST_WAVE_SHARDS, WIDEST_WAVE_SHARDS = 4, 8192
+# With more waves than this, sorting the documents by wave once costs less than passing over all of them for each.
+MOST_PASSES = 3
 # Shards are hashed to partitions. With this many, no two shards of the first wave queue up in the same task.
-LEAST_PARTITIONS = 22
+LEAST_PARTITIONS = 8
 
 # Positions that share their negative samples, and such runs per update of the vectors.
 RUN_LENGTH = 16
@@ -37,8 +39,11 @@ RUNS_PER_STEP = 64
 # One update adds up the gradients of all occurrences of a term. Limiting its length keeps frequent terms stable.
 LONGEST_UPDATE = 0.5
 NOISE_EXPONENT = 0.75
-# Input vectors start uniformly in an interval of this width. Much smaller ones waste a small corpus on growing.
-INITIAL_SPREAD = 0.5
+# Input vectors start uniformly in an interval of this width. A wide one drowns what little a rare term learns, and a
+# very narrow one wastes a small corpus on growing.
+INITIAL_SPREAD = 0.2
+# After n occurrences, a vector has come about 1 - exp(-n / SETTLING_OCCURRENCES) of the way to where its wave pulls it.
+SETTLING_OCCURRENCES = 24
 
 # The share of the corpus that is done before and after a wave. The step falls to zero as it rises to one.
 Progress = tuple[float, float]
@@ -55,7 +60,7 @@ class SkipGram:
     negatives: int = 5
     seed: int = 1
     # Fewer terms per task use more cores on a small corpus, at some cost in the quality of the vectors.
-    least_terms_per_task: int = 500_000
+    least_terms_per_task: int = 250_000
 
 
 def _nudge(matrix: np.ndarray, rows: np.ndarray, updates: np.ndarray) -> None:
@@ -108,9 +113,10 @@ def _train_sequence(
 
 
 def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, progress: Progress) -> pa.Table:
-    """The shard's rows of the model after training, with `seen`, the term's occurrences in the shard."""
+    """How training changes the shard's rows of the model, with `seen`, the term's occurrences in the shard."""
     model = model.sort_by("term")
-    inputs, outputs = (as_matrix(model[name], settings.size).copy() for name in ("vector", "context"))
+    vectors, contexts = (as_matrix(model[name], settings.size) for name in ("vector", "context"))
+    inputs, outputs = vectors.copy(), contexts.copy()
     term_lists = documents.sort_by("lot")["terms"].combine_chunks()
     numbers = pc.index_in(term_lists.flatten(), model["term"].combine_chunks())
     terms = numbers.drop_null().to_numpy()
@@ -118,22 +124,15 @@ def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, pr
         owners = pc.list_parent_indices(term_lists).filter(numbers.is_valid()).to_numpy()
         random = np.random.default_rng([settings.seed, documents["shard"][0].as_py()])
         _train_sequence(inputs, outputs, terms, owners, settings, progress, random)
-    return pa.table(
-        {
-            "term": model["term"],
-            "term_count": model["term_count"],
-            "seen": np.bincount(terms, minlength=len(model)),
-            "vector": as_lists(inputs),
-            "context": as_lists(outputs),
-        }
-    )
+    change = as_lists(np.hstack([inputs - vectors, outputs - contexts]))
+    return pa.table({"term": model["term"], "seen": np.bincount(terms, minlength=len(model)), "change": change})
 
 
 def _waves(n_shards: int) -> Iterator[range]:
     start, width = 0, FIRST_WAVE_SHARDS
     while start < n_shards:
         yield range(start, min(start + width, n_shards))
-        start, width = start + width, width * WAVE_GROWTH
+        start, width = start + width, min(math.ceil(1.5 * width), WIDEST_WAVE_SHARDS)
 
 
 def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
@@ -146,38 +145,54 @@ def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
 
 
 def _train_wave(documents: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
-    """The whole model after one wave. The wave's documents are shuffled once."""
-
-    def mean(name: str) -> Column:
-        parts = ", ".join(f"float(sum(seen * double({name}[{dim}])) / sum(seen))" for dim in range(settings.size))
-        return F.expr(f"array({parts})").alias(name)
-
-    shard, n_partitions = F.pmod("lot", n_shards).cast("int"), max(len(wave), LEAST_PARTITIONS)
-    dealt = documents.where(shard.between(wave[0], wave[-1])).repartition(n_partitions, shard)
+    """The whole model after the wave that has these documents. They are shuffled once."""
+    shard, n_partitions = _shard(n_shards), max(len(wave), LEAST_PARTITIONS)
+    dealt = documents.repartition(n_partitions, shard)
     needed = dealt.select(shard.alias("shard"), F.explode_outer("terms").alias("term")).distinct()
-    copies = needed.join(model.hint("merge"), "term").repartition(n_partitions, "shard")
+    copies = needed.join(model.drop("term_count").hint("merge"), "term").repartition(n_partitions, "shard")
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
-    trained = (
+    # The way that all occurrences together would have moved the term, over the sum of the ways that the shards did.
+    damping = f"expm1(-sum(seen) / {SETTLING_OCCURRENCES}) / sum(expm1(-seen / {SETTLING_OCCURRENCES}))"
+    sums = ", ".join(f"sum(change[{dim}])" for dim in range(2 * settings.size))
+    changes = (
         dealt.withColumn("shard", shard)
         .groupBy("shard")
         .cogroup(copies.groupBy("shard"))
-        .applyInArrow(train, "term STRING, term_count BIGINT, seen BIGINT, vector ARRAY<FLOAT>, context ARRAY<FLOAT>")
-        .groupBy("term", "term_count")
-        .agg(mean("vector"), mean("context"))
+        .applyInArrow(train, "term STRING, seen BIGINT, change ARRAY<FLOAT>")
+        .groupBy("term")
+        .agg(F.expr(f"{damping} AS damping"), F.expr(f"array({sums}) AS change"))
     )
-    if len(wave) == n_shards:
-        return trained
-    trained = checkpoint(trained)
-    return trained.unionByName(model.join(trained.hint("merge"), "term", "left_anti"))
+
+    def moved(name: str, first: int) -> str:
+        parts = (f"{name}[{dim}] + coalesce(damping * change[{first + dim}], 0)" for dim in range(settings.size))
+        return f"CAST(array({', '.join(parts)}) AS ARRAY<FLOAT>) AS {name}"
+
+    changed = model.join(changes.hint("merge"), "term", "left")
+    return changed.selectExpr("term", "term_count", moved("vector", 0), moved("context", settings.size))
+
+
+def _shard(n_shards: int) -> Column:
+    return F.pmod("lot", n_shards).cast("int")
+
+
+def _documents_by_wave(documents: DataFrame, waves: list[range]) -> Iterator[DataFrame]:
+    """Each wave's documents. For many waves they are first stored by wave, so that each reads only its own."""
+    shard, stops = _shard(waves[-1].stop), F.lit([wave.stop for wave in waves])
+    placed = documents.withColumn("wave", F.size(F.filter(stops, lambda stop: stop <= shard)))
+    if len(waves) > MOST_PASSES:
+        folder = f"{scratch_folder(documents.sparkSession, 'waves')}/documents"
+        placed.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+        placed = documents.sparkSession.read.schema(placed.schema).parquet(folder)
+    return (placed.where(F.col("wave") == number).drop("wave") for number in range(len(waves)))
 
 
 def train_by_negative_sampling(documents: DataFrame, key: str, vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
     """(term, term_count, vector) for a (term, term_count) vocabulary of the documents. Both inputs should be stored."""
     n_terms = vocabulary.agg(F.sum("term_count")).first()[0] or 0
-    n_shards = task_count(documents.sparkSession, n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD)
+    n_shards = task_count(n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD)
     documents = documents.select(F.xxhash64(key, F.lit(settings.seed)).alias("lot"), "terms")
 
-    model = _untrained(vocabulary, settings)
-    for wave in _waves(n_shards):
-        model = _train_wave(documents, checkpoint(model) if wave.start else model, settings, wave, n_shards)
+    model, waves = _untrained(vocabulary, settings), list(_waves(n_shards))
+    for wave, own_documents in zip(waves, _documents_by_wave(documents, waves)):
+        model = _train_wave(own_documents, checkpoint(model) if wave.start else model, settings, wave, n_shards)
     return model.drop("context")

@@ -16,6 +16,8 @@ from reeltone.functions.sentiment import CLASSES
 from reeltone.functions.tokens import raw_tokens
 from reeltone.operators.word_vectors import average_vectors, vector_lookup
 
+WORKING_COLUMNS = ("terms", "counts", "features", "label", "rawPrediction", "probability", "prediction")
+
 
 class Stage(Transformer, MLReadable, MLWritable):
     """A transformer that is saved as the JSON of its `settings` and, if it has one, the Parquet of its `table`."""
@@ -149,8 +151,30 @@ class Verdict(Stage):
         return (
             dataset.withColumn("p_positive", vector_to_array("probability")[1])
             .withColumn("predicted", F.when(F.col("p_positive") > self.threshold, above).otherwise(below))
-            .drop("terms", "counts", "features", "label", "rawPrediction", "probability", "prediction")
+            .drop(*WORKING_COLUMNS)
         )
 
     def settings(self) -> dict:
         return {"classes": list(self.classes), "threshold": self.threshold}
+
+
+class LikeliestClass(Stage):
+    """For any number of classes: turns `probability` into the `predicted` name and its probability `p_predicted`."""
+
+    def __init__(self, classes: Sequence[str]):
+        super().__init__()
+        self.classes = tuple(classes)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        chances, names = vector_to_array("probability"), F.lit(list(self.classes)).cast("array<string>")
+        place = F.array_position(chances, F.array_max(chances)).cast("int")
+        decided = {"predicted": F.try_element_at(names, place), "p_predicted": F.array_max(chances)}
+        return dataset.withColumns(decided).drop(*WORKING_COLUMNS)
+
+    def settings(self) -> dict:
+        return {"classes": list(self.classes)}
+
+
+def verdict_columns(scored: DataFrame) -> list[str]:
+    """The probability and class columns that a model has added, whichever of the two last stages it has."""
+    return [name for name in ("p_positive", "p_predicted", "predicted") if name in scored.columns]

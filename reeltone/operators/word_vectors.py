@@ -1,6 +1,5 @@
 """Learning word vectors from documents, and averaging them into one vector per document."""
 
-import logging
 from collections.abc import Callable
 
 from pyspark.ml.feature import Word2Vec
@@ -12,8 +11,6 @@ from reeltone.operators.lookup import Lookup
 from reeltone.operators.negative_sampling import MOST_TERMS_PER_SHARD, SkipGram, train_by_negative_sampling
 from reeltone.runtime import checkpoint, task_count
 
-log = logging.getLogger(__name__)
-
 # MLlib's trainer collects the vocabulary and sends the whole model to every task, so the model's size is limited.
 MLLIB_MOST_WEIGHTS = 30_000_000
 
@@ -25,19 +22,20 @@ def train_by_hierarchical_softmax(
 ) -> DataFrame:
     """MLlib's skip-gram trainer. Tasks of one executor update shared vectors, so the result varies from run to run.
 
-    A vocabulary that is too large for it goes to the negative-sampling trainer.
+    A vocabulary that is too large for it is refused; the negative-sampling trainer has no such limit.
     """
     n_words, n_terms = vocabulary.agg(F.count("*"), F.sum("term_count")).first()
-    if not 0 < n_words * settings.size <= MLLIB_MOST_WEIGHTS:
-        log.warning("MLlib cannot train %d word vectors; using negative sampling instead.", n_words)
-        return train_by_negative_sampling(documents, key, vocabulary, settings)
+    if n_words * settings.size > MLLIB_MOST_WEIGHTS:
+        raise ValueError(f"MLlib cannot train {n_words:,} word vectors. Raise min_count or use negative sampling.")
+    if not n_words:
+        return vocabulary.withColumn("vector", F.lit(None).cast("array<float>"))
     trainer = Word2Vec(
         vectorSize=settings.size,
         windowSize=settings.window,
         minCount=settings.min_count,
         stepSize=settings.step,
         seed=settings.seed,
-        numPartitions=task_count(documents.sparkSession, n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD),
+        numPartitions=task_count(n_terms, settings.least_terms_per_task, MOST_TERMS_PER_SHARD),
         # MLlib would otherwise cut long documents into pieces and lose the pairs across each cut.
         maxSentenceLength=documents.agg(F.max(F.size("terms"))).first()[0],
         inputCol="terms",

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from reeltone.sources import filesystem
 
+AMPLE_TASKS = 64
+
 
 def start_session(app_name: str = "reeltone") -> SparkSession:
     """A session for the command line. The master, memory and shared folder come from spark-submit."""
@@ -41,7 +44,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may go without the setting; it gets a temporary folder.
+    Only a local session may go without the setting; it gets a temporary folder that lasts as long as it does.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -49,7 +52,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reeltone-"))
+    folder = Path(tempfile.gettempdir(), f"reeltone-{uuid.uuid4().hex}").as_uri()
+    filesystem.make_temporary_folder(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -84,12 +89,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def task_count(spark: SparkSession, amount: int, least: int, most: int) -> int:
+def task_count(amount: int, least: int, most: int) -> int:
     """How many tasks should share `amount` units of work.
 
-    No task gets more than `most` units, and idle cores are used as long as each still gets `least`.
+    No task gets more than `most` units. Up to `AMPLE_TASKS`, their number doubles as long as each still gets `least`.
+    The cluster's size plays no part, so a seeded fit gives the same model everywhere.
     """
-    return max(math.ceil(amount / most), min(spark.sparkContext.defaultParallelism, amount // least), 1)
+    doubled = 1 << (max(amount // least, 1).bit_length() - 1)
+    return max(math.ceil(amount / most), min(doubled, AMPLE_TASKS))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,13 +1,18 @@
 """Learned word vectors, their means, and neighbour search against brute force."""
 
+import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from reeltone.operators import negative_sampling, neighbours
+from reeltone.operators.families import LOGISTIC
+from reeltone.operators.features import fit_word_vectors
 from reeltone.operators.word_vectors import average_vectors, learn_word_vectors, vector_lookup
 from reeltone.plans import embeddings
+from reeltone.plans.inputs import term_examples
 from reeltone.plans.text_sql import terms_of
 from reeltone.runtime import checkpoint, literal_table
 from tests.made_up import separable_records
@@ -81,10 +86,40 @@ def test_vectors_do_not_depend_on_the_layout_of_the_documents(spark):
     assert one == many
 
 
-def test_a_vocabulary_too_large_for_mllib_is_still_learned_whole(spark, separable_tables, monkeypatch):
+def test_a_vocabulary_too_large_for_mllib_is_refused(spark, separable_tables, monkeypatch):
     monkeypatch.setattr("reeltone.operators.word_vectors.MLLIB_MOST_WEIGHTS", 60)
-    monkeypatch.setattr("reeltone.operators.word_vectors.Word2Vec", None)
-    assert embeddings.train_softmax_vectors(spark, separable_tables).count() == 14
+    with pytest.raises(ValueError, match="cannot train 14 word vectors"):
+        embeddings.train_softmax_vectors(spark, separable_tables)
+
+
+@pytest.fixture(scope="module")
+def topics(spark):
+    """Made-up documents on 30 topics, half of them 'positive'. Each has two synonyms that occur 20 to 194 times."""
+    draw, rows = random.Random(1), []
+    for topic, number in product(range(30), range(400)):
+        terms = [f"{draw.choice([topic, topic, 'any'])}:{draw.randrange(12)}" for _ in range(30)]
+        if number < 2 * (20 + 6 * topic):
+            terms[15] = f"synonym {topic} {number % 2}"
+        rows.append((len(rows), terms, "positive" if topic % 2 else "negative"))
+    return checkpoint(literal_table(spark, rows, f"{DOCUMENT_SCHEMA}, sentiment STRING"))
+
+
+@pytest.mark.parametrize("n_shards", [1, 8, 64])
+def test_rare_synonyms_find_each_other_however_many_shards_learn_them(topics, monkeypatch, n_shards):
+    monkeypatch.setattr(negative_sampling, "task_count", lambda *_: n_shards)
+    rows = sorted(learn_word_vectors(topics, "id").where("term LIKE 'synonym%'").collect())
+    vectors = unit([row.vector for row in rows])
+    cosines = vectors @ vectors.T - 2 * np.eye(60)
+    assert list(cosines.argmax(axis=1)) == [number ^ 1 for number in range(60)] and cosines.max(axis=1).min() > 0.8
+
+
+def test_held_out_accuracy_hardly_depends_on_the_number_of_shards(spark, large_tables, monkeypatch):
+    terms, accuracies = term_examples(spark, large_tables), []
+    for n_shards in (1, 8, 64):
+        monkeypatch.setattr(negative_sampling, "task_count", lambda *_, count=n_shards: count)
+        examples = terms.with_features(fit_word_vectors)
+        accuracies.append(examples.measure(examples.fit(LOGISTIC.estimator())).accuracy)
+    assert min(accuracies) >= max(0.85, accuracies[0] - 0.01)
 
 
 def test_training_in_several_waves_keeps_every_term_and_learns(spark, monkeypatch):
