@@ -51,6 +51,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, located = _resolve(spark, path)
+    system.mkdirs(located)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing folder is refused."""
     system, located = _resolve(spark, path)
@@ -60,13 +65,31 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(located)
 
 
+def _arrow_location(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
+def read_range(path: str, start: int, size: int) -> bytes:
+    """For use inside a task: part of a file from one of Spark's listings, which Spark's readers cannot fetch by row.
+
+    Arrow reaches the file with the executor's own credentials.
+    """
+    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    system, root = _arrow_location(f"{scheme}://{authority}/")
+    with system.open_input_file(root.rstrip("/") + rest) as file:
+        data = file.read_at(size, start)
+    if len(data) < size:
+        raise EOFError(f"{path} has become shorter since it was listed.")
+    return data
+
+
 def task_writer(folder_uri: str) -> Callable[[str, bytes], None]:
     """For use inside a task: a function that puts bytes into a named file of a folder, which Spark's writers cannot.
 
     A file appears whole or not at all and one that exists is left alone, so retried and speculative tasks do no harm.
     Arrow reaches the folder with the executor's own credentials.
     """
-    system, folder = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+    system, folder = _arrow_location(folder_uri)
     system.create_dir(folder)
 
     def put(name: str, content: bytes) -> None:

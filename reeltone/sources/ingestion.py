@@ -1,12 +1,10 @@
 """Loading delivered files into a review table, each file once."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.sentiment import NEGATIVE, POSITIVE
-from reeltone.runtime import literal_table
+from reeltone.runtime import checkpoint
 from reeltone.sources import deliveries
 from reeltone.sources.deliveries import ACCEPTED, MALFORMED
 from reeltone.sources.filesystem import first_existing
@@ -14,7 +12,6 @@ from reeltone.sources.stored import StoredTable
 
 RECORDS_SCHEMA = "file_id BIGINT, review STRING, sentiment STRING, raw STRING, status STRING"
 RECEIPT = "receipt"
-FILES_PER_LOAD = 100_000
 
 
 def record_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -34,14 +31,13 @@ class ReviewLoader:
         self.table = record_table(spark, folder)
 
     def load(self, *locations: str) -> None:
-        """Load the new files of the first location that exists."""
+        """Load the new files of the first location that exists. It is listed once, and known files are not opened."""
         folder = first_existing(self.spark, *locations)
         loaded = self.table.read().where(F.col("status") == RECEIPT)
-        unseen = deliveries.list_deliveries(self.spark, folder).join(loaded, "file_id", "left_anti").distinct()
-        for file_ids in batched((file_id for (file_id,) in unseen.toLocalIterator()), FILES_PER_LOAD):
-            records = deliveries.read_deliveries(self.spark, folder, file_ids)
-            receipts = literal_table(self.spark, [(n, RECEIPT) for n in file_ids], "file_id BIGINT, status STRING")
-            self.table.add(records.unionByName(receipts.coalesce(1), allowMissingColumns=True))
+        unseen = checkpoint(deliveries.list_deliveries(self.spark, folder).join(loaded, "file_id", "left_anti"))
+        if not unseen.isEmpty():
+            receipts = unseen.select("file_id", F.lit(RECEIPT).alias("status")).distinct()
+            self.table.add(deliveries.read_listed(unseen).unionByName(receipts, allowMissingColumns=True))
 
     def reviews(self) -> DataFrame:
         return deliveries.accepted_records(self.table.read())

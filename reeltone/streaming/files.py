@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.sources.deliveries import accepted_records, read_deferred
+from reeltone.sources.deliveries import accepted_records, read_listed
 from reeltone.sources.ingestion import record_table
 from reeltone.sources.stored import StoredTable, summed_by
 from reeltone.streaming.job import StreamingJob
@@ -19,13 +19,9 @@ class FileIngestion(StreamingJob):
         self.table = StoredTable(spark, f"{folder}/class_counts", schema, summed_by("sentiment"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Each batch of the stream owns two of the record table: one for its own rows, one for its large files.
-        own, large = 2 * batch, 2 * batch + 1
-        self.records.add(rows, own)
-        deferred = read_deferred(self.records.read_since(own))
-        if deferred is not None:
-            self.records.add(deferred, large)
-        stored = accepted_records(self.records.read_since(own))
+        if not self.records.has_batch(batch):
+            self.records.add(read_listed(rows), batch)
+        stored = accepted_records(self.records.read_since(batch))
         ones = stored.select(
             "sentiment", F.lit(1).alias("n_records"), F.col("review").isNull().cast("int").alias("n_null_review")
         )

@@ -7,16 +7,17 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reeltone.plans import files
 from reeltone.runtime import literal_table
-from reeltone.sources import delimited, deliveries
+from reeltone.sources import csv_records, delimited, deliveries
 from reeltone.sources.filesystem import first_existing
 from reeltone.sources.ingestion import ReviewLoader
 from reeltone.sources.stored import OutputFolder, read_published
 from reeltone.sources.tables import read_table
 from tests.made_up import AWKWARD_FILES, as_csv
-from tests.support import parse_delivery, read_rows
+from tests.support import parse_delivery, physical_plan, read_rows
 
 FOLDERS = ["medium_tables", "awkward_tables", "empty_tables"]
 # Pieces from which the tests make up hostile field values.
@@ -35,7 +36,8 @@ def hostile_file(draw: random.Random) -> bytes:
     ends = draw.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
     records = [",".join(field() for _ in range(draw.choice([1, 2, 2, 2, 3]))) for _ in range(draw.choice([0, 3, 120]))]
     body = "".join(draw.choice(ends) + record for record in records)
-    return (draw.choice(["", "\ufeff"]) + "review,sentiment" + body + draw.choice(["", *ends])).encode()
+    lead = draw.choice(["", "\ufeff"]) + draw.choice(ends) * draw.choice([0, 0, 1, 9])
+    return (lead + "review,sentiment" + body + draw.choice(["", *ends])).encode()
 
 
 def deliver(folder: Path, contents: dict[int, bytes]) -> str:
@@ -49,15 +51,12 @@ def parsed(tables: str) -> dict[int, tuple[list, int]]:
     return {file["file_id"]: parse_delivery(file["content"]) for file in read_rows(tables, "review_files")}
 
 
-@pytest.fixture(params=[deliveries.LARGEST_WHOLE_FILE, 100, 0], ids=["whole files", "mixed", "blocks"])
-def largest_whole_file(request, monkeypatch):
-    monkeypatch.setattr(deliveries, "LARGEST_WHOLE_FILE", request.param)
-    return request.param
+@pytest.fixture(params=[csv_records.BLOCK_BYTES, 100, 7], ids=["whole files", "mixed", "tiny blocks"])
+def block_bytes(request, monkeypatch):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", request.param)
 
 
-def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, session_setting, largest_whole_file):
-    session_setting("spark.sql.files.maxPartitionBytes", "400")
-    session_setting("spark.sql.files.openCostInBytes", "1")
+def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, block_bytes):
     draw = random.Random(3)
     contents = dict(enumerate(AWKWARD_FILES + [hostile_file(draw) for _ in range(30)]))
     records = deliveries.read_deliveries(spark, deliver(tmp_path, contents)).collect()
@@ -65,26 +64,43 @@ def test_reader_agrees_with_pythons_csv_module(spark, tmp_path, session_setting,
     expected = Counter()
     for file_id, content in contents.items():
         accepted, n_malformed = parse_delivery(content)
-        if len(content) <= largest_whole_file:
-            # The one known loss of Spark's CSV reader: it cannot tell a CR that ends the last field from a record end.
-            accepted = [(review, (sentiment or "").removesuffix("\r") or None) for review, sentiment in accepted]
         expected.update([(file_id, *record, "accepted") for record in accepted])
         expected.update([(file_id, None, None, "malformed")] * n_malformed)
     found = Counter((r.file_id, r.review, r.sentiment, r.status) for r in records)
     assert (found - expected, expected - found) == (Counter(), Counter())
 
 
-def test_broken_files_do_not_stop_the_job_or_touch_other_files(spark, tmp_path, largest_whole_file):
+def test_broken_files_do_not_stop_the_job_or_touch_other_files(spark, tmp_path, block_bytes):
     long_review = 'say "this", \n' * 20_000
     contents = {
         1: b'review,sentiment\n"never closed,positive\nnext,negative\n',
         2: b'review,sentiment\nstray " quote,positive\n"a"b,negative\n',
-        3: b"review,sentiment\n" + b"," * 30_000 + b"\nafter many commas,positive\n",
+        3: b"review,sentiment\n" + b"," * 300_000 + b"\nafter many commas,positive\n",
         4: as_csv([(long_review, "positive")]),
+        5: b'\r\nreview,sentiment\r\nkeeps its CR,"positive\r"\r\n',
     }
     records = deliveries.read_deliveries(spark, deliver(tmp_path, contents))
     whole = deliveries.accepted_records(records).where("file_id > 2").collect()
-    assert sorted(map(tuple, whole)) == [(3, "after many commas", "positive"), (4, long_review, "positive")]
+    expected = [(3, "after many commas", "positive"), (4, long_review, "positive"), (5, "keeps its CR", "positive\r")]
+    assert sorted(map(tuple, whole)) == expected
+
+
+def test_a_runaway_record_is_set_aside_without_being_read_to_its_end(spark, tmp_path, monkeypatch):
+    for name, value in {"BLOCK_BYTES": 50, "OPENING_COST_BYTES": 10, "LONGEST_RECORD": 200}.items():
+        monkeypatch.setattr(csv_records, name, value)
+    content = b"review,sentiment\nendless," + b"x" * 5000 + b"\nnext,positive\n"
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, {1: content})).collect()
+    assert sorted(row.status for row in records) == ["accepted", "malformed"]
+    assert max(len(row.raw or "") for row in records) < 500
+
+
+def test_a_large_file_is_read_by_many_tasks_and_its_text_is_not_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(csv_records, "MOST_TASK_BYTES", 10_000)
+    records = deliveries.read_deliveries(spark, deliver(tmp_path, {1: as_csv([("two\nlines", "positive")] * 3000)}))
+    per_task = [n for _, n in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 1000
+    assert "Exchange" not in physical_plan(records).partition("MapInArrow")[0]
 
 
 def test_a_record_is_judged_whole_whichever_columns_are_asked_for(spark, tmp_path):
@@ -129,6 +145,7 @@ def test_conversion_replaces_earlier_output_and_other_tools_can_read_it(spark, t
     (written,) = Path(OutputFolder(spark, target).current()).glob("*.csv")
     with written.open(newline="") as lines:
         assert list(csv.reader(lines, delimiter="\t")) == [["review", "sentiment"], list(record)]
+    assert spark.read.text(target, recursiveFileLookup=True).where("value LIKE 'old%'").isEmpty()
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -164,6 +181,22 @@ def test_loading_again_takes_only_new_files(spark, tmp_path):
     assert loader.report().count() == 3
 
 
+def test_a_load_lists_its_folder_once_and_opens_no_known_file(spark, tmp_path, monkeypatch):
+    source, loader = deliver(tmp_path / "in", {1: as_csv([("a", "b")])}), ReviewLoader(spark, str(tmp_path / "table"))
+    loader.load(source)
+    deliver(tmp_path / "in", {n: as_csv([("c", "d")]) for n in range(2, 50)})
+    list_deliveries, listed = deliveries.list_deliveries, []
+
+    def list_then_empty_the_known_file(*arguments):
+        listed.append(list_deliveries(*arguments))
+        Path(source, "file_id=1.csv").write_bytes(b"")
+        return listed[-1]
+
+    monkeypatch.setattr(deliveries, "list_deliveries", list_then_empty_the_known_file)
+    loader.load(source)
+    assert (len(listed), loader.reviews().count(), len(loader.table.folder.parts())) == (1, 49, 2)
+
+
 def test_unpacked_files_hold_the_delivered_bytes(spark, small_tables, tmp_path):
     folder = tmp_path / "in böx"
     for _ in range(2):
