@@ -1,10 +1,11 @@
 """The four classifier families: their defaults, the grids that tuning searches, and which fits can be shared."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from reeltone.functions.sentiment import sigmoid
 from reeltone.functions.splits import SEED
 from reeltone.operators.boosting import with_round_scores
-from reeltone.operators.pruning import Cut, cut_probabilities
 
 Settings = dict[str, int | float | str]
 
@@ -26,8 +26,8 @@ class Family(ABC):
     name: str
     defaults: Settings
     grid: dict[str, tuple]
-    # The settings that only say when to stop.
-    limits: tuple[str, ...]
+    # The setting that only says when to stop, if there is one.
+    limit: str | None = None
 
     def estimator(self, **settings) -> Estimator:
         """An estimator with the default settings, changed as given."""
@@ -39,11 +39,24 @@ class Family(ABC):
 
     def course(self, settings: Settings) -> tuple:
         """Equal for settings whose fits take the same steps for as long as both go on."""
-        return tuple(value for name, value in settings.items() if name not in self.limits)
+        return tuple(value for name, value in settings.items() if name != self.limit)
 
-    @abstractmethod
     def score_course(self, train: DataFrame, test: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
-        """`test` with `candidates`: the probability of 'positive' under each of the complete settings of one course."""
+        """`test` with `candidates`: the probability of 'positive' under each of the complete settings of one course.
+
+        A fit that stopped by itself also stands for every lower limit that it stayed within.
+        """
+        scored, model = test, None
+        for number, settings in sorted(enumerate(candidates), key=lambda entry: -entry[1].get(self.limit, 0)):
+            if model is None or self._steps_taken(model) > settings.get(self.limit, 0):
+                model = self.estimator(**settings).fit(train)
+                scored = model.transform(scored.drop("rawPrediction", "probability", "prediction"))
+            scored = scored.withColumn(f"candidate_{number}", vector_to_array("probability")[1])
+        return scored.withColumn("candidates", F.array(*(f"candidate_{n}" for n in range(len(candidates)))))
+
+    def _steps_taken(self, model: Model) -> float:
+        """How much of its `limit` a fit has used."""
+        return math.inf
 
     @abstractmethod
     def _build(self, **settings) -> Estimator: ...
@@ -59,7 +72,7 @@ class Logistic(Family):
     name = "logistic"
     defaults = {"penalty": 0.0, "l1_share": 0.0, "max_iterations": 100}
     grid = {"penalty": (0.0, 0.5, 2.0), "l1_share": (0.0, 0.5, 1.0), "max_iterations": (50, 100, 200)}
-    limits = ("max_iterations",)
+    limit = "max_iterations"
 
     def _build(self, penalty, l1_share, max_iterations):
         # With a third level, no task adds up more than a hundred gradients even if there are a million partitions.
@@ -71,48 +84,32 @@ class Logistic(Family):
         """Without a penalty, its L1 share makes no difference."""
         return super().course(settings) if settings["penalty"] else ()
 
-    def score_course(self, train, test, candidates):
-        """A fit that converged early also stands for every lower limit that it stayed within."""
-        scored, used = test, float("inf")
-        for limit in sorted({settings["max_iterations"] for settings in candidates}, reverse=True):
-            if used > limit:
-                model = self.estimator(**candidates[0] | {"max_iterations": limit}).fit(train)
-                used = model.summary.totalIterations
-                scored = model.transform(scored.drop("rawPrediction", "probability", "prediction"))
-            scored = scored.withColumn(f"within_{limit}", vector_to_array("probability")[1])
-        return scored.withColumn("candidates", F.array(*(f"within_{s['max_iterations']}" for s in candidates)))
-
+    def _steps_taken(self, model):
+        return model.summary.totalIterations
 
-class PrunableFamily(Family):
-    """Fits once with the most generous limits and cuts that model back for each candidate."""
 
-    limits = ("max_depth", "min_gain", "n_trees")
-
-    def score_course(self, train, test, candidates):
-        generous = {
-            name: (min if name == "min_gain" else max)(settings[name] for settings in candidates)
-            for name in candidates[0]
-        }
-        model = self.estimator(**generous).fit(train)
-        cuts = [Cut(settings["max_depth"], settings["min_gain"], settings.get("n_trees", 1)) for settings in candidates]
-        return test.withColumn("candidates", cut_probabilities(test.sparkSession, model, cuts))
-
-
-class Tree(PrunableFamily):
+class Tree(Family):
     """One decision tree."""
 
     name = "tree"
     defaults = TREE_DEFAULTS | {"min_node_share": 0.0, "impurity": "gini"}
     grid = TREE_GRID | {"min_node_share": (0.0, 0.49), "impurity": IMPURITIES}
+    limit = "max_depth"
 
     def _build(self, min_node_share, impurity, **shape):
         return DecisionTreeClassifier(
             minWeightFractionPerNode=min_node_share, impurity=impurity, **_tree_parameters(**shape)
         )
 
+    def _steps_taken(self, model):
+        return model.depth
+
+
+class Forest(Family):
+    """Trees on bootstrap samples, with a random subset of the features at each split.
 
-class Forest(PrunableFamily):
-    """Trees on bootstrap samples, with a random subset of the features at each split."""
+    Every setting changes the random draws, so no two points share a fit.
+    """
 
     name = "forest"
     defaults = TREE_DEFAULTS | {"n_trees": 20, "impurity": "gini"}
@@ -128,12 +125,13 @@ class Boosted(Family):
     name = "boosted"
     defaults = TREE_DEFAULTS | {"n_rounds": 20, "step_size": 0.1}
     grid = TREE_GRID | {"n_rounds": (10, 20), "step_size": (0.1, 0.2)}
-    limits = ("n_rounds",)
+    limit = "n_rounds"
 
     def _build(self, n_rounds, step_size, **shape):
         return GBTClassifier(maxIter=n_rounds, stepSize=step_size, **_tree_parameters(**shape))
 
     def score_course(self, train, test, candidates):
+        """A short run is the first trees of a long one."""
         model = self.estimator(**max(candidates, key=lambda settings: settings["n_rounds"])).fit(train)
         scored = with_round_scores(test, model, [settings["n_rounds"] for settings in candidates])
         return scored.withColumn("candidates", F.transform("scores", sigmoid))
