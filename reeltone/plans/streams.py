@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from the logged tables. Each returns its table once the whole log has passed."""
+"""The streaming jobs, backfilled from the logged tables. Each returns its table once the whole log has passed.
+
+With an `output` folder, a job keeps its table and progress there. Running it again counts nothing twice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,39 +16,39 @@ from reeltone.streaming.frequencies import DocumentFrequencies
 from reeltone.streaming.scores import AccuracyWatch, CurrentScores, DailySentiment, MessagePredictions
 
 
-def stream_ingest_files(spark: SparkSession, tables: str) -> DataFrame:
+def stream_ingest_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The class counts of a review table that is loaded from CSV files as they arrive."""
-    return replay(FileIngestion(spark, scratch_folder(spark, "ingestion")), tables, "review_files")
+    return replay(FileIngestion(spark, output or scratch_folder(spark, "ingestion")), tables, "review_files")
 
 
-def stream_score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
+def stream_score_saved_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """One prediction per arriving message from the hashed logistic model, trained on the corpus and saved."""
-    folder = scratch_folder(spark, "predictions")
+    folder = output or scratch_folder(spark, "predictions")
     examples = split_reviews(read_reviews(spark, tables), train_share=1.0).with_hashed_tokens()
     save_model(spark, examples.pipeline(examples.fit(penalised_logistic())), f"{folder}/model")
     job = MessagePredictions(spark, folder, load_model(spark, f"{folder}/model"))
     return replay(job, tables, "review_feed").withColumnRenamed("n_terms", "n_tokens")
 
 
-def stream_upsert_scores(spark: SparkSession, tables: str) -> DataFrame:
+def stream_upsert_scores(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The current sentiment of every review, while new reviews and edits stream in."""
-    job = CurrentScores(spark, scratch_folder(spark, "current-scores"), outside_scorer(spark, tables))
+    job = CurrentScores(spark, output or scratch_folder(spark, "current-scores"), outside_scorer(spark, tables))
     return replay(job, tables, "review_feed")
 
 
-def stream_daily_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+def stream_daily_sentiment(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Positive and negative messages per film and day of writing, however late they arrive."""
-    job = DailySentiment(spark, scratch_folder(spark, "daily-sentiment"), outside_scorer(spark, tables))
+    job = DailySentiment(spark, output or scratch_folder(spark, "daily-sentiment"), outside_scorer(spark, tables))
     return replay(job, tables, "review_feed")
 
 
-def stream_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+def stream_accuracy(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The linear model's daily accuracy, while reviews and their labels arrive on separate streams."""
-    job = AccuracyWatch(spark, scratch_folder(spark, "accuracy"), outside_scorer(spark, tables))
+    job = AccuracyWatch(spark, output or scratch_folder(spark, "accuracy"), outside_scorer(spark, tables))
     return replay(job, tables, "review_feed", "late_labels")
 
 
-def stream_document_frequencies(spark: SparkSession, tables: str) -> DataFrame:
+def stream_document_frequencies(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Term counts and inverse document frequencies of the corpus plus every message so far."""
-    job = DocumentFrequencies(spark, scratch_folder(spark, "frequencies"), read_cleaner(spark, tables))
+    job = DocumentFrequencies(spark, output or scratch_folder(spark, "frequencies"), read_cleaner(spark, tables))
     return replay(job.begin_with(read_reviews(spark, tables)), tables, "review_feed")

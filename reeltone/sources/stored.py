@@ -3,6 +3,9 @@
 Every write goes to a new subfolder, a *part*, and counts only once a marker file names it. A failed or repeated
 attempt therefore never shows half its rows, and nothing has to be renamed or deleted, which suits object stores. A
 part covers a range of batch numbers and hides the parts within that range. One writer at a time is assumed.
+
+Parts lie under `_parts`, which readers of the whole folder pass over, so none of them can mix old rows with new ones.
+Other tools are given the path of the current part instead.
 """
 
 import uuid
@@ -25,16 +28,21 @@ class Part(NamedTuple):
     path: str
 
 
+def _next_batch(parts: Sequence[Part]) -> int:
+    return parts[-1].last + 1 if parts else 0
+
+
 class OutputFolder:
     """The committed parts of one folder, in any file format."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.parts_path = f"{self.path}/_parts"
 
     def _all_parts(self) -> list[Part]:
         names = filesystem.names_in(self.spark, f"{self.path}/_committed")
-        return [Part(*map(int, name.split("-")[:2]), f"{self.path}/part={name}") for name in names]
+        return [Part(*map(int, name.split("-")[:2]), f"{self.parts_path}/part={name}") for name in names]
 
     def parts(self) -> list[Part]:
         """The parts that make up the current contents, oldest first."""
@@ -48,19 +56,17 @@ class OutputFolder:
         """Subfolders that no new reader needs. Removing them is left to the owner's retention policy."""
         return sorted(part.path for part in set(self._all_parts()) - set(self.parts()))
 
-    def next_batch(self) -> int:
-        return max((part.last + 1 for part in self._all_parts()), default=0)
-
-    def commit(self, first: int, last: int, write: Callable[[str], None]) -> str:
-        """Have `write` fill a new subfolder, publish it as batches `first` to `last`, and return its path."""
+    def commit(self, first: int, last: int, write: Callable[[str], None]) -> Part:
+        """Have `write` fill a new subfolder, and publish it as batches `first` to `last`."""
         name = f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}"
-        write(f"{self.path}/part={name}")
+        part = Part(first, last, f"{self.parts_path}/part={name}")
+        write(part.path)
         filesystem.create_marker(self.spark, f"{self.path}/_committed/{name}")
-        return f"{self.path}/part={name}"
+        return part
 
     def replace(self, write: Callable[[str], None]) -> str:
-        """Publish a part that takes the place of all earlier ones."""
-        return self.commit(0, self.next_batch(), write)
+        """Publish a part that takes the place of all earlier ones, and return its path."""
+        return self.commit(0, _next_batch(self.parts()), write).path
 
     def current(self) -> str:
         """Where the latest replacement lies. A folder that was filled by other means stands for itself."""
@@ -74,6 +80,8 @@ class StoredTable:
     With `merge`, the table is keyed: `merge` folds the rows of a key into one, for instance by keeping the latest or
     by adding counts, and must be associative. Writing a batch then costs only as much as the batch, and the parts are
     folded when the table is read.
+
+    The writer lists the folder once and then keeps track of its own parts, so a batch does not cost more as they age.
     """
 
     def __init__(
@@ -89,17 +97,19 @@ class StoredTable:
         self.schema = schema
         self.merge = merge
         self.partition_by = list(partition_by)
+        self._known_parts: list[Part] | None = None
 
     def has_batch(self, batch: int) -> bool:
-        return batch < self.folder.next_batch()
+        return batch < _next_batch(self._own_parts())
 
     def add(self, rows: DataFrame, batch: int | None = None) -> bool:
         """Store `rows` as the given batch, or as the next. Returns False, and does nothing, if it is stored already."""
-        expected = self.folder.next_batch()
-        batch = expected if batch is None else batch
-        if batch < expected:
+        if batch is None:
+            self._known_parts = self.folder.parts()
+            batch = _next_batch(self._known_parts)
+        if self.has_batch(batch):
             return False
-        self.folder.commit(batch, batch, self._writer(self.merge(rows) if self.merge else rows))
+        self._commit(batch, batch, self.merge(rows) if self.merge else rows)
         if self.merge:
             self._compact(batch)
         return True
@@ -108,16 +118,24 @@ class StoredTable:
         return self._read(self.folder.parts())
 
     def read_since(self, batch: int) -> DataFrame:
-        """The rows of this and all later batches of a table without `merge`."""
-        return self._read([part for part in self.folder.parts() if part.first >= batch])
+        """For the writer: the rows of this and all later batches of a table without `merge`."""
+        return self._read([part for part in self._own_parts() if part.first >= batch])
+
+    def _own_parts(self) -> list[Part]:
+        if self._known_parts is None:
+            self._known_parts = self.folder.parts()
+        return self._known_parts
 
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return rows.write.partitionBy(self.partition_by).parquet
+    def _commit(self, first: int, last: int, rows: DataFrame) -> None:
+        # After a failure only the folder can tell whether the part counts.
+        earlier, self._known_parts = [part for part in self._own_parts() if part.last < first], None
+        added = self.folder.commit(first, last, rows.write.partitionBy(self.partition_by).parquet)
+        self._known_parts = [*earlier, added]
 
     def _read(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.parts_path)
         rows = reader.parquet(*(part.path for part in parts)).drop("part")
         return self.merge(rows) if self.merge and len(parts) > 1 else rows
 
@@ -125,9 +143,9 @@ class StoredTable:
         span = 1
         while (batch + 1) % (span * MERGE_FAN_IN) == 0:
             span *= MERGE_FAN_IN
-        recent = [part for part in self.folder.parts() if part.first > batch - span] if span > 1 else []
+        recent = [part for part in self._own_parts() if part.first > batch - span] if span > 1 else []
         if len(recent) > 1:
-            self.folder.commit(recent[0].first, batch, self._writer(self._read(recent)))
+            self._commit(recent[0].first, batch, self._read(recent))
 
 
 def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:

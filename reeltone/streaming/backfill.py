@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltone.runtime import scratch_folder
+from reeltone.sources import filesystem
 from reeltone.sources.deliveries import stream_deliveries, unpack_deliveries
 from reeltone.sources.tables import read_table, stream_table
 from reeltone.streaming.job import StreamingJob
@@ -21,8 +21,9 @@ class _Inbox:
     deliver: Callable[[DataFrame], object]
 
 
-def _open_inbox(spark: SparkSession, name: str) -> _Inbox:
-    folder = scratch_folder(spark, name)
+def _open_inbox(job: StreamingJob, name: str) -> _Inbox:
+    spark, folder = job.spark, f"{job.folder}/inbox/{name}"
+    filesystem.make_folder(spark, folder)
     if name == "review_files":
         return _Inbox(stream_deliveries(spark, folder), lambda files: unpack_deliveries(files, folder))
     return _Inbox(stream_table(spark, folder, name), lambda rows: rows.write.mode("append").parquet(folder))
@@ -37,13 +38,13 @@ def _periods(log: DataFrame, arrival: str, n_periods: int) -> list[DataFrame]:
 
 
 def replay(job: StreamingJob, tables: str, *names: str, n_periods: int = 2) -> DataFrame:
-    """Backfill a new job from whole logged tables and return its result.
+    """Backfill a job from whole logged tables and return its result.
 
-    The rows arrive period by period. The job stops after each and resumes from its folder, as it does when a scheduler
-    runs it from time to time.
+    The rows arrive period by period in the job's own inbox. It stops after each and resumes from its folder, as it does
+    when a scheduler runs it from time to time. Rows that are replayed once more are redeliveries.
     """
     spark = job.spark
-    inboxes = [_open_inbox(spark, name) for name in names]
+    inboxes = [_open_inbox(job, name) for name in names]
     logs = [_periods(read_table(spark, tables, name), ARRIVAL_TIMES[name], n_periods) for name in names]
     for arrivals in zip(*logs):
         for inbox, rows in zip(inboxes, arrivals):

@@ -51,6 +51,16 @@ def test_compaction_keeps_few_parts_and_every_count(spark, tmp_path, monkeypatch
     assert [(part.first, part.last) for part in table.folder.parts()] == [(0, 3), (4, 5), (6, 6)]
 
 
+def test_a_writer_lists_its_history_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reeltone.sources.stored.MERGE_FAN_IN", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, summed_by("word"))
+    table.add(counts(spark, a=1), batch=0)
+    with monkeypatch.context() as patch:
+        patch.setattr("reeltone.sources.filesystem.names_in", lambda *_: pytest.fail("The history was listed again."))
+        assert [table.add(counts(spark, a=1), batch) for batch in (0, 1, 2, 2, 3)] == [False, True, True, False, True]
+    assert dict(table.read().collect()) == {"a": 4}
+
+
 def test_publishing_replaces_without_deleting(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     publish(counts(spark, old=1), str(tmp_path))
@@ -78,11 +88,9 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
         runtime.shared_folder(session_like(master, None))
 
 
-def test_tasks_stay_within_their_bounds(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert runtime.task_count(spark, 0, least=10, most=100) == 1
-    assert runtime.task_count(spark, 50 * cores, least=10, most=100) == cores
-    assert runtime.task_count(spark, 10**12, least=10, most=100) == 10**10
+def test_tasks_stay_within_their_bounds():
+    counts = [runtime.task_count(amount, least=10, most=100) for amount in (0, 19, 95, 5000, 10**12)]
+    assert counts == [1, 1, 8, runtime.AMPLE_TASKS, 10**10]
 
 
 def test_a_large_table_is_not_collected_as_a_setting(spark):

@@ -105,9 +105,15 @@ def test_arriving_files_are_counted_by_class(spark, request, folder):
     assert Counter(map(tuple, rows)) == Counter((s, n, missing[s]) for s, n in totals.items())
 
 
-@pytest.mark.parametrize("largest_whole_file", [1000, 30], ids=["small files", "first file large"])
-def test_a_crash_between_the_records_and_their_counts_loses_nothing(spark, tmp_path, monkeypatch, largest_whole_file):
-    monkeypatch.setattr("reeltone.sources.deliveries.LARGEST_WHOLE_FILE", largest_whole_file)
+@pytest.mark.parametrize("job", [streams.stream_ingest_files, streams.stream_daily_sentiment])
+def test_a_backfill_keeps_its_folder_and_can_be_repeated(spark, separable_tables, tmp_path, job):
+    first, again = (sorted(job(spark, separable_tables, str(tmp_path)).collect(), key=str) for _ in range(2))
+    assert first == again != [] and (tmp_path / "progress").exists()
+
+
+@pytest.mark.parametrize("block_bytes", [1000, 30], ids=["small files", "first file large"])
+def test_a_crash_between_the_records_and_their_counts_loses_nothing(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr("reeltone.sources.csv_records.BLOCK_BYTES", block_bytes)
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = FileIngestion(spark, str(tmp_path / "job"))
