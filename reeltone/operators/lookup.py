@@ -7,7 +7,6 @@ from reeltone.runtime import checkpoint
 
 BROADCAST_BYTES = 128 << 20
 HOT_KEY_SAMPLE = 0.01
-MAX_HOT_KEY_BYTES = 64
 ROW_OVERHEAD_BYTES = 48
 
 
@@ -51,12 +50,12 @@ class Lookup:
         return self.attach_to(occurrences).groupBy(*carried, "_digest").agg(copies, *aggregates).drop("_digest")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The keys that each hold at least 1/n of a sample, for the n that fits the budget: at most n keys.
+        """The keys whose share of a sample is at least the share of the broadcast budget that their row would take.
 
-        The sample decides only which way a row is joined, never whether.
+        The shares add up to 1 at most, so all of them fit. The sample decides only which way a row is joined.
         """
-        budget = max(1, BROADCAST_BYTES // (MAX_HOT_KEY_BYTES + self.row_bytes))
-        keys = rows.select(self.key).sample(HOT_KEY_SAMPLE, seed=1).where(F.octet_length(self.key) <= MAX_HOT_KEY_BYTES)
+        keys = rows.select(self.key).sample(HOT_KEY_SAMPLE, seed=1).where(F.col(self.key).isNotNull())
         counts = checkpoint(keys.groupBy(self.key).count())
         (sampled,) = counts.agg(F.sum("count")).first()
-        return counts.where(F.col("count") >= (sampled or 0) / budget).select(self.key)
+        earned_bytes = F.col("count") / (sampled or 1) * BROADCAST_BYTES
+        return counts.where(earned_bytes >= F.octet_length(self.key) + self.row_bytes).select(self.key)

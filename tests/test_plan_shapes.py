@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltone.operators.lookup import Lookup
 from reeltone.operators.negative_sampling import SkipGram, train_by_negative_sampling
+from reeltone.operators.vocabulary import rank_vocabulary
 from reeltone.plans import cleaning, corpus, embeddings, scoring, terms
+from reeltone.plans.files import read_accepted
 from reeltone.plans.inputs import review_terms
 from reeltone.runtime import checkpoint
+from reeltone.sources.deliveries import unpacked_archive
 from tests.support import physical_plan
 
 SHUFFLES = {
@@ -71,6 +75,24 @@ def test_top_lists_are_cut_before_their_shuffle(spark, small_tables, job):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(job(spark, small_tables)))
 
 
+def test_a_vocabulary_is_cut_before_it_is_ranked(spark, small_tables):
+    plan = physical_plan(rank_vocabulary(review_terms(spark, small_tables), 50))
+    assert re.search(r"Window .*TakeOrderedAndProject\(limit=50.*term_count#\d+L >= [1-9]\d", plan, re.DOTALL)
+    assert "rangepartitioning" not in plan
+
+
+def test_a_long_key_that_recurs_is_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr("reeltone.operators.lookup.BROADCAST_BYTES", 2000)
+    words = spark.range(30_000).selectExpr("IF(id % 3 = 0, repeat('x', 300), string(id)) AS word")
+    lookup = Lookup(words.distinct(), "word")
+    assert not lookup.is_small and [row.word for row in lookup._hot_keys(words).collect()] == ["x" * 300]
+
+
+def test_deliveries_are_parsed_once_for_both_kinds_of_record(spark, small_tables, tmp_path):
+    accepted = read_accepted(spark, [unpacked_archive(spark, small_tables)], str(tmp_path))
+    assert "MapInArrow" not in physical_plan(accepted)
+
+
 def test_word_vector_training_shuffles_documents_once_and_broadcasts_nothing(spark, small_tables, nodes_of):
     documents = checkpoint(review_terms(spark, small_tables, "review_id"))
     counts = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
