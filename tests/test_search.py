@@ -1,6 +1,7 @@
 """Grid search against MLlib's cross-validator, resuming it, and the whole study on small grids."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from itertools import product
 
@@ -11,12 +12,12 @@ from pyspark.ml.tuning import CrossValidator
 from reeltone.operators import search
 from reeltone.operators.families import BOOSTED, FAMILIES, FOREST, LOGISTIC, TREE
 from reeltone.operators.features import FEATURE_MODES
-from reeltone.operators.pruning import Cut, cut_probabilities
 from reeltone.operators.search import StoredSearch, plan_trials, tune
 from reeltone.plans import study, tuning
 from reeltone.plans.inputs import term_examples, word_vector_examples
 from reeltone.sources.deliveries import unpacked_archive
 from reeltone.sources.stored import read_published
+from tests.support import parse_delivery, physical_plan, read_rows
 
 SMALL_GRIDS = {
     LOGISTIC: {"penalty": (0.0, 0.5), "l1_share": (0.0, 1.0), "max_iterations": (2, 12)},
@@ -50,29 +51,14 @@ def test_the_last_setting_varies_fastest():
     assert [tuple(point.values()) for point in LOGISTIC.points()[2:4]] == [(0.0, 0.0, 200), (0.0, 0.5, 50)]
 
 
-@pytest.mark.parametrize("mode", ["word_vectors", "count_idf"])
-def test_a_cut_back_tree_predicts_like_a_tree_grown_within_those_limits(spark, small_tables, mode):
-    featurized = term_examples(spark, small_tables).with_features(FEATURE_MODES[mode])
-    cuts = [Cut(max_depth, min_gain, 1) for max_depth in (0, 2, 10) for min_gain in (0.0, 0.06)]
-    probabilities = cut_probabilities(spark, featurized.fit(TREE.estimator(max_depth=10)), cuts)
-    found = dict(featurized.rows.select("review_id", probabilities).collect())
-    for number, cut in enumerate(cuts):
-        grown = featurized.fit(TREE.estimator(max_depth=cut.max_depth, min_gain=cut.min_gain))
-        for row in featurized.scored(grown).collect():
-            assert (found[row.review_id][number] > 0.5) == (row.predicted == "positive")
-
-
-def test_a_cut_back_forest_averages_its_first_trees(spark, examples):
-    forest = examples.fit(FOREST.estimator(n_trees=6))
-    probabilities = cut_probabilities(spark, forest, [Cut(5, 0.0, 6), Cut(5, 0.0, 2)])
-    first_trees = forest.trees[:2]
-    for features, (whole, first_two) in examples.test.select("features", probabilities).collect():
-        assert whole == pytest.approx(forest.predictProbability(features)[1])
-        assert first_two == pytest.approx(sum(tree.predictProbability(features)[1] for tree in first_trees) / 2)
+@pytest.mark.parametrize("name", FAMILIES)
+def test_no_search_scores_in_python(examples, small_grids, name):
+    family = FAMILIES[name]
+    candidates = [family.defaults | family.points()[point] for point in plan_trials(family)[0].points]
+    assert "Python" not in physical_plan(family.score_course(examples.train, examples.test, candidates))
 
 
-# A forest draws other samples when it has fewer trees, so it has no separate fit to equal; see the test above.
-@pytest.mark.parametrize("name", ["logistic", "tree", "boosted"])
+@pytest.mark.parametrize("name", FAMILIES)
 def test_shared_fits_give_what_separate_fits_give(spark, examples, small_grids, name):
     family = FAMILIES[name]
     estimator, evaluator = family.estimator(), MulticlassClassificationEvaluator(metricName="accuracy")
@@ -94,6 +80,14 @@ def test_shared_fits_give_what_separate_fits_give(spark, examples, small_grids,
     assert best.test_accuracy == pytest.approx(evaluator.evaluate(refitted.transform(examples.test)))
 
 
+@pytest.mark.parametrize(("name", "floor"), [("logistic", 0.7), ("forest", 0.7), ("boosted", 0.7), ("tree", 0.65)])
+def test_a_search_between_the_corners_of_its_grid_reaches_the_floor(spark, medium_tables, monkeypatch, name, floor):
+    family = FAMILIES[name]
+    corners = [family.points()[0], family.points()[-1]]
+    monkeypatch.setattr(family, "points", lambda: corners)
+    assert tune(word_vector_examples(spark, medium_tables), family).test_accuracy >= floor
+
+
 def test_test_rows_never_affect_the_choice(examples, small_grids):
     assert tune(replace(examples, rows=examples.train), TREE).mean_accuracies == tune(examples, TREE).mean_accuracies
 
@@ -141,13 +135,15 @@ def test_a_crashed_search_repeats_no_finished_trial(spark, examples, small_grids
 
     monkeypatch.setattr(search, "run_trial", crash_on_third)
     first = StoredSearch(spark, str(tmp_path), TREE)
-    first.prepare(lambda: examples)
+    first.prepare(lambda: examples, {"cleaning": True})
     with pytest.raises(OSError):
         first.run(parallelism=1)
     before = set(first.results.read().collect())
 
     second = StoredSearch(spark, str(tmp_path), TREE)
-    second.prepare(lambda: pytest.fail("The features were fitted again."))
+    with pytest.raises(ValueError, match="begun with"):
+        second.prepare(lambda: examples, {"cleaning": False})
+    second.prepare(lambda: pytest.fail("The features were fitted again."), {"cleaning": True})
     second.run()
     second.run()
     after = second.results.read().collect()
@@ -175,6 +171,29 @@ def test_study_writes_its_whole_report(spark, separable_tables, small_grids, tmp
     counts = dict(section("class_counts"))
     assert [counts[row.sentiment] for row in sorted(section("class_labels"))] == sorted(counts.values())[:1:-1]
     assert [row.predicted for row in sorted(section("sample_predictions"))] == ["positive", "negative"]
+    for row in (row for row in rows if row.stage == "default"):
+        hits = [line.predicted == line.sentiment for line in section("held_out_predictions") if line.model == row.model]
+        assert (len(hits), sum(hits) / len(hits)) == (row.n_test, pytest.approx(row.accuracy))
+        assert sum(line.tp for line in section("confusion") if line.model == row.model) == sum(hits)
+
+
+@pytest.mark.parametrize("folder", ["medium_tables", "awkward_tables", "empty_tables"])
+def test_the_holdout_report_agrees_with_its_rows(spark, request, tmp_path, folder):
+    tables = request.getfixturevalue(folder)
+    records = [record for file in read_rows(tables, "review_files") for record in parse_delivery(file["content"])[0]]
+    rows = study.study_holdout_report(spark, tables, str(tmp_path)).collect()
+    taken = [(name, *record) for name in FAMILIES for record in records if record[1] in ("positive", "negative")]
+    assert Counter(row[:3] for row in rows) == Counter(taken)
+    assert all((row.side == "train") == (row.predicted is None) == (row.p_positive is None) for row in rows)
+
+    held_out = [row for row in rows if row.side == "test"]
+    written = read_published(spark, str(tmp_path / "held_out_predictions")).collect()
+    assert Counter(map(tuple, written)) == Counter(row[:4] + row[5:] for row in held_out)
+    for line in read_published(spark, str(tmp_path / "confusion")).collect():
+        own = [row for row in held_out if row.model == line.model]
+        cells = Counter((row.sentiment == line.sentiment, row.predicted == line.sentiment) for row in own)
+        assert (line.tp, line.fn, line.fp, line.tn) == tuple(cells[cell] for cell in product([True, False], repeat=2))
+        assert folder != "medium_tables" or line.tp + line.tn >= 0.6 * len(own)
 
 
 def test_study_of_no_files_has_no_accuracies(spark, empty_tables, small_grids):
