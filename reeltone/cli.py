@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltone.functions.cleaning import NO_CLEANING
+from reeltone.functions.cleaning import NO_CLEANING, Cleaner
 from reeltone.operators.examples import Examples
 from reeltone.operators.families import FAMILIES, LOGISTIC
 from reeltone.operators.features import DEFAULT_MODE, FEATURE_MODES
@@ -17,12 +17,13 @@ from reeltone.plans.catalog import ready_made_jobs
 from reeltone.plans.classification import classify_sentences, score_messages
 from reeltone.plans.files import classify_converted, convert_folder
 from reeltone.plans.inputs import outside_scorer, split_reviews
+from reeltone.plans.own_classes import classify_table
 from reeltone.plans.study import run_study
 from reeltone.runtime import start_session
 from reeltone.sources.deliveries import stream_deliveries
 from reeltone.sources.ingestion import ReviewLoader
 from reeltone.sources.models import load_model, save_model
-from reeltone.sources.stored import publish
+from reeltone.sources.stored import OutputFolder, publish
 from reeltone.sources.tables import collect_stop_words, read_cleaner, read_reviews, stream_table
 from reeltone.streaming.files import FileIngestion
 from reeltone.streaming.frequencies import DocumentFrequencies
@@ -31,6 +32,8 @@ from reeltone.streaming.scores import AccuracyWatch, CurrentScores, DailySentime
 
 Options = argparse.Namespace
 
+STOP_WORDS_HELP = "text file with one word per line; by default Spark's English list"
+
 # The options that each streaming job needs besides its inbox and folder.
 WATCH_NEEDS = {
     "files": [],
@@ -44,16 +47,28 @@ WATCH_NEEDS = {
 
 def run(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made job on a folder of input tables."""
-    result = ready_made_jobs()[options.job](spark, options.tables)
-    return publish(result, options.output) if options.output else result
+    job = ready_made_jobs()[options.job]
+    if not options.output:
+        return job(spark, options.tables)
+    if "output" in inspect.signature(job).parameters:
+        return publish(job(spark, options.tables, output=options.output), f"{options.output}/_result")
+    return publish(job(spark, options.tables), options.output)
+
+
+def locate(spark: SparkSession, options: Options) -> None:
+    """Print where the current files of an output folder are, for other tools to read."""
+    print(OutputFolder(spark, options.folder).current())
+
+
+def _stop_words(spark: SparkSession, options: Options) -> Sequence[str]:
+    if options.stop_words:
+        return collect_stop_words(spark.read.text(options.stop_words))
+    return StopWordsRemover.loadDefaultStopWords("english")
 
 
 def study(spark: SparkSession, options: Options) -> DataFrame:
     """Profile CSV files of labelled reviews, then train, compare and tune classifiers on them."""
-    if options.stop_words:
-        stop_words = collect_stop_words(spark.read.text(options.stop_words))
-    else:
-        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    stop_words = _stop_words(spark, options)
     families = [FAMILIES[name] for name in options.families]
     return run_study(spark, options.locations, options.output, stop_words, options.features, options.cleaning, families)
 
@@ -83,7 +98,8 @@ def _term_examples(spark: SparkSession, options: Options) -> Examples:
 def search(spark: SparkSession, options: Options) -> DataFrame:
     """Start or resume a grid search that stores each result as it comes. Features are fitted only at the start."""
     stored = StoredSearch(spark, options.folder, FAMILIES[options.family])
-    stored.prepare(lambda: _term_examples(spark, options).with_features(FEATURE_MODES[options.features]))
+    setup = {"tables": options.tables, "features": options.features, "cleaning": options.cleaning}
+    stored.prepare(lambda: _term_examples(spark, options).with_features(FEATURE_MODES[options.features]), setup)
     stored.run(options.max_trials)
     return stored.standings()
 
@@ -102,6 +118,13 @@ def train(spark: SparkSession, options: Options) -> DataFrame:
     return examples.confusion(classifier)
 
 
+def classify(spark: SparkSession, options: Options) -> DataFrame:
+    """Train on any labelled Parquet table under its own class names, save the model, and score every row."""
+    rows, cleaner = spark.read.parquet(options.table), Cleaner(_stop_words(spark, options))
+    scored = classify_table(rows, options.id, options.text, options.class_column, cleaner, options.model)
+    return publish(scored, options.output) if options.output else scored
+
+
 def score(spark: SparkSession, options: Options) -> DataFrame:
     """Classify a table of messages with a saved model."""
     return score_messages(spark.read.parquet(options.messages), options.model, options.output)
@@ -161,12 +184,14 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_command(run)
     command.add_argument("job", choices=ready_made_jobs(), metavar="job")
     command.add_argument("--tables", required=True)
-    command.add_argument("--output", help="folder to publish the result in")
+    command.add_argument("--output", help="folder for the job's files and tables, and for its result")
+
+    add_command(locate).add_argument("folder")
 
     command = add_command(study)
     command.add_argument("locations", nargs="+", help="the first one that exists is read")
     command.add_argument("--output", required=True)
-    command.add_argument("--stop-words", help="text file with one word per line; by default Spark's English list")
+    command.add_argument("--stop-words", help=STOP_WORDS_HELP)
     command.add_argument("--families", nargs="+", choices=FAMILIES, default=list(FAMILIES))
     _add_feature_options(command)
 
@@ -196,6 +221,15 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--tune", action="store_true", help="search the family's grid, refitting features per fold")
     _add_feature_options(command)
 
+    command = add_command(classify)
+    command.add_argument("table")
+    command.add_argument("--id", required=True, help="a column with a unique key")
+    command.add_argument("--text", required=True)
+    command.add_argument("--class", required=True, dest="class_column")
+    command.add_argument("--model", required=True)
+    command.add_argument("--output", help="folder to publish the scored rows in")
+    command.add_argument("--stop-words", help=STOP_WORDS_HELP)
+
     command = add_command(score)
     command.add_argument("messages", help="Parquet with message_id, review_id and review")
     command.add_argument("--model", required=True)
@@ -230,4 +264,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reeltone").setLevel(logging.INFO)
-    options.action(start_session(), options).show(options.show, truncate=100)
+    result = options.action(start_session(), options)
+    if result is not None:
+        result.show(options.show, truncate=100)

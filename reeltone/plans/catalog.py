@@ -5,9 +5,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from reeltone.plans import classification, cleaning, corpus, embeddings, files, scoring, streams, study, terms, tuning
+from reeltone.plans import (
+    classification,
+    cleaning,
+    corpus,
+    embeddings,
+    files,
+    own_classes,
+    scoring,
+    streams,
+    study,
+    terms,
+    tuning,
+)
 
-MODULES = (study, files, corpus, cleaning, terms, embeddings, classification, tuning, scoring, streams)
+MODULES = (study, files, corpus, cleaning, terms, embeddings, classification, own_classes, tuning, scoring, streams)
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -21,6 +21,7 @@ from reeltone.operators.examples import Examples
 from reeltone.operators.families import BOOSTED, FAMILIES, FOREST, LOGISTIC, TREE, penalised_logistic
 from reeltone.operators.features import FEATURE_MODES, fit_count_idf, fit_counts, fit_hashed_idf, fit_word_vectors
 from reeltone.operators.hashing import NARROW_BUCKETS, bucket_frequencies
+from reeltone.operators.stages import verdict_columns
 from reeltone.operators.transfer import classify_per_encoder
 from reeltone.plans.inputs import split_reviews, term_examples, word_vector_examples
 from reeltone.plans.terms import NETWORK_TERMS
@@ -150,9 +151,10 @@ def cross_validate_logistic(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def classify_sentences(spark: SparkSession, model: PipelineModel, sentences: Sequence[str]) -> DataFrame:
-    """(sentence, p_positive, predicted) for each distinct typed-in sentence."""
+    """Each distinct typed-in sentence with its probability and its predicted class."""
     typed = literal_table(spark, [(text, text) for text in dict.fromkeys(sentences)], "sentence STRING, review STRING")
-    return model.transform(typed).select("sentence", "p_positive", "predicted")
+    scored = model.transform(typed)
+    return scored.select("sentence", *verdict_columns(scored))
 
 
 def predict_sample_sentences(
@@ -181,7 +183,7 @@ def score_messages(messages: DataFrame, model_folder: str, output: str) -> DataF
     model = load_model(messages.sparkSession, model_folder)
     ids = ["message_id", "review_id"]
     scored = model.transform(messages.select(*ids, "review")).dropDuplicates(ids)
-    return publish(scored.select(*ids, "n_terms", "p_positive", "predicted"), output)
+    return publish(scored.select(*ids, "n_terms", *verdict_columns(scored)), output)
 
 
 def score_with_saved_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

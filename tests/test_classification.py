@@ -1,6 +1,7 @@
 """Trained models: held-out accuracy, recomputation in NumPy, leaks, saving, and corpora with nothing to learn."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
@@ -16,7 +17,8 @@ from reeltone.operators import dense_network
 from reeltone.operators.boosting import round_curve
 from reeltone.operators.dense_network import DenseNetwork, Training
 from reeltone.operators.families import BOOSTED, FAMILIES, FOREST, LOGISTIC, TREE
-from reeltone.operators.features import FEATURE_MODES, feature_fitter, fit_count_idf, fit_counts
+from reeltone.operators.features import FEATURE_MODES, feature_fitter, fit_count_idf, fit_counts, fit_word_vectors
+from reeltone.operators.negative_sampling import SkipGram
 from reeltone.plans import classification, corpus_sql, files, terms_sql
 from reeltone.plans.inputs import split_reviews, term_examples, word_vector_examples
 from reeltone.sources.models import load_model, save_model
@@ -319,3 +321,28 @@ def test_network_gradient_matches_finite_differences():
 def test_unknown_feature_mode_is_refused():
     with pytest.raises(ValueError, match="bag_of_tricks"):
         feature_fitter("bag_of_tricks")
+
+
+def test_forest_and_network_do_not_depend_on_the_number_of_cores(spark, small_tables, monkeypatch):
+    monkeypatch.setattr("reeltone.plans.classification.NETWORK_ROWS_PER_TASK", 30)
+    scores = []
+    for cores in (2, 7):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        terms = replace(term_examples(spark, small_tables), least_rows_per_task=30)
+        examples = terms.with_features(partial(fit_word_vectors, settings=SkipGram(least_terms_per_task=2000)))
+        forest = examples.scored(examples.fit(FOREST.estimator()))
+        both = [*forest.collect(), *classification.train_dense_network(spark, small_tables).collect()]
+        scores.append([p_positive for _, p_positive in sorted((row.review_id, row.p_positive) for row in both)])
+    assert examples.n_tasks == 4 and scores[0] == pytest.approx(scores[1], abs=1e-4)
+
+
+def test_a_large_corpus_is_learned_without_cleaning_and_its_accuracy_is_reported(spark, large_tables, caplog):
+    caplog.set_level("INFO", "reeltone")
+    accuracy = held_out_accuracy(classification.classify_uncleaned(spark, large_tables).collect())
+    (reported,) = re.findall(r"Test accuracy of \w+: ([\d.]+)", caplog.text)
+    assert accuracy >= 0.65 and float(reported) == pytest.approx(accuracy)
+
+
+def test_a_large_corpus_gets_both_sample_sentences_right(spark, large_tables):
+    verdicts = sorted(classification.predict_sample_sentences(spark, large_tables).collect())
+    assert [row.predicted for row in verdicts] == ["positive", "negative"]

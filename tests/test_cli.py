@@ -6,6 +6,7 @@ import pytest
 
 from reeltone.cli import WATCH_NEEDS, main
 from reeltone.plans.catalog import ready_made_jobs
+from reeltone.runtime import literal_table
 from reeltone.sources.stored import read_published
 from tests.made_up import as_csv, separable_records
 
@@ -46,6 +47,24 @@ def test_a_job_is_run_and_published(spark, run, separable_tables, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == len(printed)
 
 
+def test_a_job_keeps_its_own_files_and_a_plain_reader_sees_only_the_last_run(
+    spark, run, capsys, separable_tables, tmp_path
+):
+    for _ in range(2):
+        run("run", "export_reviews_tsv", "--tables", separable_tables, "--output", tmp_path)
+    main(["locate", str(tmp_path)])
+    assert spark.read.csv(capsys.readouterr().out.strip(), sep="\t", header=True).count() == 325
+    assert read_published(spark, str(tmp_path / "_result")).count() == 325
+
+
+def test_a_table_is_classified_under_its_own_names(spark, run, tmp_path):
+    rows = [(n, text, int(sentiment == "positive")) for n, (text, sentiment) in enumerate(separable_records(200, 4))]
+    literal_table(spark, rows, "n INT, said STRING, liked INT").write.parquet(str(tmp_path / "table"))
+    run("classify", tmp_path / "table", "--id=n", "--text=said", "--class=liked", "--model", tmp_path / "model")
+    printed = run("predict", *(text for _, text, _ in rows[:6]), "--model", tmp_path / "model")
+    assert {row[0][:50]: row[-1] for row in printed} == {text[:50]: str(liked) for _, text, liked in rows[:6]}
+
+
 def test_files_are_converted_and_classified(spark, run, csv_folder, tmp_path):
     run("convert", csv_folder, tmp_path / "tsv")
     run("classify-tsv", tmp_path / "tsv", "--output", tmp_path / "scored")
@@ -68,6 +87,8 @@ def test_a_search_is_stopped_and_resumed(run, separable_tables, tmp_path, monkey
     command = ["search", "tree", "--tables", separable_tables, "--folder", tmp_path, "--features", "count_idf"]
     assert [row[2] for row in run(*command, "--max-trials", 2)] == ["2", "2"]
     assert [row[:3] for row in run(*command)] == [["1", '{"max_depth": 2}', "5"], ["0", '{"max_depth": 0}', "5"]]
+    with pytest.raises(ValueError, match="new folder"):
+        run(*command, "--no-cleaning")
 
 
 def test_a_tuned_model_is_saved(run, separable_tables, tmp_path, monkeypatch):
