@@ -8,6 +8,7 @@ Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -193,8 +194,9 @@ def compile_merges(
     )
 
 
+@lru_cache(maxsize=2)
 def compile_tokenizer(path: str, special_tokens: bool = True) -> Automaton:
-    """Compile a byte-level BPE file of the tokenizers library, read from the local disk.
+    """Compile a byte-level BPE file of the tokenizers library. It is read from the local disk, once.
 
     Without `special_tokens`, a string such as <|endoftext|> in a text is encoded as ordinary text.
     """

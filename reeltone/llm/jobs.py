@@ -11,7 +11,7 @@ from reeltone.llm import chat, jaccard_join, lsh_forest, packing, pii, quality,
 from reeltone.llm.arrays import flat_values
 from reeltone.llm.frames import KeyedTable, fingerprint, stored
 from reeltone.llm.pii_patterns import KINDS
-from reeltone.llm.tokenization import Tokenizer
+from reeltone.llm.tokenization import load_tokenizer
 from reeltone.llm.url_filter import ALLOW, BLOCK, Rule
 from reeltone.runtime import spread
 
@@ -60,7 +60,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = Tokenizer.from_file(spark)
+    tokenizer = load_tokenizer(spark)
     encoded = read_documents(spark, tables).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
     return encoded.select(
         "doc_id",
@@ -99,7 +99,7 @@ def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pack_corpus(documents: DataFrame) -> DataFrame:
-    return packing.pack_documents(documents, Tokenizer.from_file(documents.sparkSession), END_OF_DOCUMENT)
+    return packing.pack_documents(documents, load_tokenizer(documents.sparkSession), END_OF_DOCUMENT)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -65,8 +65,8 @@ WITH RECURSIVE split AS (
 ), shingles AS (
     SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size
     FROM (
-        SELECT DISTINCT doc_id,
-               unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        SELECT DISTINCT doc_id, unnest(
+            [array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
         FROM split
     )
 ), links AS (

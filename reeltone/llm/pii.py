@@ -113,6 +113,7 @@ def _some_place(text: Column) -> Column:
 
 
 def _sample(passages: DataFrame, count: int) -> list:
-    """At most `count` distinct passages, the same on every run. A text with many copies counts once."""
-    distinct = passages.where(F.col("passage") != "").distinct()
-    return distinct.orderBy(F.xxhash64(*passages.columns), *passages.columns).take(count)
+    """At most `count` distinct passages, the same on every run. Only a few times as many leave their tasks."""
+    lot = F.pmod(F.xxhash64(*passages.columns), F.lit(max(passages.count(), 1)))
+    drawn = passages.where((lot < 4 * count) & (F.col("passage") != "")).distinct()
+    return drawn.orderBy(lot, *passages.columns).take(count)

@@ -41,7 +41,7 @@ OUTLINE_COLUMNS = (
 def extract_main_text(
     pages: DataFrame, threshold: float = THRESHOLD, key: str = "page_id", url: str = "url", html: str = "html"
 ) -> DataFrame:
-    """For each row: its key, its URL, and as `text` the blocks whose branches have an importance of `threshold` or more.
+    """For each row: its key, its URL, and as `text` the blocks whose branches reach an importance of `threshold`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space
     in page order. Null or empty HTML gives the empty text, and broken markup is read as far as it goes. Pages with a
@@ -160,7 +160,8 @@ def _allowed_by_markup(nodes: list[dict], worth: list[float]) -> list[bool]:
     parents = [node["parent"] for node in nodes]
     headlines, totals = _branch_sums(parents, [node["has_headline"] for node in nodes]), _branch_sums(parents, worth)
     is_wrapper = [headline and total > totals[0] / 2 for headline, total in zip(headlines, totals)]
-    allowed = _with_ancestors(parents, [node["marking"] != FURNITURE or wraps for node, wraps in zip(nodes, is_wrapper)])
+    is_content = [node["marking"] != FURNITURE or wraps for node, wraps in zip(nodes, is_wrapper)]
+    allowed = _with_ancestors(parents, is_content)
 
     totals = _branch_sums(parents, [amount * kept for amount, kept in zip(worth, allowed)])
     for marking in (ARTICLE, MAIN):

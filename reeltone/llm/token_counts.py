@@ -6,17 +6,16 @@ where the one that runs into it began.
 """
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reeltone.llm.arrays import list_array
 from reeltone.llm.frames import stored
+from reeltone.sources.filesystem import read_range
 
 BLOCK_TOKENS = 4 << 20
 BLOCKS_PER_TASK = 16
@@ -69,7 +68,7 @@ def _find_ends(blocks: DataFrame, end_id: int, dtype: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, file_tokens, first, size in zip(*batch.to_pydict().values()):
-                tokens = np.frombuffer(_read_range(file, first * width, size * width), dtype, size)
+                tokens = np.frombuffer(read_range(file, first * width, size * width), dtype, size)
                 ends = first + np.flatnonzero(tokens == end_id)
                 if first + size == file_tokens and tokens[-1] != end_id:
                     ends = np.append(ends, file_tokens)
@@ -81,11 +80,3 @@ def _find_ends(blocks: DataFrame, end_id: int, dtype: str) -> DataFrame:
     return blocks.mapInArrow(
         scan, "file STRING, file_tokens BIGINT, first BIGINT, n_ends BIGINT, last_end BIGINT, ends ARRAY<BIGINT>"
     )
-
-
-def _read_range(file: str, start: int, size: int) -> bytes:
-    """Read part of a file, which Spark's readers cannot. Arrow reaches it with the executor's own credentials."""
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", file, re.DOTALL).groups("")
-    system, root = FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/")
-    with system.open_input_file(root.rstrip("/") + path) as stream:
-        return stream.read_at(size, start)

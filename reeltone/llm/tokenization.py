@@ -20,12 +20,6 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, automaton: Automaton):
         self._tables = spark.sparkContext.broadcast(vars(automaton))
 
-    @classmethod
-    def from_file(cls, spark: SparkSession, path: str | None = None, special_tokens: bool = True) -> "Tokenizer":
-        """Compile the file at `path`; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        return cls(spark, compile_tokenizer(path, special_tokens))
-
     @property
     def automaton(self) -> Automaton:
         """For use inside tasks."""
@@ -57,3 +51,9 @@ class Tokenizer:
             return pa.concat_arrays([automaton.decode(*flat_values(lists[part], missing=-1)) for part in parts])
 
         return decode_ids(token_ids)
+
+
+def load_tokenizer(spark: SparkSession, path: str | None = None, special_tokens: bool = True) -> Tokenizer:
+    """Compile the file at `path`; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    return Tokenizer(spark, compile_tokenizer(path, special_tokens))
