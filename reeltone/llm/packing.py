@@ -100,9 +100,10 @@ def pack_documents(
     """
 
     def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[_Pool]:
+        automaton = tokenizer.unpack()
         for batch in batches:
             for part in text_slices(batch["text"]):
-                ids, offsets = tokenizer.automaton.encode(batch["text"][part])
+                ids, offsets = automaton.encode(batch["text"][part])
                 yield _Pool(batch["key"][part], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
 
     rows = documents.select(F.col(key).cast("long").alias("key"), F.make_valid_utf8(text).alias("text"))

@@ -1,6 +1,8 @@
 """Encoding and decoding columns with a tokenization automaton. Neither shuffles anything."""
 
 import os
+import pickle
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,17 @@ IDS_AT_ONCE = 1 << 20
 
 
 class Tokenizer:
-    """A compiled automaton, sent once to every executor. Its size depends on the vocabulary and not on the data."""
+    """A compiled automaton, sent once to every executor.
+
+    Its size depends on the vocabulary and not on the data. The tables are sparse, so they travel compressed.
+    """
 
     def __init__(self, spark: SparkSession, automaton: Automaton):
-        self._tables = spark.sparkContext.broadcast(vars(automaton))
+        self._tables = spark.sparkContext.broadcast(zlib.compress(pickle.dumps(vars(automaton)), 1))
 
-    @property
-    def automaton(self) -> Automaton:
+    def unpack(self) -> Automaton:
         """For use inside tasks."""
-        return Automaton(**self._tables.value)
+        return Automaton(**pickle.loads(zlib.decompress(self._tables.value)))
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, with none added, truncated or padded. Null and empty texts give no ids.
@@ -33,7 +37,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            automaton = self.automaton
+            automaton = self.unpack()
             return pa.concat_arrays([list_array(*automaton.encode(texts[part])) for part in text_slices(texts)])
 
         return encode_texts(F.make_valid_utf8(text))
@@ -46,7 +50,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            automaton = self.automaton
+            automaton = self.unpack()
             parts = slices(np.diff(lists.offsets), IDS_AT_ONCE)
             return pa.concat_arrays([automaton.decode(*flat_values(lists[part], missing=-1)) for part in parts])
 
