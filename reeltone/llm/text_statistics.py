@@ -24,23 +24,24 @@ def text_statistics(text: Column) -> Column:
     n_echo_words      words that equal the word before
     """
 
-    def counts(whole: Column, words: Column, lines: Column) -> Column:
+    def counts(words: Column, spaced: Column, lines: Column) -> Column:
         fields = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(whole, F.lit(f"[{SYMBOLS}]")),
+            "word_chars": F.length(spaced) - F.size(words),
+            "n_symbols": F.regexp_count(spaced, F.lit(f"[{SYMBOLS}]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _let(_repeated_words, _windows(words)),
             "n_lines": F.size(lines),
-            "n_capital_words": _count_words(words, r"\p{Lu}\p{Lu}"),
-            "n_bare_words": _count_words(words, r"[\p{P}\p{S}]++(?![^ ])"),
+            "n_capital_words": F.regexp_count(spaced, F.lit(r" \p{Lu}\p{Lu}")),
+            "n_bare_words": F.regexp_count(spaced, F.lit(r" [\p{P}\p{S}]++(?![^ ])")),
             "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
     whole = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    return _let(counts, whole, F.regexp_extract_all(whole, F.lit(WORD), 0), lines)
+    found = F.regexp_extract_all(whole, F.lit(WORD), 0)
+    return _let(lambda words: _let(counts, words, F.concat_ws(" ", F.lit(""), words), lines), found)
 
 
 def _let(body: Callable[..., Column], *values: Column) -> Column:
@@ -49,13 +50,14 @@ def _let(body: Callable[..., Column], *values: Column) -> Column:
     return F.transform(F.array(bound), lambda row: body(*(row[f"v{n}"] for n in range(len(values)))))[0]
 
 
-def _count_words(words: Column, beginning: str) -> Column:
-    return F.regexp_count(F.concat_ws(" ", F.lit(""), words), F.lit(f" {beginning}"))
+def _windows(words: Column) -> Column:
+    """A 64-bit hash of each run of five words, built from runs of two and of four."""
 
+    def extended(runs: Column, by: int) -> Column:
+        return _let(lambda own: F.zip_with(own, F.slice(own, by + 1, F.size(own)), lambda a, b: F.xxhash64(a, b)), runs)
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, place: F.concat_ws(" ", F.slice(words, place + 1, WINDOW_WORDS)))
+    fives = extended(extended(extended(words, 1), 2), 1)
+    return F.slice(fives, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
 
 
 def _repeated_words(windows: Column) -> Column:
