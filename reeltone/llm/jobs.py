@@ -60,13 +60,12 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = load_tokenizer(spark)
-    encoded = read_documents(spark, tables).select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    trip = load_tokenizer(spark).round_trip(F.col("text"))
+    return read_documents(spark, tables).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.size(trip.ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", trip.ids.cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(trip.text, 256).alias("decoded_sha256"),
     )
 
 

@@ -37,8 +37,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode_texts(texts: pa.Array) -> pa.Array:
-            automaton = self.unpack()
-            return pa.concat_arrays([list_array(*automaton.encode(texts[part])) for part in text_slices(texts)])
+            return _encoded(self.unpack(), texts)
 
         return encode_texts(F.make_valid_utf8(text))
 
@@ -50,14 +49,32 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            automaton = self.unpack()
-            parts = slices(np.diff(lists.offsets), IDS_AT_ONCE)
-            return pa.concat_arrays([automaton.decode(*flat_values(lists[part], missing=-1)) for part in parts])
+            return _decoded(self.unpack(), lists)
 
         return decode_ids(token_ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the `ids` from `encode` and the `text` from `decode`. Nesting those two would encode twice."""
+
+        @F.arrow_udf("struct<ids: array<int>, text: string>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            automaton = self.unpack()
+            lists = _encoded(automaton, texts)
+            return pa.StructArray.from_arrays([lists, _decoded(automaton, lists)], ["ids", "text"])
+
+        return encode_and_decode(F.make_valid_utf8(text))
+
 
 def load_tokenizer(spark: SparkSession, path: str | None = None, special_tokens: bool = True) -> Tokenizer:
     """Compile the file at `path`; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     return Tokenizer(spark, compile_tokenizer(path, special_tokens))
+
+
+def _encoded(automaton: Automaton, texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([list_array(*automaton.encode(texts[part])) for part in text_slices(texts)])
+
+
+def _decoded(automaton: Automaton, lists: pa.Array) -> pa.Array:
+    parts = slices(np.diff(lists.offsets), IDS_AT_ONCE)
+    return pa.concat_arrays([automaton.decode(*flat_values(lists[part], missing=-1)) for part in parts])
