@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for number, renaming in reversed(list(enumerate(rounds))):
         component = F.struct(F.lit(number).alias("round"), "name")
         if number + 1 < len(rounds):
-            later = labels.select(F.col("node").alias("name"), "component")
-            renaming, component = renaming.join(later, "name", "left"), F.coalesce("component", component)
+            followers = renaming.groupBy(F.col("name").alias("node")).count()
+            later = KeyedTable(stored(labels.join(followers, "node"), "labels"), "node", "count")
+            renaming = later.attach(renaming, F.col("name"), "later", F.col("node"))
+            component = F.coalesce("later.component", component)
         labels = renaming.select("node", component.alias("component"))
     return labels

@@ -13,7 +13,6 @@ from reeltone.llm.frames import KeyedTable, fingerprint, stored
 from reeltone.llm.pii_patterns import KINDS
 from reeltone.llm.tokenization import load_tokenizer
 from reeltone.llm.url_filter import ALLOW, BLOCK, Rule
-from reeltone.runtime import spread
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -31,15 +30,18 @@ URL_RULES = (
 )
 END_OF_DOCUMENT = 1
 QUERY_SPACING = 100
+SMALL_TABLE_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents, laid out for work on their text."""
-    return spread(read_table(spark, tables, "documents"), "doc_id")
+def read_texts(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
+    """A whole table, laid out for work on its text. Only one too small to occupy all cores is shuffled for that."""
+    rows = read_table(spark, tables, name)
+    is_small = rows.offset(SMALL_TABLE_ROWS).isEmpty()
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0]) if is_small else rows
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -61,7 +63,7 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     trip = load_tokenizer(spark).round_trip(F.col("text"))
-    return read_documents(spark, tables).select(
+    return read_texts(spark, tables).select(
         "doc_id",
         F.size(trip.ids).cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", trip.ids.cast("array<string>")), 256).alias("ids_sha256"),
@@ -72,7 +74,7 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's spans of personal data, with counts and a digest of those that the patterns vouch for."""
     tagger = pii.bootstrap_tagger(read_table(spark, tables, "documents"))
-    found = read_documents(spark, tables).select("doc_id", pii.personal_data(F.col("text"), tagger).alias("spans"))
+    found = read_texts(spark, tables).select("doc_id", pii.personal_data(F.col("text"), tagger).alias("spans"))
     certain = F.filter("spans", lambda span: span.by_pattern)
 
     def count(kind: str) -> Column:
@@ -89,7 +91,7 @@ def personal_data_report(spark: SparkSession, tables: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's statistics, and whether it passes the base rules and is typical of its language and source."""
     leading = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept distance"
-    return quality.judge_documents(read_documents(spark, tables)).select(leading.split())
+    return quality.judge_documents(read_texts(spark, tables)).select(leading.split())
 
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
@@ -121,7 +123,7 @@ def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Every page's article, without what its site puts around it."""
-    pages = spread(read_table(spark, tables, "pages"), "page_id")
+    pages = read_texts(spark, tables, "pages")
     return style_tree.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -133,7 +135,7 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_copy_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's class of near copies, and how many documents share four fifths of its five-word shingles."""
-    return jaccard_join.similarity_classes(read_documents(spark, tables))
+    return jaccard_join.similarity_classes(read_texts(spark, tables))
 
 
 def _listed(spans: Column, *fields: str) -> Column:

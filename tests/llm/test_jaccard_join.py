@@ -63,4 +63,4 @@ def test_a_long_chain_is_one_component_after_few_rounds(spark, written_plans):
     labels = connected_components(literal_table(spark, edges, "a BIGINT, b BIGINT"))
     members = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in members) == [list(range(201)), [500, 501]]
-    assert len(written_plans) <= 2 * 10
+    assert len(written_plans) <= 3 * 10
