@@ -51,7 +51,7 @@ STAGES = [("quality", filter_quality), ("near_duplicates", deduplicate), ("pii",
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in `sf_dir`. Each result is written to the shared folder and read back."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = jobs.read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
