@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reeltone.sources.csv_records import read_records
 from reeltone.sources.stored import OutputFolder
 
 COMMA, TAB = ",", "\t"
@@ -47,9 +48,16 @@ def read_delimited(spark: SparkSession, folder: str, schema: str | StructType, s
 
 
 def read_untyped(spark: SparkSession, folder: str, separator: str = COMMA) -> DataFrame:
-    """Read files of unknown layout: names come from the header, every column is text, and empty fields are null."""
-    any_line_end = {name: value for name, value in READ_DIALECT.items() if name != "lineSep"}
-    return spark.read.options(**any_line_end, sep=separator).csv(OutputFolder(spark, folder).current())
+    """Read files of unknown layout: names come from the header, every column is text, and empty fields are null.
+
+    They may be of any size, since they are read in blocks.
+    """
+    path, dialect = OutputFolder(spark, folder).current(), READ_DIALECT | {"sep": separator}
+    any_line_end = {name: str(value) for name, value in dialect.items() if name != "lineSep"}
+    names = spark.read.options(**any_line_end).csv(path).columns
+    files = spark.read.format("binaryFile").load(path).select(F.lit(0).alias("file_id"), "path", "length")
+    fields = F.from_csv("record", ", ".join(f"field{n} STRING" for n in range(len(names))), any_line_end)
+    return read_records(files).select(fields.alias("fields")).select("fields.*").toDF(*names)
 
 
 def _column(name: str) -> Column:

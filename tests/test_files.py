@@ -239,3 +239,11 @@ def test_kinds_follow_from_all_values(spark, tmp_path):
     table = delimited.read_inferred(spark, str(tmp_path))
     assert table.dtypes == [(name, kind) for name, (_, kind) in columns.items()]
     assert table.toArrow()["moment"][1].as_py() == datetime(2024, 1, 31, 1, 2, 3, 4, UTC)
+
+
+def test_a_file_of_unknown_layout_is_read_exactly_in_blocks(spark, tmp_path, block_bytes):
+    draw = random.Random(5)
+    records = [(hostile_value(draw), hostile_value(draw)) for _ in range(300)]
+    (tmp_path / "unknown.csv").write_bytes(as_csv(records))
+    found = delimited.read_untyped(spark, str(tmp_path)).collect()
+    assert Counter(map(tuple, found)) == Counter((one or None, other or None) for one, other in records)
