@@ -116,7 +116,9 @@ class Forest(Family):
     grid = TREE_GRID | {"n_trees": (20, 60), "impurity": IMPURITIES}
 
     def _build(self, n_trees, impurity, **shape):
-        return RandomForestClassifier(numTrees=n_trees, impurity=impurity, **_tree_parameters(**shape))
+        # Remembering each row's node spares sending all trees to the tasks and walking them again at every level.
+        remembered = {"cacheNodeIds": True, "checkpointInterval": -1}
+        return RandomForestClassifier(numTrees=n_trees, impurity=impurity, **remembered, **_tree_parameters(**shape))
 
 
 class Boosted(Family):
