@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.arrays import text_slices
 from reeltone.llm.pii_examples import PASSAGE_CHARS, planted_examples
-from reeltone.llm.pii_patterns import KINDS, Span, pattern_spans
+from reeltone.llm.pii_patterns import KINDS, Span, could_be, pattern_spans
 from reeltone.llm.tagger import Tagger, train_tagger
 
 SAMPLE_PASSAGES = 6_000
-SHORTEST_SPAN = 7
 SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 Finding = tuple[str, int, int, bool]
 
@@ -55,22 +54,22 @@ def bootstrap_tagger(documents: DataFrame, sample_passages: int = SAMPLE_PASSAGE
     return train_tagger(planted_examples(sample, 2 * SAMPLE_PASSAGES), KINDS)
 
 
-def personal_data(text: Column, tagger: Tagger, shortest: int = SHORTEST_SPAN) -> Column:
+def personal_data(text: Column, tagger: Tagger) -> Column:
     """Each whole text's spans of personal data: kind, start and end in code points, and whether a pattern found it.
 
-    Every pattern span is listed. The tagger adds those of its own that have `shortest` characters or more and overlap
-    none of them. The order is by start, then by kind as in `KINDS`. Null and empty texts have no spans, and equal texts
-    have equal ones.
+    Every pattern span is listed. The tagger adds those of its own that overlap none of them and `could_be` of their
+    kind. The order is by start, then by kind as in `KINDS`. Null and empty texts have no spans, and equal texts have
+    equal ones. No other column is read.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, by_pattern: boolean>>")
     def find_personal_data(texts: pa.Array) -> pa.Array:
-        return pa.array((spans for _, spans in _scan(texts, tagger, shortest)), pa.list_(SPAN))
+        return pa.array((spans for _, spans in _scan(texts, tagger)), pa.list_(SPAN))
 
     return find_personal_data(F.make_valid_utf8(text))
 
 
-def redacted(text: Column, tagger: Tagger, shortest: int = SHORTEST_SPAN) -> Column:
+def redacted(text: Column, tagger: Tagger) -> Column:
     """The text with each of its `personal_data` spans replaced by its kind, such as [EMAIL]. Null stays null.
 
     Overlapping spans are replaced together, under the first one's kind.
@@ -78,17 +77,17 @@ def redacted(text: Column, tagger: Tagger, shortest: int = SHORTEST_SPAN) -> Col
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
-        changed = (_replace_spans(whole, spans) if spans else None for whole, spans in _scan(texts, tagger, shortest))
+        changed = (_replace_spans(whole, spans) if spans else None for whole, spans in _scan(texts, tagger))
         return pa.array(changed, pa.string())
 
     return F.coalesce(redact(F.make_valid_utf8(text)), text)
 
 
-def _scan(texts: pa.Array, tagger: Tagger, shortest: int) -> Iterator[tuple[str | None, list[Finding]]]:
+def _scan(texts: pa.Array, tagger: Tagger) -> Iterator[tuple[str | None, list[Finding]]]:
     for part in text_slices(texts):
         for whole, learned in zip(texts[part].to_pylist(), tagger.find_spans(texts[part])):
-            long_enough = [(start, end, kind) for start, end, kind in learned if end - start >= shortest]
-            yield whole, _combine(pattern_spans(whole or ""), long_enough)
+            plausible = [(start, end, kind) for start, end, kind in learned if could_be(kind, whole[start:end])]
+            yield whole, _combine(pattern_spans(whole or ""), plausible)
 
 
 def _combine(certain: list[Span], learned: list[Span]) -> list[Finding]:

@@ -43,6 +43,7 @@ DECOYS = (
     *("####-##-##", "##/##/####", "##.##.####", "####-####", "{n}-{n}", "##:##", "##:##:##", "(####)", "+{n}", "[{n}]"),
     *("{x}{x}{x}{x}{x}{x}{x}{x}", '"{x}{x}{x}{x}{x}{x}{x}{x}{x}{x}"', "{w}={x}{x}{x}{x}", "^^^^^^^^^^^^^^^^^^^^"),
     *("@{w}", "{w}.{t}", "https://{w}.{t}/{w}", "({w})", "[{w}]", "{w}-{w}", "{w}_{w}", "{w}{n}", "{p}", "{p}{p}{p}"),
+    *("{w}.{w}", "{W}.{w}", "{w}.{w}.{t}", "{w},{w}"),
 )
 TOP_LEVEL_DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
 PLAIN_PASSAGE = "Please write or call when the parcel is at the door, and we will send the rest of it."

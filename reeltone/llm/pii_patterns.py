@@ -23,6 +23,18 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# The least that a value of each kind has in any spelling.
+_TRACES = {
+    "email": re.compile(r"@|\Wat\W", re.IGNORECASE),
+    "ip": re.compile(r"(?:[.:]\w*+){3}"),
+    "card": re.compile(r"(?:[0-9]\W*+){12}"),
+    "phone": re.compile(r"(?:[0-9]\W*+){7}"),
+}
+
+
+def could_be(kind: str, value: str) -> bool:
+    """False for a value that lacks what its kind always has, such as an address without any form of at sign."""
+    return kind not in _TRACES or bool(_TRACES[kind].search(value))
 
 
 def pattern_spans(text: str) -> list[Span]:
