@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are worked on this many bytes at a time, which bounds a task's memory whatever the size of Spark's batches.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,14 +1,9 @@
 """Each training-data operator applied to a folder of tables, as a job of the form `job(spark, tables)`."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.llm import chat, jaccard_join, lsh_forest, packing, pii, quality, style_tree, url_filter
-from reeltone.llm.arrays import flat_values
 from reeltone.llm.frames import KeyedTable, fingerprint, stored
 from reeltone.llm.pii_patterns import KINDS
 from reeltone.llm.tokenization import load_tokenizer
@@ -96,23 +91,14 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return with_checksums(pack_corpus(read_table(spark, tables, "documents"))).drop("token_ids")
+    return pack_corpus(read_table(spark, tables, "documents")).drop("token_bytes")
 
 
 def pack_corpus(documents: DataFrame) -> DataFrame:
-    return packing.pack_documents(documents, load_tokenizer(documents.sparkSession), END_OF_DOCUMENT)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces of `pack_corpus`, each with the CRC-32 of its ids as little-endian 32-bit numbers."""
-
-    @F.arrow_udf("long")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, offsets = flat_values(lists, missing=0)
-        return pa.array([zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)], pa.int64())
-
-    place = ["doc_id", "start", "length", checksum("token_ids").alias("ids_crc32")]
-    return pieces.select(*place, F.col("total_tokens").alias("doc_tokens"), "sequence_id", "offset", "token_ids")
+    """The documents' pieces under the default vocabulary, each with the CRC-32 of its `token_bytes`."""
+    pieces = packing.pack_documents(documents, load_tokenizer(documents.sparkSession), END_OF_DOCUMENT)
+    checksum, size = F.crc32("token_bytes").alias("ids_crc32"), F.col("total_tokens").alias("doc_tokens")
+    return pieces.select("doc_id", "start", "length", checksum, size, "sequence_id", "offset", "token_bytes")
 
 
 def chat_perspectives(spark: SparkSession, tables: str) -> DataFrame:

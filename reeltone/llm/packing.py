@@ -18,14 +18,23 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.arrays import flat_values, list_array, offsets_of, ranges, slices, text_slices
+from reeltone.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    flat_values,
+    list_array,
+    offsets_of,
+    ranges,
+    slices,
+    text_slices,
+)
 from reeltone.llm.tokenization import Tokenizer
 
-POOL_TOKENS = 2 << 20
+POOL_TOKENS = 1 << 20
 SEQUENCES_PER_TASK = 1 << 33
 PIECE_COLUMNS = (
     "key BIGINT, start BIGINT, length BIGINT, total_tokens BIGINT, sequence_id BIGINT, offset BIGINT,"
-    " loss_tokens BIGINT, token_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+    " loss_tokens BIGINT, token_bytes BINARY, loss_mask ARRAY<BOOLEAN>"
 )
 
 
@@ -62,10 +71,11 @@ def pack_examples(
 ) -> DataFrame:
     """One row per piece of the tokenized examples, with its place in its example and in its sequence.
 
-    Every id lies in exactly one piece; `start` and `offset` count the ids before it in the example and in the
-    sequence. An example with null or no ids gives no piece, and a null id becomes 0. Where the mask is null or too
-    short, tokens bear loss. Rows with null or repeated integer keys are packed like any other, and of two equally good
-    pieces the one with the smaller key goes first. Other columns are not read.
+    Every id lies in exactly one piece's `token_bytes`, as a little-endian 32-bit number; `start` and `offset` count the
+    ids before the piece in its example and in its sequence. An example with null or no ids gives no piece, and a null
+    id becomes 0. Where the mask is null or too short, tokens bear loss. Rows with null or repeated integer keys are
+    packed like any other, and of two equally good pieces the one with the smaller key goes first. Other columns are not
+    read.
     """
 
     def pools(batches: Iterable[pa.RecordBatch]) -> Iterator[_Pool]:
@@ -113,19 +123,24 @@ def pack_documents(
 
 def assemble_sequences(pieces: DataFrame, width: int, pad_id: int) -> DataFrame:
     """One row per sequence, with `input_ids`, `segment_ids` from 1 and `loss_mask`. Padding is segment 0."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "token_ids", "loss_mask")))
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "token_bytes", "loss_mask")))
+
+    @F.arrow_udf("array<int>")
+    def joined_ids(runs: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(runs.flatten())
+        return list_array(data.view("<i4"), offsets[offsets_of(runs.value_lengths())] // 4)
 
     def repeated(value: Column, part: Column) -> Column:
-        return F.array_repeat(value, F.size(part.token_ids))
+        return F.array_repeat(value, part["length"].cast("int"))
 
-    def padded(runs: Column, filler: int | bool) -> Column:
-        return F.concat(F.flatten(runs), F.array_repeat(F.lit(filler), (width - F.sum("length")).cast("int")))
+    def padded(values: Column, filler: int | bool) -> Column:
+        return F.concat(values, F.array_repeat(F.lit(filler), (width - F.sum("length")).cast("int")))
 
     masks = F.transform(parts, lambda part: F.coalesce(part.loss_mask, repeated(F.lit(True), part)))
     return pieces.groupBy("sequence_id").agg(
-        padded(parts.token_ids, pad_id).alias("input_ids"),
-        padded(F.transform(parts, lambda part, index: repeated(index + 1, part)), 0).alias("segment_ids"),
-        padded(masks, False).alias("loss_mask"),
+        padded(joined_ids(parts.token_bytes), pad_id).alias("input_ids"),
+        padded(F.flatten(F.transform(parts, lambda part, index: repeated(index + 1, part))), 0).alias("segment_ids"),
+        padded(F.flatten(masks), False).alias("loss_mask"),
     )
 
 
@@ -189,7 +204,7 @@ def _pieces(pools: Iterable[_Pool], limits: Limits) -> Iterator[pa.RecordBatch]:
                 "sequence_id": first_sequence + sequence,
                 "offset": offset,
                 "loss_tokens": loss_before[end] - loss_before[start],
-                "token_ids": list_array(pool.ids[places], edges),
+                "token_bytes": binary_array(pool.ids[places].astype("<u4"), 4 * edges).cast(pa.binary()),
                 "loss_mask": no_masks if pool.mask is None else list_array(pool.mask[places], edges),
             }
         )

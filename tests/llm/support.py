@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -23,8 +24,12 @@ def prose(seed: int, n_words: int = 120) -> str:
     return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0] for word in words).strip()
 
 
+def ids_of(piece) -> list[int]:
+    return np.frombuffer(piece.token_bytes, "<u4").tolist()
+
+
 def documents_table(spark, texts, lang="en", source="web"):
-    rows = [(n, text, lang, source, text and len(text) or 0) for n, text in enumerate(texts)]
+    rows = [(n, text, lang, source, len(text or "")) for n, text in enumerate(texts)]
     return literal_table(spark, rows, SCHEMAS["documents"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from reeltone.llm import jobs
 from reeltone.llm.frames import stored
-from tests.llm.support import prose, write_corpus
+from tests.llm.support import ids_of, prose, write_corpus
 
 ODD_ROWS_KEPT = {"quality": 130, "near_duplicates": 79, "pii": 158, "packing": 158}
 
@@ -26,7 +26,7 @@ def test_every_stage_takes_effect_in_the_packed_tokens(spark, tmp_path, library_
     rows = [(key, text, "en", "web", len(text)) for key, text in (clean | planted).items()]
     ids = defaultdict(list)
     for piece in sorted(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows)).collect()):
-        ids[piece.doc_id] += piece.token_ids
+        ids[piece.doc_id] += ids_of(piece)
     texts = {key: library_tokenizer.decode(own[:-1]) for key, own in ids.items()}
     assert texts == clean | {64: f"{prose(64)} [EMAIL] {prose(65)}"}
 

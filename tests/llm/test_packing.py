@@ -11,7 +11,7 @@ from reeltone.llm import jobs
 from reeltone.llm.arrays import offsets_of
 from reeltone.llm.packing import Limits, assemble_sequences, pack_documents, pack_examples, place_pieces
 from reeltone.runtime import literal_table
-from tests.llm.support import FOLDERS, documents_table
+from tests.llm.support import FOLDERS, documents_table, ids_of
 from tests.support import physical_plan, read_rows
 
 EXAMPLE_SCHEMA = "example BIGINT, tokens ARRAY<INT>, learn ARRAY<BOOLEAN>"
@@ -49,7 +49,7 @@ def test_instruction_examples_stay_whole_within_all_limits(spark):
     table = literal_table(spark, examples, EXAMPLE_SCHEMA).coalesce(1)
     packed = pack_examples(table, "example", "tokens", "learn", limits)
     pieces = packed.collect()
-    assert sorted((piece.example, piece.token_ids, piece.loss_mask) for piece in pieces) == examples
+    assert sorted((piece.example, ids_of(piece), piece.loss_mask) for piece in pieces) == examples
     assert "Exchange" not in physical_plan(packed)
 
     sequences = assemble_sequences(packed, limits.tokens, pad_id=-1).collect()
@@ -77,7 +77,7 @@ def test_odd_examples_have_defined_pieces(spark):
     rows = [(1, None, None), (2, [], [True]), (None, [5, None], [False]), (4, [6] * 7, None), (4, [6] * 7, None)]
     table = literal_table(spark, rows, EXAMPLE_SCHEMA).selectExpr("*", "0 AS key", "0 AS ids", "0 AS offset")
     pieces = pack_examples(table, "example", "tokens", "learn", Limits(8, 8, 4)).collect()
-    found = Counter((piece.example, piece.start, tuple(piece.token_ids), piece.loss_tokens) for piece in pieces)
+    found = Counter((piece.example, piece.start, tuple(ids_of(piece)), piece.loss_tokens) for piece in pieces)
     assert found == {(None, 0, (5, 0), 1): 1, (4, 0, (6,) * 4, 4): 2, (4, 4, (6,) * 3, 3): 2}
 
 
