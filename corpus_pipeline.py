@@ -43,7 +43,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end-of-document id, and a long one is cut into several pieces.
     """
-    return jobs.with_checksums(jobs.pack_corpus(docs))
+    return jobs.pack_corpus(docs)
 
 
 STAGES = [("quality", filter_quality), ("near_duplicates", deduplicate), ("pii", redact), ("packing", pack)]
