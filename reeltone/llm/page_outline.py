@@ -50,6 +50,9 @@ class Node:
     key: int
     parent: int
     marking: int = PLAIN
+    # How often the page opens this box, or how many blocks this content node has.
+    count: int = 0
+    chars: int = 0
     link_chars: int = 0
     has_headline: bool = False
     layout: list[str] = field(default_factory=list)
@@ -77,7 +80,7 @@ class _Outliner(HTMLParser):
         self.index: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[int, str]] = []
         self.stack = [("", 0)]
-        self.open = dict.fromkeys(["a", "article", "h1", "p", "pre"], 0)
+        self.open = dict.fromkeys(["a", "article", "h1", "main", "p", "pre"], 0)
         self.n_unread = self.link_chars = 0
         self.pieces: list[str] = []
 
@@ -114,6 +117,7 @@ class _Outliner(HTMLParser):
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             index = self._child(self.stack[-1][1], "text")
             self.blocks.append((index, text))
+            self.nodes[index].chars += len(text)
             self.nodes[index].link_chars += 0 if self.open["h1"] else min(self.link_chars, len(text))
             self.nodes[index].has_headline |= self.open["h1"] > 0
         self.pieces, self.link_chars = [], 0
@@ -155,7 +159,7 @@ class _Outliner(HTMLParser):
         if not words.isdisjoint(FURNITURE_WORDS):
             return FURNITURE
         if tag == "header" or words == {"header"}:
-            return PLAIN if self.open["article"] else FURNITURE
+            return PLAIN if self.open["article"] or self.open["main"] else FURNITURE
         if tag in FURNITURE_TAGS:
             return FURNITURE
         return ARTICLE if tag == "article" else MAIN if "main" in (tag, attributes.get("role")) else PLAIN
@@ -164,4 +168,5 @@ class _Outliner(HTMLParser):
         index = self.index.setdefault((parent, label), len(self.nodes))
         if index == len(self.nodes):
             self.nodes.append(Node(digest(label, self.nodes[parent].key), parent, marking))
+        self.nodes[index].count += 1
         return index

@@ -31,9 +31,11 @@ UNSEEN_PAGES = 2
 ATTENUATION = 0.9
 # A branch that holds this share of its page's informative text is never removed.
 VITAL_SHARE = 0.25
+# Where no article is marked, the smallest box with the headline and this share of that text is taken for it.
+STORY_SHARE = 1 / 3
 OUTLINE_COLUMNS = (
     "keys ARRAY<BIGINT>, styles ARRAY<BIGINT>, features ARRAY<STRUCT<key: BIGINT, value: BIGINT>>,"
-    " nodes ARRAY<STRUCT<parent: INT, marking: INT, chars: BIGINT, link_chars: BIGINT, has_headline: BOOLEAN>>,"
+    " nodes ARRAY<STRUCT<parent: INT, marking: INT, count: INT, chars: INT, link_chars: INT, has_headline: BOOLEAN>>,"
     " blocks ARRAY<STRUCT<node: INT, text: STRING>>"
 )
 
@@ -76,14 +78,11 @@ def _outlines(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
     def describe(markup: str, site: str) -> tuple:
         nodes, blocks = outline(markup, site)
-        chars = [0] * len(nodes)
-        for index, text in blocks:
-            chars[index] += len(text)
         return (
             [node.key for node in nodes],
             [digest(" ".join(node.layout)) for node in nodes],
             sorted({(nodes[index].key, digest(re.sub("[0-9]+", "", text))) for index, text in blocks}),
-            [(node.parent, node.marking, size, node.link_chars, node.has_headline) for node, size in zip(nodes, chars)],
+            list(map(vars, nodes)),
             blocks,
         )
 
@@ -162,16 +161,37 @@ def _allowed_by_markup(nodes: list[dict], worth: list[float]) -> list[bool]:
     is_wrapper = [headline and total > totals[0] / 2 for headline, total in zip(headlines, totals)]
     is_content = [node["marking"] != FURNITURE or wraps for node, wraps in zip(nodes, is_wrapper)]
     allowed = _with_ancestors(parents, is_content)
-
     totals = _branch_sums(parents, [amount * kept for amount, kept in zip(worth, allowed)])
-    for marking in (ARTICLE, MAIN):
+
+    def within(marking: int) -> list[bool] | None:
         is_marked = [kept and node["marking"] == marking for node, kept in zip(nodes, allowed)]
         marked = [index for index, flag in enumerate(is_marked) if flag]
-        if any(headlines[index] or not 0 < totals[index] < VITAL_SHARE * totals[0] for index in marked):
-            is_outside = _with_ancestors(parents, [not flag for flag in is_marked])
-            leads_in = _branch_sums(parents, is_marked)
-            return [kept and (not out or leads > 0) for kept, out, leads in zip(allowed, is_outside, leads_in)]
-    return allowed
+        if not any(headlines[index] or not 0 < totals[index] < VITAL_SHARE * totals[0] for index in marked):
+            return None
+        return [kept and related for kept, related in zip(allowed, _above_or_below(parents, is_marked))]
+
+    return within(ARTICLE) or _without_records(nodes, within(MAIN) or allowed, totals)
+
+
+def _without_records(nodes: list[dict], allowed: list[bool], totals: list[float]) -> list[bool]:
+    """Rule out unmarked comments and teasers: repeated boxes of several blocks each, apart from the headline's text."""
+    parents = [node["parent"] for node in nodes]
+    story = next((index for index, node in enumerate(nodes) if node["has_headline"] and allowed[index]), 0)
+    while story and (nodes[story]["chars"] or totals[story] < STORY_SHARE * totals[0]):
+        story = parents[story]
+    if not story:
+        return allowed
+    in_story = _above_or_below(parents, [index == story for index in range(len(nodes))])
+    n_blocks = _branch_sums(parents, [node["count"] if node["chars"] else 0 for node in nodes])
+    is_record = [2 <= node["count"] <= blocks / 2 for node, blocks in zip(nodes, n_blocks)]
+    stays = [kept and (own or not record) for kept, own, record in zip(allowed, in_story, is_record)]
+    return _with_ancestors(parents, stays)
+
+
+def _above_or_below(parents: list[int], is_chosen: list[bool]) -> list[bool]:
+    """True for the chosen nodes, their ancestors and their descendants."""
+    is_outside = _with_ancestors(parents, [not chosen for chosen in is_chosen])
+    return [not outside or below > 0 for outside, below in zip(is_outside, _branch_sums(parents, is_chosen))]
 
 
 def _branch_sums(parents: list[int], amounts: list[float]) -> list[float]:
