@@ -6,9 +6,10 @@ Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
 """
 
 import json
+import pickle
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,14 @@ class Automaton:
     classes: np.ndarray
     specials: tuple[bytes, ...]
 
+    def packed(self) -> bytes:
+        """The tables as compressed bytes, for sending to executors."""
+        return zlib.compress(pickle.dumps(vars(self), protocol=5), 1)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> "Automaton":
+        return cls(**pickle.loads(zlib.decompress(packed)))
+
     def has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether BPE can put each `token` after `previous` within one word."""
         column = self.column[token]
@@ -194,9 +203,8 @@ def compile_merges(
     )
 
 
-@lru_cache(maxsize=2)
 def compile_tokenizer(path: str, special_tokens: bool = True) -> Automaton:
-    """Compile a byte-level BPE file of the tokenizers library. It is read from the local disk, once.
+    """Compile a byte-level BPE file of the tokenizers library, read from the local disk.
 
     Without `special_tokens`, a string such as <|endoftext|> in a text is encoded as ordinary text.
     """

@@ -1,8 +1,7 @@
 """Encoding and decoding columns with a tokenization automaton. Neither shuffles anything."""
 
 import os
-import pickle
-import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +16,14 @@ IDS_AT_ONCE = 1 << 20
 
 
 class Tokenizer:
-    """A compiled automaton, sent once to every executor.
+    """A packed automaton, sent once to every executor. Its size depends on the vocabulary and not on the data."""
 
-    Its size depends on the vocabulary and not on the data. The tables are sparse, so they travel compressed.
-    """
-
-    def __init__(self, spark: SparkSession, automaton: Automaton):
-        self._tables = spark.sparkContext.broadcast(zlib.compress(pickle.dumps(vars(automaton)), 1))
+    def __init__(self, spark: SparkSession, packed: bytes):
+        self._packed = spark.sparkContext.broadcast(packed)
 
     def unpack(self) -> Automaton:
         """For use inside tasks."""
-        return Automaton(**pickle.loads(zlib.decompress(self._tables.value)))
+        return Automaton.unpacked(self._packed.value)
 
     def encode(self, text: Column) -> Column:
         """The ids of each whole text, with none added, truncated or padded. Null and empty texts give no ids.
@@ -66,9 +62,14 @@ class Tokenizer:
 
 
 def load_tokenizer(spark: SparkSession, path: str | None = None, special_tokens: bool = True) -> Tokenizer:
-    """Compile the file at `path`; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    """Compile the file at `path`, once; by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return Tokenizer(spark, compile_tokenizer(path, special_tokens))
+    return Tokenizer(spark, _packed_automaton(path, special_tokens))
+
+
+@cache
+def _packed_automaton(path: str, special_tokens: bool) -> bytes:
+    return compile_tokenizer(path, special_tokens).packed()
 
 
 def _encoded(automaton: Automaton, texts: pa.Array) -> pa.Array:
