@@ -51,23 +51,27 @@ class KeyedTable:
         self.rows_per_salt = max(LEAST_ROWS_PER_SALT, (total or 0) * HOT_SHARE)
 
     def attach(self, rows: DataFrame, key: Column, name: str, scatter: Column) -> DataFrame:
-        """Add the table's row for `key` as the struct `name`, or null if there is none.
+        """Add the table's row for `key` as the new struct column `name`, or null if there is none.
 
         `scatter` is any repeatable value that differs between the rows of one key, such as their id.
         """
-        found, hot, salt = (unused_name(rows, working) for working in ("_found", "_hot", "_salt"))
-        entries = self.table.select(F.struct("*").alias(found))
-        entry_key = F.col(found)[self.key]
-        if self.size <= BROADCAST_BYTES:
-            joined = rows.join(F.broadcast(entries), key == entry_key, "left")
-        else:
-            ways = F.greatest(F.ceil(F.col(found)[self.weight] / self.rows_per_salt), F.lit(1))
-            hot_keys = entries.where(ways > 1).select(F.struct(entry_key.alias("key"), ways.alias("ways")).alias(hot))
-            copies = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-            own_salt = F.pmod(F.xxhash64(scatter), F.coalesce(F.col(hot)["ways"], F.lit(1)))
-            marked = rows.join(F.broadcast(hot_keys), key == F.col(hot)["key"], "left")
-            joined = marked.join(copies.hint("merge"), (key == entry_key) & (own_salt == F.col(salt)), "left")
-        return joined.withColumn(name, F.col(found)).drop(found, hot, salt)
+        if self.size > BROADCAST_BYTES:
+            return self.attach_by_shuffle(rows, key, name, scatter)
+        return rows.join(F.broadcast(self._entries(name)), key == F.col(name)[self.key], "left")
+
+    def attach_by_shuffle(self, rows: DataFrame, key: Column, name: str, scatter: Column) -> DataFrame:
+        """Like `attach`, whatever the table's size. Only the hot keys and their numbers of salts are broadcast."""
+        hot, salt, entry = unused_name(rows, "_hot"), unused_name(rows, "_salt"), F.col(name)
+        ways = F.greatest(F.ceil(entry[self.weight] / self.rows_per_salt), F.lit(1))
+        described = F.struct(entry[self.key].alias("key"), ways.alias("ways"))
+        hot_keys = self._entries(name).where(ways > 1).select(described.alias(hot))
+        marked = rows.join(F.broadcast(hot_keys), key == F.col(hot).key, "left")
+        own_salt = F.pmod(F.xxhash64(scatter), F.coalesce(F.col(hot).ways, F.lit(1)))
+        copies = self._entries(name).withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))).hint("merge")
+        return marked.join(copies, (key == entry[self.key]) & (own_salt == F.col(salt)), "left").drop(hot, salt)
+
+    def _entries(self, name: str) -> DataFrame:
+        return self.table.select(F.struct("*").alias(name))
 
 
 def with_totals(rows: DataFrame, group: Sequence[str], name: str, scatter: Column, **amounts: Column) -> DataFrame:

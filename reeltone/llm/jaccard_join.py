@@ -129,7 +129,8 @@ def _tiles(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     load = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_NODES))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.sum(load).alias("load"))
     shared = KeyedTable(stored(buckets.where("n_nodes > 1"), "buckets"), "bucket", "n_nodes")
-    entries = shared.attach(entries.drop("size"), F.col("bucket"), "shared", F.col("node")).where("shared IS NOT NULL")
+    # There are about as many shared buckets as documents, so they are never worth broadcasting.
+    entries = shared.attach_by_shuffle(entries, F.col("bucket"), "shared", F.col("node")).where("shared IS NOT NULL")
 
     n_blocks = F.least(F.ceil(F.col("shared.load") / BLOCK_SHINGLES), F.col("shared.n_nodes"))
     blocks = entries.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
