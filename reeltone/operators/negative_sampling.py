@@ -31,7 +31,7 @@ FIRST_WAVE_SHARDS, WIDEST_WAVE_SHARDS = 4, 8192
 # With more waves than this, sorting the documents by wave once costs less than passing over all of them for each.
 MOST_PASSES = 3
 # Shards are hashed to partitions. With this many, no two shards of the first wave queue up in the same task.
-LEAST_PARTITIONS = 8
+LEAST_PARTITIONS = 7
 
 # Positions that share their negative samples, and such runs per update of the vectors.
 RUN_LENGTH = 16
