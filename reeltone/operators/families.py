@@ -1,11 +1,10 @@
 """The four classifier families: their defaults, the grids that tuning searches, and which fits can be shared."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from reeltone.functions.sentiment import sigmoid
 from reeltone.functions.splits import SEED
 from reeltone.operators.boosting import with_round_scores
+from reeltone.operators.leaf_shares import counted_tree, leaf_shares
 
 Settings = dict[str, int | float | str]
 
@@ -26,8 +26,8 @@ class Family(ABC):
     name: str
     defaults: Settings
     grid: dict[str, tuple]
-    # The setting that only says when to stop, if there is one.
-    limit: str | None = None
+    # The settings that only say when to stop.
+    limits: tuple[str, ...] = ()
 
     def estimator(self, **settings) -> Estimator:
         """An estimator with the default settings, changed as given."""
@@ -39,24 +39,11 @@ class Family(ABC):
 
     def course(self, settings: Settings) -> tuple:
         """Equal for settings whose fits take the same steps for as long as both go on."""
-        return tuple(value for name, value in settings.items() if name != self.limit)
+        return tuple(value for name, value in settings.items() if name not in self.limits)
 
+    @abstractmethod
     def score_course(self, train: DataFrame, test: DataFrame, candidates: Sequence[Settings]) -> DataFrame:
-        """`test` with `candidates`: the probability of 'positive' under each of the complete settings of one course.
-
-        A fit that stopped by itself also stands for every lower limit that it stayed within.
-        """
-        scored, model = test, None
-        for number, settings in sorted(enumerate(candidates), key=lambda entry: -entry[1].get(self.limit, 0)):
-            if model is None or self._steps_taken(model) > settings.get(self.limit, 0):
-                model = self.estimator(**settings).fit(train)
-                scored = model.transform(scored.drop("rawPrediction", "probability", "prediction"))
-            scored = scored.withColumn(f"candidate_{number}", vector_to_array("probability")[1])
-        return scored.withColumn("candidates", F.array(*(f"candidate_{n}" for n in range(len(candidates)))))
-
-    def _steps_taken(self, model: Model) -> float:
-        """How much of its `limit` a fit has used."""
-        return math.inf
+        """`test` with `candidates`: the probability of 'positive' under each of the complete settings of one course."""
 
     @abstractmethod
     def _build(self, **settings) -> Estimator: ...
@@ -72,7 +59,7 @@ class Logistic(Family):
     name = "logistic"
     defaults = {"penalty": 0.0, "l1_share": 0.0, "max_iterations": 100}
     grid = {"penalty": (0.0, 0.5, 2.0), "l1_share": (0.0, 0.5, 1.0), "max_iterations": (50, 100, 200)}
-    limit = "max_iterations"
+    limits = ("max_iterations",)
 
     def _build(self, penalty, l1_share, max_iterations):
         # With a third level, no task adds up more than a hundred gradients even if there are a million partitions.
@@ -84,8 +71,16 @@ class Logistic(Family):
         """Without a penalty, its L1 share makes no difference."""
         return super().course(settings) if settings["penalty"] else ()
 
-    def _steps_taken(self, model):
-        return model.summary.totalIterations
+    def score_course(self, train, test, candidates):
+        """A fit that converged early also stands for every lower limit that it stayed within."""
+        scored, used = test, float("inf")
+        for limit in sorted({settings["max_iterations"] for settings in candidates}, reverse=True):
+            if used > limit:
+                model = self.estimator(**candidates[0] | {"max_iterations": limit}).fit(train)
+                used = model.summary.totalIterations
+                scored = model.transform(scored.drop("rawPrediction", "probability", "prediction"))
+            scored = scored.withColumn(f"within_{limit}", vector_to_array("probability")[1])
+        return scored.withColumn("candidates", F.array(*(f"within_{s['max_iterations']}" for s in candidates)))
 
 
 class Tree(Family):
@@ -94,15 +89,24 @@ class Tree(Family):
     name = "tree"
     defaults = TREE_DEFAULTS | {"min_node_share": 0.0, "impurity": "gini"}
     grid = TREE_GRID | {"min_node_share": (0.0, 0.49), "impurity": IMPURITIES}
-    limit = "max_depth"
+    limits = ("max_depth", "min_gain")
 
     def _build(self, min_node_share, impurity, **shape):
         return DecisionTreeClassifier(
             minWeightFractionPerNode=min_node_share, impurity=impurity, **_tree_parameters(**shape)
         )
 
-    def _steps_taken(self, model):
-        return model.depth
+    def score_course(self, train, test, candidates):
+        """Fit once within the widest limits. Rows go to that tree's leaves, and a table has each leaf's shares."""
+        depths, gains = ([settings[name] for settings in candidates] for name in self.limits)
+        widest = candidates[0] | {"max_depth": max(depths), "min_gain": min(gains)}
+        model = self.estimator(**widest).setLeafCol("leaf").fit(train)
+        root = counted_tree(model, train)
+        shares = (leaf_shares(root, *limits, widest["impurity"]) for limits in zip(depths, gains))
+        # One literal per candidate, which Spark turns into an array once, rather than one per leaf.
+        tables = (F.split(F.lit(" ".join(map(str, own))), " ").cast("array<double>") for own in shares)
+        looked_up = F.array(*(table[F.col("leaf").cast("int")] for table in tables))
+        return model.transform(test).withColumn("candidates", looked_up)
 
 
 class Forest(Family):
@@ -116,10 +120,15 @@ class Forest(Family):
     grid = TREE_GRID | {"n_trees": (20, 60), "impurity": IMPURITIES}
 
     def _build(self, n_trees, impurity, **shape):
-        # Remembering each row's node spares sending all trees to the tasks and walking them again at every level.
-        remembered = {"cacheNodeIds": True, "checkpointInterval": -1}
+        # In deep trees, remembering each row's node costs less than sending them out and walking them at every level.
+        remembered = {"cacheNodeIds": shape["max_depth"] > TREE_DEFAULTS["max_depth"], "checkpointInterval": -1}
         return RandomForestClassifier(numTrees=n_trees, impurity=impurity, **remembered, **_tree_parameters(**shape))
 
+    def score_course(self, train, test, candidates):
+        (settings,) = candidates
+        scored = self.estimator(**settings).fit(train).transform(test)
+        return scored.withColumn("candidates", F.array(vector_to_array("probability")[1]))
+
 
 class Boosted(Family):
     """Gradient-boosted trees with logistic loss."""
@@ -127,7 +136,7 @@ class Boosted(Family):
     name = "boosted"
     defaults = TREE_DEFAULTS | {"n_rounds": 20, "step_size": 0.1}
     grid = TREE_GRID | {"n_rounds": (10, 20), "step_size": (0.1, 0.2)}
-    limit = "n_rounds"
+    limits = ("n_rounds",)
 
     def _build(self, n_rounds, step_size, **shape):
         return GBTClassifier(maxIter=n_rounds, stepSize=step_size, **_tree_parameters(**shape))

@@ -51,6 +51,18 @@ def test_the_last_setting_varies_fastest():
     assert [tuple(point.values()) for point in LOGISTIC.points()[2:4]] == [(0.0, 0.0, 200), (0.0, 0.5, 50)]
 
 
+@pytest.mark.parametrize(("mode", "impurity"), [("word_vectors", "entropy"), ("count_idf", "gini")])
+def test_a_cut_back_tree_predicts_like_a_tree_grown_within_those_limits(spark, small_tables, mode, impurity):
+    featurized = term_examples(spark, small_tables).with_features(FEATURE_MODES[mode])
+    limits = [{"max_depth": max_depth, "min_gain": min_gain} for max_depth in (0, 2, 10) for min_gain in (0.0, 0.06)]
+    candidates = [TREE.defaults | limit | {"impurity": impurity} for limit in limits]
+    shared = TREE.score_course(featurized.train, featurized.rows, candidates)
+    found = dict(shared.select("review_id", "candidates").collect())
+    for number, settings in enumerate(candidates):
+        for row in featurized.scored(featurized.fit(TREE.estimator(**settings))).collect():
+            assert (found[row.review_id][number] > 0.5) == (row.predicted == "positive")
+
+
 @pytest.mark.parametrize("name", FAMILIES)
 def test_no_search_scores_in_python(examples, small_grids, name):
     family = FAMILIES[name]
