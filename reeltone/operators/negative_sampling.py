@@ -124,8 +124,8 @@ def _train_shard(documents: pa.Table, model: pa.Table, *, settings: SkipGram, pr
         owners = pc.list_parent_indices(term_lists).filter(numbers.is_valid()).to_numpy()
         random = np.random.default_rng([settings.seed, documents["shard"][0].as_py()])
         _train_sequence(inputs, outputs, terms, owners, settings, progress, random)
-    change = as_lists(np.hstack([inputs - vectors, outputs - contexts]))
-    return pa.table({"term": model["term"], "seen": np.bincount(terms, minlength=len(model)), "change": change})
+    changes = {"vector_change": as_lists(inputs - vectors), "context_change": as_lists(outputs - contexts)}
+    return pa.table({"term": model["term"], "seen": np.bincount(terms, minlength=len(model))} | changes)
 
 
 def _waves(n_shards: int) -> Iterator[range]:
@@ -146,29 +146,31 @@ def _untrained(vocabulary: DataFrame, settings: SkipGram) -> DataFrame:
 
 def _train_wave(documents: DataFrame, model: DataFrame, settings: SkipGram, wave: range, n_shards: int) -> DataFrame:
     """The whole model after the wave that has these documents. They are shuffled once."""
+
+    def merged(name: str) -> Column:
+        # The way that all occurrences together would have moved the term, over the sum of the ways that the shards did.
+        damping = f"expm1(-sum(seen) / {SETTLING_OCCURRENCES}) / sum(expm1(-seen / {SETTLING_OCCURRENCES}))"
+        sums = ", ".join(f"sum({name}_change[{dim}])" for dim in range(settings.size))
+        return F.expr(f"transform(array({sums}), total -> float(total * {damping})) AS {name}_change")
+
+    def moved(name: str) -> Column:
+        return F.coalesce(F.zip_with(name, f"{name}_change", lambda value, change: value + change), name)
+
     shard, n_partitions = _shard(n_shards), max(len(wave), LEAST_PARTITIONS)
     dealt = documents.repartition(n_partitions, shard)
     needed = dealt.select(shard.alias("shard"), F.explode_outer("terms").alias("term")).distinct()
     copies = needed.join(model.drop("term_count").hint("merge"), "term").repartition(n_partitions, "shard")
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
-    # The way that all occurrences together would have moved the term, over the sum of the ways that the shards did.
-    damping = f"expm1(-sum(seen) / {SETTLING_OCCURRENCES}) / sum(expm1(-seen / {SETTLING_OCCURRENCES}))"
-    sums = ", ".join(f"sum(change[{dim}])" for dim in range(2 * settings.size))
     changes = (
         dealt.withColumn("shard", shard)
         .groupBy("shard")
         .cogroup(copies.groupBy("shard"))
-        .applyInArrow(train, "term STRING, seen BIGINT, change ARRAY<FLOAT>")
+        .applyInArrow(train, "term STRING, seen BIGINT, vector_change ARRAY<FLOAT>, context_change ARRAY<FLOAT>")
         .groupBy("term")
-        .agg(F.expr(f"{damping} AS damping"), F.expr(f"array({sums}) AS change"))
+        .agg(merged("vector"), merged("context"))
     )
-
-    def moved(name: str, first: int) -> str:
-        parts = (f"{name}[{dim}] + coalesce(damping * change[{first + dim}], 0)" for dim in range(settings.size))
-        return f"CAST(array({', '.join(parts)}) AS ARRAY<FLOAT>) AS {name}"
-
     changed = model.join(changes.hint("merge"), "term", "left")
-    return changed.selectExpr("term", "term_count", moved("vector", 0), moved("context", settings.size))
+    return changed.select("term", "term_count", moved("vector").alias("vector"), moved("context").alias("context"))
 
 
 def _shard(n_shards: int) -> Column:
