@@ -7,7 +7,6 @@ Martens and van der Merwe, "Constructing a BPE Tokenization DFA" (2024).
 
 import json
 import pickle
-import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -44,11 +43,14 @@ class Automaton:
 
     def packed(self) -> bytes:
         """The tables as compressed bytes, for sending to executors."""
-        return zlib.compress(pickle.dumps(vars(self), protocol=5), 1)
+        buffer = pa.BufferOutputStream()
+        with pa.CompressedOutputStream(buffer, "zstd") as stream:
+            pickle.dump(vars(self), stream, protocol=5)
+        return buffer.getvalue().to_pybytes()
 
     @classmethod
     def unpacked(cls, packed: bytes) -> "Automaton":
-        return cls(**pickle.loads(zlib.decompress(packed)))
+        return cls(**pickle.load(pa.CompressedInputStream(pa.BufferReader(packed), "zstd")))
 
     def has_arc(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether BPE can put each `token` after `previous` within one word."""
