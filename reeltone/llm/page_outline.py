@@ -5,7 +5,7 @@ and list items are not boxes. Their text goes to one content node under the box
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -66,13 +66,20 @@ def digest(text: str, seed: int = 0) -> int:
 def outline(html: str, site: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """A page's nodes, parents first, and its blocks of text in page order, each with the index of its node."""
     parser = _Outliner(site)
-    # Marked sections are not HTML, and some make the parser raise. Without the bracket they are read as comments.
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_tamed(html))
     parser.close()
     parser.end_block()
     return parser.nodes, parser.blocks
 
 
+def _tamed(html: str) -> str:
+    """The page without what the parser raises on, marked sections and endless character numbers, and without a last
+    tag that never ends, on which it takes quadratic time. Browsers show none of them either."""
+    if unfinished := re.compile("<[a-zA-Z/!?]").search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
+    return re.sub("&#[0-9]{100,};?", "\ufffd", html.replace("<![", "<! ["))
+
+
 class _Outliner(HTMLParser):
     def __init__(self, site: str):
         super().__init__()
@@ -80,7 +87,8 @@ class _Outliner(HTMLParser):
         self.index: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[int, str]] = []
         self.stack = [("", 0)]
-        self.open = dict.fromkeys(["a", "article", "h1", "main", "p", "pre"], 0)
+        # For each tag, the depths of the stack at which it is open.
+        self.open: dict[str, list[int]] = defaultdict(list)
         self.n_unread = self.link_chars = 0
         self.pieces: list[str] = []
 
@@ -94,18 +102,18 @@ class _Outliner(HTMLParser):
             self.handle_endtag("a")
         if tag not in VOID and tag not in ("html", "head", "body"):
             self.stack.append((tag, self._box_for(tag, {name: value or "" for name, value in attributes})))
-            self.open[tag] = self.open.get(tag, 0) + 1
+            self.open[tag].append(len(self.stack))
             self.n_unread += tag in UNREAD
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
         closed = None
-        while self.open.get(tag) and closed != tag:
+        while self.open[tag] and closed != tag:
             if self.stack[-1][1] != self.stack[-2][1]:
                 self.end_block()
             closed, _ = self.stack.pop()
-            self.open[closed] -= 1
+            self.open[closed].pop()
             self.n_unread -= closed in UNREAD
 
     def handle_data(self, data: str) -> None:
@@ -119,7 +127,7 @@ class _Outliner(HTMLParser):
             self.blocks.append((index, text))
             self.nodes[index].chars += len(text)
             self.nodes[index].link_chars += 0 if self.open["h1"] else min(self.link_chars, len(text))
-            self.nodes[index].has_headline |= self.open["h1"] > 0
+            self.nodes[index].has_headline |= bool(self.open["h1"])
         self.pieces, self.link_chars = [], 0
 
     def _end_implied(self, tag: str) -> None:
@@ -128,7 +136,7 @@ class _Outliner(HTMLParser):
             self.handle_endtag("p")
         ended, shields = ENDS_SIBLING.get(tag, ((), ()))
         if any(map(self.open.get, ended)):
-            nearest = next(name for name, _ in reversed(self.stack) if name in ended or name in shields)
+            nearest = max(ended | shields, key=lambda name: self.open[name][-1:])
             if nearest in ended:
                 self.handle_endtag(nearest)
 
