@@ -53,7 +53,8 @@ class KeyedTable:
     def attach(self, rows: DataFrame, key: Column, name: str, scatter: Column) -> DataFrame:
         """Add the table's row for `key` as the new struct column `name`, or null if there is none.
 
-        `scatter` is any repeatable value that differs between the rows of one key, such as their id.
+        `scatter` is any repeatable value that differs between the rows of one key, such as their id. Rows that agree in
+        it too are salted by the partition that they come from, which a retried task repeats.
         """
         if self.size > BROADCAST_BYTES:
             return self.attach_by_shuffle(rows, key, name, scatter)
@@ -61,14 +62,17 @@ class KeyedTable:
 
     def attach_by_shuffle(self, rows: DataFrame, key: Column, name: str, scatter: Column) -> DataFrame:
         """Like `attach`, whatever the table's size. Only the hot keys and their numbers of salts are broadcast."""
-        hot, salt, entry = unused_name(rows, "_hot"), unused_name(rows, "_salt"), F.col(name)
+        hot, salt, own_salt = (unused_name(rows, working) for working in ("_hot", "_salt", "_own_salt"))
+        entry = F.col(name)
         ways = F.greatest(F.ceil(entry[self.weight] / self.rows_per_salt), F.lit(1))
         described = F.struct(entry[self.key].alias("key"), ways.alias("ways"))
         hot_keys = self._entries(name).where(ways > 1).select(described.alias(hot))
         marked = rows.join(F.broadcast(hot_keys), key == F.col(hot).key, "left")
-        own_salt = F.pmod(F.xxhash64(scatter), F.coalesce(F.col(hot).ways, F.lit(1)))
+        lot = F.xxhash64(scatter, F.spark_partition_id())
+        salted = marked.withColumn(own_salt, F.pmod(lot, F.coalesce(F.col(hot).ways, F.lit(1))))
         copies = self._entries(name).withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))).hint("merge")
-        return marked.join(copies, (key == entry[self.key]) & (own_salt == F.col(salt)), "left").drop(hot, salt)
+        matches = (key == entry[self.key]) & (F.col(own_salt) == F.col(salt))
+        return salted.join(copies, matches, "left").drop(hot, salt, own_salt)
 
     def _entries(self, name: str) -> DataFrame:
         return self.table.select(F.struct("*").alias(name))
@@ -82,8 +86,17 @@ def with_totals(rows: DataFrame, group: Sequence[str], name: str, scatter: Colum
     return KeyedTable(totals, "key", "n_rows").attach(rows, key, name, scatter)
 
 
-def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The rows whose `key` is not in `unwanted`, a stored table of one fingerprint column."""
-    name = unused_name(rows, "_unwanted")
-    strategy = "broadcast" if unwanted.count() * 2 * FIELD_BYTES <= BROADCAST_BYTES else "merge"
-    return rows.join(unwanted.toDF(name).hint(strategy), key == F.col(name), "left_anti")
+def row_marks(decisions: DataFrame, mark: Column) -> KeyedTable:
+    """What was decided about some rows of a table, to be joined back to it: row_key, n_rows and a `mark` of fixed size.
+
+    `decisions` holds every row's fingerprint `row_key`. A row whose `mark` is null is listed only if it is repeated, so
+    that one that fills much of the table is salted, marked or not.
+    """
+    counted = decisions.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.max(mark).alias("mark"))
+    return KeyedTable(stored(counted.where("mark IS NOT NULL OR n_rows > 1"), "marks"), "row_key", "n_rows")
+
+
+def unmarked(rows: DataFrame, row_key: Column, marks: KeyedTable) -> DataFrame:
+    """The rows that `marks` does not list or lists with a null `mark`, with all their columns unchanged."""
+    name = unused_name(rows, "_marked")
+    return marks.attach(rows, row_key, name, row_key).where(F.col(name).mark.isNull()).drop(name)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reeltone.llm.arrays import binary_array, flat_bytes, ranges, slices, text_slices, whole_groups
 from reeltone.llm.components import connected_components
-from reeltone.llm.frames import KeyedTable, fingerprint, stored, unused_name, without_keys
+from reeltone.llm.frames import KeyedTable, fingerprint, row_marks, stored, unmarked, unused_name
 from reeltone.llm.minhash import MinHash
 from reeltone.llm.shingles import overlaps, shingle_sets
 
@@ -61,12 +61,12 @@ def drop_near_copies(
     documents: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row of each of the `similarity_classes`, the one with the least key, with all its columns unchanged."""
-    linked = _members(documents, similarity, key, text).where("n_links > 0")
-    rows = linked.groupBy("row_key", "is_first").count().where("NOT is_first OR count > 1")
-    rows, row_key = stored(rows, "surplus"), _row_key(key, text)
-    kept = without_keys(documents, row_key, rows.select("row_key"))
+    # `is_first` is null for rows without links. Of the others, only a first row that is not repeated goes unmarked.
+    rows = _members(documents, similarity, key, text).groupBy("row_key", F.col("is_first").alias("mark")).count()
+    surplus, row_key = stored(rows.where("NOT mark OR count > 1"), "surplus"), _row_key(key, text)
+    kept = unmarked(documents, row_key, KeyedTable(surplus, "row_key", "count"))
 
-    repeated = KeyedTable(rows.where("is_first"), "row_key", "count")
+    repeated = KeyedTable(surplus.where("mark"), "row_key", "count")
     if not repeated.size:
         return kept
     mark = unused_name(documents, "_repeated")
@@ -90,7 +90,7 @@ def _members(documents: DataFrame, similarity: Similarity, key: str, text: str)
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     contenders = stored(_prune(_tiles(nodes, minhash), similarity, minhash), "contenders")
-    links = stored(_verify(contenders, nodes, texts, similarity, minhash), "links")
+    links = stored(_verify(contenders, _fetch(contenders, nodes, sketches, texts), similarity, minhash), "links")
     classes = KeyedTable(_classes(nodes, links), "digest", "copies", F.octet_length(F.to_json("first")))
     return classes.attach(sketches, F.col("digest"), "class", F.col("row_key")).select(
         "id",
@@ -151,15 +151,18 @@ def _prune(tiles: DataFrame, similarity: Similarity, minhash: MinHash) -> DataFr
     return _by_tile(tiles).mapInArrow(prune, narrow)
 
 
-def _verify(
-    contenders: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, minhash: MinHash
-) -> DataFrame:
-    """Partial counts of the rows that each node is linked to, each with the least node that those links reach."""
+def _fetch(contenders: DataFrame, nodes: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes that contend in any tile, each with the text of its first row."""
     needed = nodes.join(contenders.select("node").distinct(), "node", "left_semi")
     needed = stored(needed.select("first.row_key", "node", "copies", "size", "signature"), "needed")
-    wanted = KeyedTable(needed.select("row_key", "node", "copies"), "row_key", "copies")
-    fetched = wanted.attach(texts, F.col("row_key"), "wanted", F.col("row_key")).where("wanted IS NOT NULL")
-    fetched = fetched.select("wanted.node", "text").dropDuplicates(["node"]).join(needed.drop("row_key"), "node")
+    requests = sketches.select("row_key").unionByName(needed.select("row_key", "node"), allowMissingColumns=True)
+    marked = row_marks(requests, F.col("node")).attach(texts, F.col("row_key"), "wanted", F.col("row_key"))
+    fetched = marked.select(F.col("wanted.mark").alias("node"), "text").where("node IS NOT NULL")
+    return fetched.dropDuplicates(["node"]).join(needed.drop("row_key"), "node")
+
+
+def _verify(contenders: DataFrame, fetched: DataFrame, similarity: Similarity, minhash: MinHash) -> DataFrame:
+    """Partial counts of the rows that each node is linked to, each with the least node that those links reach."""
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, offsets, left, right in _promising_pairs(batches, similarity, minhash):

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltone.llm.frames import KeyedTable, fingerprint, stored, without_keys
+from reeltone.llm.frames import KeyedTable, fingerprint, row_marks, stored, unmarked
 from reeltone.llm.robust_covariance import chi_square_quantile, estimate_bytes, fit_estimates, squared_distance
 from reeltone.llm.text_statistics import text_statistics
 
@@ -58,8 +58,8 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `judge_documents` keeps, with all their columns unchanged."""
-    rejected = _verdicts(documents, rules).where("NOT kept").select("row_key")
-    return without_keys(documents, _row_key(), stored(rejected, "rejected"))
+    rejected = row_marks(_verdicts(documents, rules), F.when(~F.col("kept"), True))
+    return unmarked(documents, _row_key(), rejected)
 
 
 def _row_key() -> Column:

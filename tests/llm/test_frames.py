@@ -1,10 +1,11 @@
 """Keyed joins in both of their plans, and the array helpers."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reeltone.llm.arrays import flat_bytes, slices, whole_groups
-from reeltone.llm.frames import KeyedTable, fingerprint, with_totals
+from reeltone.llm.frames import KeyedTable, fingerprint, row_marks, unmarked, with_totals
 from reeltone.runtime import literal_table
 from tests.support import physical_plan
 
@@ -24,6 +25,17 @@ def test_a_hot_key_of_a_large_table_is_spread_over_tasks(spark, as_if_large, ses
     assert len({task for n, _, _, task in found if n < 800}) == 8
 
 
+@pytest.mark.parametrize("marked_id", [0, 850], ids=["the repeated row is marked", "another is"])
+def test_a_row_that_fills_a_large_table_is_spread_over_tasks(spark, as_if_large, session_setting, marked_id):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, row_key = spark.range(900, numPartitions=45).selectExpr("IF(id < 800, 0, id) AS id"), fingerprint("id")
+    marks = row_marks(rows.withColumn("row_key", row_key), F.when(F.col("id") == marked_id, True))
+    placed = marks.attach(rows, row_key, "entry", row_key).select("id", F.spark_partition_id()).collect()
+    assert len({task for n, task in placed if n == 0}) >= 6
+    expected = [n for n in [0] * 800 + list(range(800, 900)) if n != marked_id]
+    assert sorted(n for (n,) in unmarked(rows, row_key, marks).collect()) == expected
+
+
 def test_a_small_table_is_broadcast_and_missing_keys_get_null(spark):
     table = KeyedTable(literal_table(spark, [(1, 5)], "key BIGINT, weight BIGINT"), "key", "weight")
     joined = table.attach(spark.range(2), F.col("id"), "entry", F.col("id"))

@@ -29,10 +29,13 @@ def test_a_large_group_of_near_copies_is_tiled_without_losing_a_link(spark, tmp_
     assert_same_rows(jobs.near_copy_classes(spark, tables), jobs_sql.NEAR_COPY_CLASSES, tables)
 
 
-def test_one_row_of_each_class_stays_whatever_the_keys_are(spark):
+@pytest.mark.parametrize("is_large", [False, True], ids=["by broadcast", "by shuffle"])
+def test_one_row_of_each_class_stays_whatever_the_keys_are(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     rows = [(None, prose(1)), (5, prose(1) + " more"), (7, prose(1)), (7, prose(2)), (8, prose(3)), (8, prose(3))]
-    rows += [(None, prose(4)), (9, None), (10, "")]
-    extras = {name: F.create_map(F.lit(name), F.lit(1)) for name in ("row_key", "node", "_repeated")}
+    rows += [(None, prose(4)), (9, None), (10, ""), (10, "")]
+    extras = {name: F.create_map(F.lit(name), F.lit(1)) for name in ("row_key", "node", "mark", "_marked", "_repeated")}
     documents = literal_table(spark, rows, "doc_id BIGINT, text STRING").withColumns(extras)
     kept = jaccard_join.drop_near_copies(documents)
     assert kept.columns == documents.columns
