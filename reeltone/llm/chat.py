@@ -1,7 +1,7 @@
 """Rendering each dialogue once per participant, with that participant as the assistant.
 
-A long conversation is rendered in parts that different tasks make, so none is gathered whole. Texts are shuffled once,
-before they are copied for each participant, and everything runs in the JVM.
+A long conversation is rendered in parts that different tasks make, so none is gathered whole. Texts are shuffled before
+they are copied for each participant, and everything runs in the JVM.
 """
 
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reeltone.llm.frames import KeyedTable, fingerprint, stored
 
 MESSAGE_OVERHEAD_BYTES = 64
+PARTS_PER_TASK = 10_000
 PART = ("conv_id", "first_turn", "slice")
 
 
@@ -43,7 +44,9 @@ def rotate_perspectives(conversations: DataFrame, chat: ChatFormat = ChatFormat(
         "conv_id", "turn", F.col(speaker).alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
     )
     messages = _in_parts(messages, chat)
-    once = messages.repartition("part").distinct()
+    # Equal rows share a part however many they are, so those of crowded runs are merged where they are read.
+    thinned = messages.where("crowded IS NULL").union(messages.where("crowded IS NOT NULL").distinct())
+    once = thinned.drop("crowded").repartition("part").distinct()
     views = once.join(_perspectives(messages, chat).hint("merge"), "part")
 
     is_own = F.col("speaker").eqNullSafe(F.col("perspective"))
@@ -78,15 +81,23 @@ def _in_parts(messages: DataFrame, chat: ChatFormat) -> DataFrame:
         "first_turn": F.when(F.col("crowded").isNull(), run).otherwise(F.col("turn")),
         "slice": F.coalesce(F.pmod(content, "crowded.n_slices"), F.lit(0)),
     }
-    return marked.withColumns(place).withColumn("part", fingerprint(*PART)).drop("crowded")
+    return marked.withColumns(place).withColumn("part", fingerprint(*PART))
 
 
 def _perspectives(messages: DataFrame, chat: ChatFormat) -> DataFrame:
-    """Each part with each participant of its conversation, also those who are silent in that part."""
+    """Each part with each participant of its conversation, also those who are silent in that part.
+
+    The parts of a very long conversation are salted, and its participants are copied to each salt.
+    """
     conversation = fingerprint("conv_id").alias("conversation")
     present = stored(messages.select(conversation, "part", F.col("speaker").alias("perspective")).distinct(), "present")
-    participants = present.where(F.col("perspective") != chat.system_speaker).drop("part").distinct()
-    return present.drop("perspective").distinct().join(participants, "conversation").drop("conversation")
+    lengthy = stored(present.groupBy("conversation").count().where(F.col("count") > PARTS_PER_TASK), "lengthy")
+    sized = KeyedTable(lengthy, "conversation", "count").attach(present, F.col("conversation"), "whole", F.col("part"))
+    sized = sized.withColumn("n_salts", F.coalesce(F.ceil(F.col("whole.count") / PARTS_PER_TASK), F.lit(1)))
+    parts = sized.select("conversation", "part", F.pmod(F.xxhash64("part"), "n_salts").alias("salt")).distinct()
+    speaking = sized.where(F.col("perspective") != chat.system_speaker).select("conversation", "perspective", "n_salts")
+    participants = speaking.distinct().withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+    return parts.join(participants, ["conversation", "salt"]).select("part", "perspective")
 
 
 def _defused(text: Column, chat: ChatFormat) -> Column:

@@ -1,5 +1,7 @@
 """Perspective rotation against SQL and by hand. All chats are made up for the tests."""
 
+import re
+
 import pytest
 
 from reeltone.llm import jobs, jobs_sql
@@ -34,7 +36,16 @@ def test_each_of_three_speakers_becomes_the_assistant_in_turn(spark):
     assert {name: learned(row) for name, row in views.items()} == expected
 
 
-def test_a_huge_conversation_comes_in_small_parts_with_nothing_lost(spark, as_if_large):
+def test_a_message_that_fills_the_table_is_merged_before_it_is_sent_to_its_part(spark):
+    said = "IF(id = 0, 0, 1) AS turn", "IF(id = 0, 'a', 'b') AS role", "'Hi' AS text"
+    rendered = rotate_perspectives(spark.range(500).selectExpr("1 AS conv_id", *said), ChatFormat(bytes_per_part=2000))
+    assert re.search(r"hashpartitioning\(part#.*Union.*HashAggregate", physical_plan(rendered), re.DOTALL)
+    spoken = sorted((row.perspective, text) for row in rendered.collect() for text in learned(row))
+    assert spoken == [("a", "Hi<|im_end|>"), ("b", "Hi<|im_end|>")]
+
+
+def test_a_huge_conversation_comes_in_small_parts_with_nothing_lost(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("reeltone.llm.chat.PARTS_PER_TASK", 4)
     turns = [(1, n, "ab"[n % 2], f"in order {n}") for n in range(300)]
     turns += [(1, 900, "a", f"all at once {n}") for n in range(400)]
     chat = ChatFormat(turns_per_part=20, bytes_per_part=2000)
