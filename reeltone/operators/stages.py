@@ -5,7 +5,7 @@ The stages hand these columns along: review -> terms -> features -> probability
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
@@ -178,3 +178,8 @@ class LikeliestClass(Stage):
 def verdict_columns(scored: DataFrame) -> list[str]:
     """The probability and class columns that a model has added, whichever of the two last stages it has."""
     return [name for name in ("p_positive", "p_predicted", "predicted") if name in scored.columns]
+
+
+def works_row_by_row(model: PipelineModel) -> bool:
+    """Whether the model can run on a stream itself. Averaging word vectors is an aggregation, which needs a batch."""
+    return not any(isinstance(stage, MeanWordVector) for stage in model.stages)

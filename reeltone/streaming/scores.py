@@ -13,24 +13,30 @@ from reeltone.functions.versions import label_version, message_version, utc_date
 from reeltone.operators import metrics
 from reeltone.operators.corpus import LABEL_TYPE, latest_changes
 from reeltone.operators.linear_scorer import LinearScorer
+from reeltone.operators.stages import works_row_by_row
 from reeltone.sources.stored import StoredTable, summed_by
 from reeltone.streaming.job import StreamingJob
 
 
 class MessagePredictions(StreamingJob):
-    """Appends a trained model's prediction for each message, once however often it is delivered."""
+    """Appends a trained model's prediction for each message, once however often it is delivered.
+
+    Where the model allows it, messages are scored first, so that only short rows are shuffled to drop redeliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: PipelineModel):
         super().__init__(spark, folder)
         self.model = model
+        self.scores_first = works_row_by_row(model)
         schema = "message_id BIGINT, review_id BIGINT, n_terms BIGINT, p_positive DOUBLE, predicted STRING"
         self.table = StoredTable(spark, f"{folder}/predictions", schema)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.select("message_id", "review_id", "review").dropDuplicates(["message_id"])
+        texts = messages.select("message_id", "review_id", "review")
+        return (self.model.transform(texts) if self.scores_first else texts).dropDuplicates(["message_id"])
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.add(self.model.transform(rows), batch)
+        self.table.add(rows if self.scores_first else self.model.transform(rows), batch)
 
 
 def _latest_scores(scores: DataFrame) -> DataFrame:

@@ -144,6 +144,13 @@ def test_streamed_scores_equal_batch_scores(spark, request, folder):
     assert_same_scores(streams.stream_score_saved_model(spark, tables), model, read_table(spark, tables, "review_feed"))
 
 
+def test_texts_are_scored_before_redeliveries_are_dropped(spark, separable_tables, tmp_path):
+    examples = split_reviews(read_reviews(spark, separable_tables)).with_hashed_tokens()
+    job = MessagePredictions(spark, str(tmp_path / "job"), examples.pipeline(examples.fit(penalised_logistic())))
+    prepared = job.prepare(stream_table(spark, str(tmp_path), "review_feed"))
+    assert prepared.columns == job.result().columns
+
+
 def test_the_default_model_can_score_a_stream(spark, separable_tables, tmp_path):
     examples = word_vector_examples(spark, separable_tables)
     model = examples.pipeline(examples.fit(LOGISTIC.estimator(max_iterations=3)))
