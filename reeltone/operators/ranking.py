@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltone.operators.lookup import Lookup
 from reeltone.runtime import checkpoint, literal_table
 
 
@@ -18,11 +19,14 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], k:
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Store the rows, and add each one's partition `_slice` and a `_serial` that counts up within it."""
+    return checkpoint(rows).withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in a total order, with a distributed sort and one offset per partition."""
-    placed = checkpoint(rows.orderBy(*order)).withColumns(
-        {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    )
+    placed = _placed(rows.orderBy(*order))
     slices = sorted(placed.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_serial").alias("start")).collect())
     offsets = accumulate((piece.n for piece in slices), initial=0)
     shifts = [(piece["_slice"], offset - piece.start) for piece, offset in zip(slices, offsets)]
@@ -35,18 +39,17 @@ def with_record_keys(records: DataFrame, text: str, name: str) -> DataFrame:
     """Give keyless records a unique key that is the same on every run: the text's digest and a copy number.
 
     Copies of a text are counted per partition first, so a text that fills much of the table is still numbered by many
-    tasks. They are ordered by the other columns; copies that agree in those too are interchangeable.
+    tasks. They are ordered by the other columns; copies that agree in those too are interchangeable. Only digests are
+    shuffled for that, and the records then look up the runs of copies, which are few in most tables.
     """
-    order = [*(column for column in records.columns if column != text), "_slice"]
-    digested = checkpoint(records.withColumn("_digest", F.coalesce(F.md5(text), F.lit("null"))))
-    placed = digested.withColumn("_slice", F.spark_partition_id()).withColumn("_run", F.struct(*order))
-    earlier = Window.partitionBy("_digest").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        placed.groupBy("_digest", "_run")
-        .count()
-        .select("_digest", "_run", F.sum("count").over(earlier).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
-    )
-    copy = F.coalesce("_earlier", F.lit(0)) + F.row_number().over(Window.partitionBy("_digest", "_run").orderBy("_run"))
-    keyed = placed.join(offsets, ["_digest", "_run"], "left")
-    return keyed.select(F.concat_ws(":", "_digest", copy).alias(name), *records.columns)
+    others = [column for column in records.columns if column != text]
+    digested = records.withColumn("_digest", F.coalesce(F.md5(text), F.lit("null")))
+    placed, run = _placed(digested.sortWithinPartitions("_digest", *others)), ["_digest", *others, "_slice"]
+    run_key = F.md5(F.to_json(F.struct(run))).alias("_run")
+
+    runs = placed.groupBy(run).agg(F.count("*").alias("_size"), F.max("_serial").alias("_last_serial"))
+    numbered = runs.withColumn("_last_copy", F.sum("_size").over(Window.partitionBy("_digest").orderBy(run)))
+    shift = (F.col("_last_copy") - F.col("_last_serial")).alias("_shift")
+    shifts = Lookup(checkpoint(numbered.where(F.col("_last_copy") > 1).select(run_key, shift)), "_run")
+    key = F.concat_ws(":", "_digest", F.coalesce(F.col("_serial") + F.col("_shift"), F.lit(1)))
+    return shifts.attach_to(placed.select("*", run_key)).select(key.alias(name), *records.columns)

@@ -35,8 +35,8 @@ def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def tfidf_frozen_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The feed's TF-IDF under a vocabulary and weights that were fitted on the corpus and stored."""
     vocabulary = publish(fit_vocabulary(spark, tables), output or scratch_folder(spark, "vocabulary"))
-    messages = read_messages(spark, tables).select("message_id", "review").distinct()
-    return weigh_terms(as_terms(messages, read_cleaner(spark, tables), "message_id"), "message_id", vocabulary)
+    messages = as_terms(read_messages(spark, tables), read_cleaner(spark, tables), "message_id")
+    return weigh_terms(messages, "message_id", vocabulary, drop_copies=True)
 
 
 def vocabulary_coverage(spark: SparkSession, tables: str) -> DataFrame:

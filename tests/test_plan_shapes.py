@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.negative_sampling import SkipGram, train_by_negative_sampling
+from reeltone.operators.ranking import with_record_keys
 from reeltone.operators.vocabulary import rank_vocabulary
 from reeltone.plans import cleaning, corpus, embeddings, scoring, terms
 from reeltone.plans.files import read_accepted
@@ -24,6 +25,7 @@ SHUFFLES = {
     terms.hashed_tf_5000: 0,
     terms.tfidf_count_features: 0,
     terms.tfidf_hashed_features: 0,
+    terms.tfidf_frozen_features: 1,
     scoring.score_with_weights: 1,
     embeddings.pretrained_review_vectors: 1,
     corpus.approx_length_quantiles: 1,
@@ -88,6 +90,21 @@ def test_a_long_key_that_recurs_is_not_shuffled(spark, monkeypatch):
     assert not lookup.is_small and [row.word for row in lookup._hot_keys(words).collect()] == ["x" * 300]
 
 
+def test_records_get_their_keys_without_a_shuffle_of_their_texts(spark):
+    records = spark.range(100).selectExpr("string(id % 70) AS review", "'positive' AS sentiment")
+    plan = physical_plan(with_record_keys(records, "review", "key"))
+    assert not re.search("Exchange hashpartitioning|Window", plan)
+
+
+def test_record_keys_are_the_same_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    columns = "string(IF(id % 3 = 0, 0, id % 901)) AS review", "id % 2 AS sentiment"
+    records = spark.range(3000, numPartitions=7).selectExpr(*columns)
+    by_broadcast = sorted(with_record_keys(records, "review", "key").collect())
+    monkeypatch.setattr("reeltone.operators.lookup.BROADCAST_BYTES", 2000)
+    assert sorted(with_record_keys(records, "review", "key").collect()) == by_broadcast
+    assert len({row.key for row in by_broadcast}) == 3000
+
+
 def test_deliveries_are_parsed_once_for_both_kinds_of_record(spark, small_tables, tmp_path):
     accepted = read_accepted(spark, [unpacked_archive(spark, small_tables)], str(tmp_path))
     assert "MapInArrow" not in physical_plan(accepted)
