@@ -49,9 +49,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
     A document is compared with its language and source, or if those have too few documents with its language, or else
     with the corpus. If even that is too small, the base rules decide alone and the distance is null, as it is for
-    documents that fail them. A null language or source is a value of its own, and a null or empty text fails. Documents
-    with equal statistics count once in a fit, so copies cannot tilt it; repeated rows each get their verdict. Columns
-    other than doc_id, text, lang and source are not read.
+    documents that fail them. A null language or source is a value of its own, and a null or empty text fails. Copies
+    of a text count once in a fit, so they cannot tilt it, while different texts all count even if their statistics are
+    equal. Repeated rows each get their verdict. Columns other than doc_id, text, lang and source are not read.
     """
     return _verdicts(documents, rules).drop("row_key")
 
@@ -68,7 +68,12 @@ def _row_key() -> Column:
 
 def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
     counted = documents.select(
-        "doc_id", "lang", "source", _row_key().alias("row_key"), text_statistics(F.col("text")).alias("counts")
+        "doc_id",
+        "lang",
+        "source",
+        _row_key().alias("row_key"),
+        F.xxhash64("text").alias("text_key"),
+        text_statistics(F.col("text")).alias("counts"),
     )
     statistics = stored(counted, "statistics").select("*", "counts.*")
     is_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeated_percent * F.col("n_words")
@@ -92,8 +97,8 @@ def _verdicts(documents: DataFrame, rules: QualityRules) -> DataFrame:
 def _estimates_by_group(statistics: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language and source, the estimate of the narrowest population around it that is large enough."""
     widening = F.array(fingerprint("lang", "source"), fingerprint("lang", F.lit(0)), fingerprint(F.lit(0), F.lit(0)))
-    different = statistics.where("NOT base_failed").select("lang", "source", "point").distinct()
-    points = stored(different.select(F.explode(widening).alias("population"), "point"), "points")
+    members = statistics.where("NOT base_failed").select(F.explode(widening).alias("population"), "text_key", "point")
+    points = stored(members.distinct().drop("text_key"), "points")
     estimates = fit_estimates(points, len(FEATURES), rules.support, rules.least_population)
 
     groups = statistics.groupBy("lang", "source").agg(F.count("*").alias("n_documents"))

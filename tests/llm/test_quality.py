@@ -1,5 +1,7 @@
 """Base statistics against SQL, the robust estimate against NumPy, and verdicts against labels."""
 
+from itertools import islice, permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,22 @@ def test_each_source_has_its_own_norm_and_copies_do_not_tilt_it(spark, as_if_lar
     assert dict(kept.groupBy("source").count().collect()) == {"web": 60, "cables": 53, "tiny": 1}
 
 
+def test_different_texts_with_equal_statistics_all_count(spark):
+    # Made up for the test: the same words in 600 orders, and deliberately corrupted texts whose statistics all differ.
+    words = list(dict.fromkeys(prose(1, 40).split()))
+    clean = [" ".join(order) for order in islice(permutations(words), 600)]
+    junk = [prose(n, 30 + n).upper() for n in range(60)]
+    kept = drop_low_quality(documents_table(spark, clean + junk))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(600))
+
+
+def test_copies_in_many_small_sources_count_once_in_their_language(spark):
+    # Deliberately corrupted text, made up for the test.
+    rows = [(n, prose(n) if n < 60 else prose(500).upper(), "en", f"site {n}") for n in range(260)]
+    kept = drop_low_quality(literal_table(spark, rows, "doc_id BIGINT, text STRING, lang STRING, source STRING"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60))
+
+
 def test_a_tiny_corpus_is_judged_by_the_base_rules_alone(spark):
     rows = [(None, prose(1), None, None), (None, prose(1), None, None), (None, None, None, None), (1, "short", "", "")]
     documents = literal_table(spark, rows, "doc_id BIGINT, text STRING, lang STRING, source STRING")
