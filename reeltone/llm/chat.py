@@ -35,6 +35,11 @@ def rotate_perspectives(conversations: DataFrame, chat: ChatFormat = ChatFormat(
     users. Only the participant's own words and closing markers bear loss; spans count code points, the end exclusive.
     Parts follow each other by first_turn and slice, and a conversation of ordinary length is one part.
 
+    Within each run of `turns_per_part` turn numbers, consecutive turns stay together, and a new part begins after the
+    turn with which the running size reaches a multiple of `bytes_per_part`. A message counts as its bytes plus a fixed
+    overhead, but as half a part at most, so one long message does not part a short chat. Only a turn that alone counts
+    for more than a part is sliced, by a hash of its messages. No message is ever cut or left out.
+
     Messages go by turn, nulls first, and within a turn by speaker and text. Equal rows are one message. A null text is
     empty, a null speaker is an unknown user who takes no perspective, and null conv_ids form one conversation. One
     without participants gives no rows. Markers inside a text get a space put in, so they cannot pose as a new message.
@@ -68,22 +73,49 @@ def rotate_perspectives(conversations: DataFrame, chat: ChatFormat = ChatFormat(
 
 
 def _in_parts(messages: DataFrame, chat: ChatFormat) -> DataFrame:
-    """A part is a run of turn numbers. A run with too many bytes is parted at every turn, and within turns by hash."""
-    run = F.col("turn") - F.pmod("turn", F.lit(chat.turns_per_part))
-    size = F.sum(F.octet_length("text") + MESSAGE_OVERHEAD_BYTES)
-    runs = messages.groupBy(fingerprint("conv_id", run).alias("run")).agg(
-        F.count("*").alias("n_messages"), F.ceil(size / chat.bytes_per_part).alias("n_slices")
-    )
-    crowded = KeyedTable(stored(runs.where("n_slices > 1"), "crowded"), "run", "n_messages")
-    content = F.xxhash64("speaker", "text")
-    marked = crowded.attach(messages, fingerprint("conv_id", run), "crowded", content)
+    """Give each message its part. A run of turn numbers that is not `crowded` is one part, and needs no running sum."""
+    turns = KeyedTable(_crowded_turns(messages, chat), "key", "n_rows")
+    marked = turns.attach(messages, fingerprint("conv_id", "turn"), "crowded", F.xxhash64("speaker", "text"))
+    n_slices = F.col("crowded.n_slices")
     place = {
-        "first_turn": F.when(F.col("crowded").isNull(), run).otherwise(F.col("turn")),
-        "slice": F.coalesce(F.pmod(content, "crowded.n_slices"), F.lit(0)),
+        "first_turn": F.coalesce("crowded.first_turn", _run_start(chat)),
+        "slice": F.when(n_slices > 1, _message_hash() % n_slices).otherwise(0),
     }
     return marked.withColumns(place).withColumn("part", fingerprint(*PART))
 
 
+def _crowded_turns(messages: DataFrame, chat: ChatFormat) -> DataFrame:
+    """For each turn of the runs whose rows exceed a part: the first_turn of its part, and its own number of slices."""
+    size = F.least(F.octet_length("text") + MESSAGE_OVERHEAD_BYTES, F.lit(chat.bytes_per_part // 2))
+    sized = messages.withColumns({"run": fingerprint("conv_id", _run_start(chat)), "size": size})
+    runs = sized.groupBy("run").agg(F.count("*").alias("n_rows"), F.sum("size").alias("size"))
+    crowded = KeyedTable(stored(runs.where(F.col("size") > chat.bytes_per_part), "crowded"), "run", "n_rows")
+
+    hashed = sized.select("run", "conv_id", "turn", "speaker", "size", _message_hash().alias("hash"))
+    rows = crowded.attach(hashed, F.col("run"), "crowded", F.col("hash")).where("crowded IS NOT NULL")
+    once = rows.groupBy(hashed.columns).count()
+    turns = once.groupBy("run", "conv_id", "turn").agg(F.sum("count").alias("n_rows"), F.sum("size").alias("size"))
+
+    before = F.sum("size").over(Window.partitionBy("run").orderBy("turn")) - F.col("size")
+    earliest = F.min("turn").over(Window.partitionBy("run", "number"))
+    placed = turns.withColumn("number", F.floor(before / chat.bytes_per_part)).select(
+        fingerprint("conv_id", "turn").alias("key"),
+        "n_rows",
+        F.when(F.col("number") == 0, _run_start(chat)).otherwise(earliest).alias("first_turn"),
+        F.ceil(F.col("size") / chat.bytes_per_part).alias("n_slices"),
+    )
+    return stored(placed, "turns")
+
+
+def _run_start(chat: ChatFormat) -> Column:
+    return F.col("turn") - F.pmod("turn", F.lit(chat.turns_per_part))
+
+
+def _message_hash() -> Column:
+    """60 bits of MD5, which other engines can compute too."""
+    return F.conv(F.substring(F.md5(F.concat_ws("\n", "speaker", "text")), 1, 15), 16, 10).cast("long")
+
+
 def _perspectives(messages: DataFrame, chat: ChatFormat) -> DataFrame:
     """Each part with each participant of its conversation, also those who are silent in that part.
 

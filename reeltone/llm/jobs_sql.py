@@ -36,9 +36,21 @@ FROM split LEFT JOIN repeats USING (doc_id)
 """
 
 CHAT_PERSPECTIVES = r"""
-WITH messages AS (
-    SELECT DISTINCT conv_id, turn, turn - (turn % 512 + 512) % 512 AS first_turn, role, coalesce(text, '') AS said
+WITH sized AS (
+    SELECT DISTINCT conv_id, turn, turn - (turn % 512 + 512) % 512 AS run, role, coalesce(text, '') AS said,
+           least(strlen(said) + 64, 4194304 // 2) AS size
     FROM conversations
+), summed AS (
+    SELECT *, sum(size) OVER (PARTITION BY conv_id, turn) AS turn_size,
+           sum(size) OVER (PARTITION BY conv_id, run ORDER BY turn) AS so_far
+    FROM sized
+), numbered AS (
+    SELECT *, (so_far - turn_size) // 4194304 AS number, ceil(turn_size / 4194304)::BIGINT AS n_slices FROM summed
+), messages AS (
+    SELECT conv_id, turn, role, said,
+           CASE number WHEN 0 THEN run ELSE min(turn) OVER (PARTITION BY conv_id, run, number) END AS first_turn,
+           ('0x' || left(md5(concat_ws(chr(10), role, said)), 15))::BIGINT % n_slices AS slice
+    FROM numbered
 ), participants AS (
     SELECT DISTINCT conv_id, role AS perspective FROM messages WHERE role != 'system'
 ), rendered AS (
@@ -49,14 +61,15 @@ WITH messages AS (
     FROM messages JOIN participants USING (conv_id)
 ), placed AS (
     SELECT *, sum(length(message)) OVER (
-        PARTITION BY conv_id, perspective, first_turn ORDER BY turn NULLS FIRST, role NULLS FIRST, said) - 1 AS stop
+        PARTITION BY conv_id, perspective, first_turn, slice
+        ORDER BY turn NULLS FIRST, role NULLS FIRST, said) - 1 AS stop
     FROM rendered
 )
-SELECT conv_id, perspective, first_turn, 0::BIGINT AS slice, count(*) AS n_messages,
+SELECT conv_id, perspective, first_turn, slice, count(*) AS n_messages,
        string_agg(message, '' ORDER BY stop) AS text,
        coalesce(string_agg((stop - length(body)) || ':' || stop, ',' ORDER BY stop) FILTER (role = perspective), '')
            AS loss_spans
-FROM placed GROUP BY conv_id, perspective, first_turn
+FROM placed GROUP BY conv_id, perspective, first_turn, slice
 """
 
 NEAR_COPY_CLASSES = r"""

@@ -7,7 +7,7 @@ import pytest
 from reeltone.llm import jobs, jobs_sql
 from reeltone.llm.chat import ChatFormat, rotate_perspectives
 from reeltone.runtime import literal_table
-from tests.llm.support import FOLDERS, assert_same_rows
+from tests.llm.support import FOLDERS, assert_same_rows, write_corpus
 from tests.support import physical_plan
 
 SCHEMA = jobs.SCHEMAS["conversations"]
@@ -44,6 +44,27 @@ def test_a_message_that_fills_the_table_is_merged_before_it_is_sent_to_its_part(
     assert spoken == [("a", "Hi<|im_end|>"), ("b", "Hi<|im_end|>")]
 
 
+def test_consecutive_turns_stay_together_beyond_the_byte_limit_as_in_sql(spark, tmp_path):
+    roles = ["system", "user", "assistant", "user", "assistant", "user"]
+    one_long = [(1, n, role, "x" * 5_000_000 if n == 1 else f"said {n}") for n, role in enumerate(roles)]
+    all_long = [(2, n, "ab"[n % 2], "é" * 5000) for n in range(1, 520)]
+    one_crowded = [(3, 0, "a", "Before"), (3, 2, "a", "After")]
+    one_crowded += [(3, 1, ["a", None][n % 2], f"{n:0100000}") for n in range(50)]
+    tables = write_corpus(tmp_path, conversations=one_long + all_long + all_long[:100] + one_crowded)
+    rendered = jobs.chat_perspectives(spark, tables)
+    views = rendered.where("perspective IN ('assistant', 'a')").select("conv_id", "first_turn", "slice", "n_messages")
+    parts = sorted(map(tuple, views.collect()))
+    assert parts[:4] == [(1, 0, 0, 6), (2, 0, 0, 417), (2, 418, 0, 94), (2, 512, 0, 8)]
+    assert [part[:3] for part in parts[4:]] == [(3, 0, 0), (3, 0, 1), (3, 2, 0)]
+    assert_same_rows(rendered, jobs_sql.CHAT_PERSPECTIVES, tables)
+
+
+def test_repeated_rows_do_not_part_a_conversation(spark, as_if_large):
+    turns = literal_table(spark, [(None, 0, "a", "Tea?"), (None, 1, "b", "Yes.")] * 100, SCHEMA)
+    rows = rotate_perspectives(turns, ChatFormat(bytes_per_part=2000)).collect()
+    assert sorted((row.perspective, row.n_messages) for row in rows) == [("a", 2), ("b", 2)]
+
+
 def test_a_huge_conversation_comes_in_small_parts_with_nothing_lost(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("reeltone.llm.chat.PARTS_PER_TASK", 4)
     turns = [(1, n, "ab"[n % 2], f"in order {n}") for n in range(300)]
