@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from reeltone.llm.arrays import text_slices
 from reeltone.llm.frames import KeyedTable, fingerprint, stored
-from reeltone.llm.page_outline import ARTICLE, FURNITURE, MAIN, digest, outline
+from reeltone.llm.page_outline import ARTICLE, FURNITURE, MAIN, Node, digest, outline
 from reeltone.llm.url_filter import host_of
 
 THRESHOLD = 0.5
@@ -36,7 +36,7 @@ STORY_SHARE = 1 / 3
 OUTLINE_COLUMNS = (
     "keys ARRAY<BIGINT>, styles ARRAY<BIGINT>, features ARRAY<STRUCT<key: BIGINT, value: BIGINT>>,"
     " nodes ARRAY<STRUCT<parent: INT, marking: INT, count: INT, chars: INT, link_chars: INT, has_headline: BOOLEAN>>,"
-    " blocks ARRAY<STRUCT<node: INT, text: STRING>>"
+    " blocks ARRAY<STRUCT<node: INT, text: STRING>>, identity BIGINT"
 )
 
 
@@ -47,11 +47,12 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by one space
     in page order. Null or empty HTML gives the empty text, and broken markup is read as far as it goes. Pages with a
-    null or malformed URL count as one host. Repeated rows each get their text, and copies of a page keep their article.
-    Other columns are not read.
+    null or malformed URL count as one host. Repeated rows each get their text, and a host's copies of a page count as
+    one page, also if they differ in digits or in what the markup rules out. Only on a host with no other page do they
+    still count against the top-level boxes that come before the story. Other columns are not read.
     """
     outlines = stored(_outlines(pages, key, url, html), "outlines").withColumn("layout", fingerprint("keys"))
-    layouts = KeyedTable(_layouts(outlines, _site_nodes(outlines)), "layout", "n_pages", 32 * F.size("entropies"))
+    layouts = KeyedTable(_layouts(outlines, _site_nodes(outlines)), "layout", "n_pages", 40 * F.size("entropies"))
     weighed = layouts.attach(outlines, F.col("layout"), "site", F.struct("id", "address"))
 
     @F.arrow_udf("array<boolean>")
@@ -78,12 +79,14 @@ def _outlines(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
 
     def describe(markup: str, site: str) -> tuple:
         nodes, blocks = outline(markup, site)
+        features = sorted({(nodes[index].key, digest(re.sub("[0-9]+", "", text))) for index, text in blocks})
         return (
             [node.key for node in nodes],
             [digest(" ".join(node.layout)) for node in nodes],
-            sorted({(nodes[index].key, digest(re.sub("[0-9]+", "", text))) for index, text in blocks}),
+            features,
             list(map(vars, nodes)),
             blocks,
+            _identity(nodes, features),
         )
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,26 +97,55 @@ def _outlines(pages: DataFrame, key: str, url: str, html: str) -> DataFrame:
     return rows.mapInArrow(parse, StructType([*rows.select("id", "address").schema, *added]))
 
 
+def _identity(nodes: list[Node], features: list[tuple[int, int]]) -> int:
+    """A digest of the host and of the blocks that could be the page's main text, which all copies of the page share.
+
+    Only what is dropped whatever its entropy is left out: bare links, furniture without a headline, and the
+    surroundings of an article that has the headline.
+    """
+    parents = [node.parent for node in nodes]
+    headlines = _branch_sums(parents, [node.has_headline for node in nodes])
+    is_plain = [node.marking != FURNITURE for node in nodes]
+    is_article = [node.marking == ARTICLE for node in nodes]
+    allowed = _with_ancestors(parents, [plain or headline for plain, headline in zip(is_plain, headlines)])
+    if any(map(all, zip(is_article, headlines, _with_ancestors(parents, is_plain)))):
+        allowed = [kept and related for kept, related in zip(allowed, _above_or_below(parents, is_article))]
+    keys = {node.key for node, kept in zip(nodes, allowed) if kept and node.chars > node.link_chars}
+    return digest(str([feature for feature in features if feature[0] in keys]), nodes[0].key)
+
+
 def _site_nodes(outlines: DataFrame) -> DataFrame:
     """The merged trees: each node's importance by its `content` and by its `presentation`, both from 0 to 1.
 
     A block that n of a node's m pages show has the entropy log n / log m over those pages, and the content's importance
     is 1 minus the mean over its distinct blocks. That of the presentation is the entropy of its layouts, to base m.
+    Pages of one identity are one page in both. For a node of just one such page, `rarity` falls with its copies.
     """
-    styles = outlines.select(F.inline(F.arrays_zip("keys", "styles"))).toDF("key", "style").groupBy("key", "style")
-    boxes = styles.count().groupBy("key").agg(
+    copied = KeyedTable(stored(outlines.groupBy("identity").count().where("count > 1"), "copies"), "identity", "count")
+    pages = copied.attach(outlines, F.col("identity"), "copies", F.struct("id", "address"))
+    # Pages without copies are summed where they are read, so only the nodes of copies are shuffled to be merged.
+    singles, copies = pages.where("copies IS NULL"), pages.where("copies IS NOT NULL")
+
+    styled = F.inline(F.arrays_zip("keys", "styles")).alias("key", "style")
+    merged = copies.select("identity", styled).groupBy("identity", "key").agg(F.min("style"), F.count("*"))
+    styles = singles.select(styled, F.lit(1).alias("n_rows")).union(merged.drop("identity")).groupBy("key", "style")
+    boxes = styles.agg(F.count("*").alias("count"), F.sum("n_rows").alias("n_rows")).groupBy("key").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.sum("count").alias("n_pages"),
         F.count("*").alias("n_styles"),
         (F.ln(F.sum("count")) - F.sum(F.col("count") * F.ln("count")) / F.sum("count")).alias("style_entropy"),
     )
-    blocks = outlines.select(F.inline("features")).groupBy("key", "value").count()
+    shared = copies.select("identity", F.inline("features")).distinct().drop("identity")
+    blocks = singles.select(F.inline("features")).union(shared).groupBy("key", "value").count()
     contents = blocks.groupBy("key").agg(F.avg(F.ln("count")).alias("block_entropy"))
     base = F.ln(F.col("n_pages") + UNSEEN_PAGES)
+    copy_entropy = F.ln("n_rows") / F.ln(F.col("n_rows") + UNSEEN_PAGES)
     nodes = boxes.join(contents, "key", "left").select(
         "key",
-        "n_pages",
+        "n_rows",
         F.round(1 - F.col("block_entropy") / base, 9).alias("content"),
         F.round((1 - ATTENUATION ** F.col("n_styles")) * F.col("style_entropy") / base, 9).alias("presentation"),
+        F.when(F.col("n_pages") == 1, F.round(1 - copy_entropy, 9)).otherwise(1.0).alias("rarity"),
     )
     return stored(nodes, "style-tree")
 
@@ -122,8 +154,8 @@ def _layouts(outlines: DataFrame, site_nodes: DataFrame) -> DataFrame:
     """For each distinct list of nodes that pages have, those nodes' importances in the same order."""
     layouts = outlines.groupBy("layout", "keys").agg(F.count("*").alias("n_pages"))
     members = layouts.select("layout", "n_pages", F.posexplode("keys").alias("index", "key"))
-    weighed = KeyedTable(site_nodes, "key", "n_pages").attach(members, F.col("key"), "node", F.col("layout"))
-    entropies = F.sort_array(F.collect_list(F.struct("index", "node.content", "node.presentation")))
+    weighed = KeyedTable(site_nodes, "key", "n_rows").attach(members, F.col("key"), "node", F.col("layout"))
+    entropies = F.sort_array(F.collect_list(F.struct("index", "node.content", "node.presentation", "node.rarity")))
     return stored(weighed.groupBy("layout", "n_pages").agg(entropies.alias("entropies")), "layouts")
 
 
@@ -134,6 +166,9 @@ def _kept_nodes(nodes: list[dict], entropies: list[dict], threshold: float) -> l
         site["content"] * (1 - node["link_chars"] / node["chars"]) if node["chars"] else 0.0
         for node, site in zip(nodes, entropies)
     ]
+    if entropies[0]["rarity"] < 1:
+        for index in range(_story_start(nodes)):
+            importance[index] *= entropies[0]["rarity"]
     worth = [node["chars"] * own**2 for node, own in zip(nodes, importance)]
     is_allowed = _allowed_by_markup(nodes, worth)
     worth = _branch_sums(parents, [amount * allowed for amount, allowed in zip(worth, is_allowed)])
@@ -150,6 +185,20 @@ def _kept_nodes(nodes: list[dict], entropies: list[dict], threshold: float) -> l
     return _with_ancestors(parents, [own >= threshold or vital for own, vital in zip(importance, is_vital)])
 
 
+def _story_start(nodes: list[dict]) -> int:
+    """The first top-level box with a headline, an article, a main box or a vital share of the text; 0 if none has one.
+
+    It is 0 too if some text lies in no box, for then the story may be the whole page.
+    """
+    parents = [node["parent"] for node in nodes]
+    top_level = [index for index, parent in enumerate(parents) if parent == 0]
+    if any(nodes[index]["chars"] for index in top_level):
+        return 0
+    signs = _branch_sums(parents, [node["has_headline"] or node["marking"] in (ARTICLE, MAIN) for node in nodes])
+    totals = _branch_sums(parents, [node["chars"] - node["link_chars"] for node in nodes])
+    return next((index for index in top_level if signs[index] or totals[index] >= VITAL_SHARE * totals[0]), 0)
+
+
 def _allowed_by_markup(nodes: list[dict], worth: list[float]) -> list[bool]:
     """False within furniture, and outside the page's articles or main box if it has such.
 
