@@ -221,3 +221,14 @@ def test_study_takes_a_second_location_another_mode_and_no_cleaning(spark, separ
 def test_study_refuses_an_unknown_mode_before_it_reads_anything(spark, tmp_path):
     with pytest.raises(ValueError, match="feature mode"):
         study.run_study(spark, [str(tmp_path / "missing")], str(tmp_path), feature_mode="guess")
+
+
+@pytest.mark.parametrize(("name", "n_tasks"), [("forest", 4), ("boosted", 4), ("tree", 16)])
+def test_ensembles_are_searched_in_few_tasks_that_any_executor_can_take(examples, name, n_tasks):
+    spread_out = replace(examples, least_rows_per_task=examples.n_train // 16).laid_out()
+
+    def layout(shared, trial):
+        return shared.rows.rdd.getNumPartitions(), shared.rows.count(), "InMemory" in physical_plan(shared.train)
+
+    found = search._side_by_side(layout, spread_out, plan_trials(FAMILIES[name])[:1], None)
+    assert found == [(n_tasks, examples.n_train, name == "tree")]
