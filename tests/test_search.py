@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator
 
 from reeltone.operators import search
@@ -232,3 +233,16 @@ def test_ensembles_are_searched_in_few_tasks_that_any_executor_can_take(examples
 
     found = search._side_by_side(layout, spread_out, plan_trials(FAMILIES[name])[:1], None)
     assert found == [(n_tasks, examples.n_train, name == "tree")]
+
+
+@pytest.mark.parametrize(("min_gain", "bin_bytes"), [(0.0, 16), (0.01, 16), (0.0, 1 << 30)])
+def test_the_top_of_a_forest_votes_exactly_like_a_shallow_forest(examples, monkeypatch, min_gain, bin_bytes):
+    monkeypatch.setattr("reeltone.operators.families.BIN_BYTES", bin_bytes)
+    candidates = [FOREST.defaults | {"max_depth": depth, "min_gain": min_gain, "n_trees": 60} for depth in (2, 5, 10)]
+    shared = FOREST.score_course(examples.train, examples.rows, candidates)
+    found = dict(shared.select("review_id", "candidates").collect())
+    for number, settings in enumerate(candidates):
+        separate = examples.fit(FOREST.estimator(**settings)).transform(examples.rows)
+        expected = dict(separate.select("review_id", vector_to_array("probability")[1]).collect())
+        assert {key: chances[number] for key, chances in found.items()} == expected
+    assert len(plan_trials(FOREST)) == 80 and "Python" not in physical_plan(shared)
