@@ -246,3 +246,10 @@ def test_the_top_of_a_forest_votes_exactly_like_a_shallow_forest(examples, monke
         expected = dict(separate.select("review_id", vector_to_array("probability")[1]).collect())
         assert {key: chances[number] for key, chances in found.items()} == expected
     assert len(plan_trials(FOREST)) == 80 and "Python" not in physical_plan(shared)
+
+
+def test_deep_boosting_drops_earlier_trees_from_its_tasks_and_learns_the_same(examples):
+    estimator = BOOSTED.estimator(max_depth=10, n_rounds=4)
+    assert estimator.getCheckpointInterval() == 2
+    models = [examples.fit(estimator.copy().setCheckpointInterval(interval)) for interval in (2, -1)]
+    assert models[0].toDebugString.splitlines()[1:] == models[1].toDebugString.splitlines()[1:]
