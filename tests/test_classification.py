@@ -346,3 +346,18 @@ def test_a_large_corpus_is_learned_without_cleaning_and_its_accuracy_is_reported
 def test_a_large_corpus_gets_both_sample_sentences_right(spark, large_tables):
     verdicts = sorted(classification.predict_sample_sentences(spark, large_tables).collect())
     assert [row.predicted for row in verdicts] == ["positive", "negative"]
+
+
+@pytest.mark.parametrize("mode", ["count_idf", "hashed_idf"])
+def test_a_regression_on_many_terms_reads_them_in_place_and_sends_few_gradients(spark, small_tables, monkeypatch, mode):
+    terms = term_examples(spark, small_tables)
+    terms, estimator = replace(terms, least_rows_per_task=terms.n_train // 8), LOGISTIC.estimator(max_iterations=3)
+    ordered = terms.with_features(FEATURE_MODES[mode])
+    monkeypatch.setattr("reeltone.operators.examples.checkpoint", lambda rows: pytest.fail("Features were stored."))
+    in_place = terms.with_features(FEATURE_MODES[mode], ordered=False)
+
+    assert [ordered.train_for(e).rdd.getNumPartitions() for e in (estimator, FOREST.estimator())] == [4, 8]
+    assert in_place.train_for(estimator).rdd.getNumPartitions() <= 4
+    assert sorted(in_place.rows.collect()) == sorted(ordered.rows.collect())
+    found, expected = in_place.fit(estimator).coefficients, estimator.fit(ordered.train).coefficients
+    np.testing.assert_allclose(found.toArray(), expected.toArray(), atol=1e-9)
