@@ -1,12 +1,15 @@
 """Learned word vectors, their means, and neighbour search against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reeltone.functions.matrices import as_lists
 from reeltone.operators import negative_sampling, neighbours
 from reeltone.operators.families import LOGISTIC
 from reeltone.operators.features import fit_word_vectors
@@ -190,3 +193,35 @@ def test_approximate_neighbours_hold_up_on_unfriendly_vectors(spark, monkeypatch
 @pytest.mark.parametrize("job", [*TRAINING_JOBS, embeddings.approx_word_neighbours, embeddings.learned_similar_words])
 def test_no_words_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
+
+
+def train_made_up_shard(n_documents: int, negatives: int = 5) -> tuple[pa.Table, int]:
+    """The changes from random documents of 100 terms, some of them unknown, and the most bytes that NumPy held."""
+    draw, words = np.random.default_rng(1), pa.array([f"word{n}" for n in range(210)])
+    numbers = as_lists(draw.integers(len(words), size=(n_documents, 100)))
+    terms = pa.ListArray.from_arrays(numbers.offsets, words.take(numbers.values))
+    documents = pa.table({"lot": draw.permutation(n_documents), "terms": terms, "shard": [0] * n_documents})
+    vectors = as_lists(draw.random((200, 4), np.float32))
+    model = pa.table({"term": words[:200], "vector": vectors, "context": vectors})
+    settings = negative_sampling.SkipGram(size=4, negatives=negatives)
+    tracemalloc.start()
+    try:
+        changes = negative_sampling._train_shard(documents, model, settings=settings, progress=(0, 1))
+        return changes, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def bytes_per_further_term(negatives: int) -> float:
+    _, small, large = (train_made_up_shard(n, negatives)[1] for n in (1, 2048, 6144))
+    return (large - small) / 409_600
+
+
+def test_a_shard_needs_two_small_numbers_per_term():
+    assert bytes_per_further_term(negatives=1) < 10
+
+
+def test_the_blocks_of_a_shard_leave_no_trace(monkeypatch):
+    at_once, _ = train_made_up_shard(50)
+    monkeypatch.setattr(negative_sampling, "DOCUMENTS_PER_BLOCK", 7)
+    assert train_made_up_shard(50)[0] == at_once
