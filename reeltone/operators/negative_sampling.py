@@ -117,14 +117,16 @@ def _train_sequence(
     distance = np.abs(np.arange(span) - np.arange(span)[inner, None])
     in_window = ((distance > 0) & (distance <= window)).astype(np.float32)
     noise = seen**NOISE_EXPONENT
-    negatives = random.choice(len(noise), (len(runs), settings.negatives), p=noise / noise.sum())
+    noise_up_to = np.cumsum(noise / noise.sum())
+    noise_up_to /= noise_up_to[-1]
     # The log-odds of a real pair among its negatives. Left out, all vectors would first learn it and so point one way.
     prior = -math.log(settings.negatives)
     steps = settings.step * (1 - np.linspace(*progress, len(runs), endpoint=False, dtype=np.float32))
 
     for start in range(0, len(runs), RUNS_PER_STEP):
         batch = slice(start, start + RUNS_PER_STEP)
-        centres, targets = runs[batch, inner], np.hstack([runs[batch], negatives[batch]])
+        negatives = noise_up_to.searchsorted(random.random((len(runs[batch]), settings.negatives)), side="right")
+        centres, targets = runs[batch, inner], np.hstack([runs[batch], negatives])
         own = owners[batch, inner, None]
         pairs = in_window * ((own == owners[batch, None, :]) & (own >= 0))
 

@@ -225,3 +225,7 @@ def test_the_blocks_of_a_shard_leave_no_trace(monkeypatch):
     at_once, _ = train_made_up_shard(50)
     monkeypatch.setattr(negative_sampling, "DOCUMENTS_PER_BLOCK", 7)
     assert train_made_up_shard(50)[0] == at_once
+
+
+def test_negative_samples_take_no_memory_per_term():
+    assert bytes_per_further_term(negatives=20) < 10
