@@ -141,11 +141,11 @@ def cross_validate_logistic(spark: SparkSession, tables: str) -> DataFrame:
     terms = term_examples(spark, tables)
 
     def validate(fold: int) -> tuple[float | None, DataFrame]:
-        examples = terms.holding_out(fold).with_features(fit_count_idf)
+        examples = terms.holding_out(fold).with_features(fit_count_idf, ordered=False)
         model = examples.fit(LOGISTIC.estimator())
         return examples.measure(model).accuracy, examples.scored(model).where(F.col("side") == TEST)
 
-    accuracies, held_out = zip(*concurrently(spark, validate, range(N_FOLDS)))
+    accuracies, held_out = zip(*concurrently(spark, validate, range(N_FOLDS), terms.concurrent_fits))
     measured = [accuracy for accuracy in accuracies if accuracy is not None]
     log.info("Fold accuracies: %s, with mean %s", accuracies, fmean(measured) if measured else None)
     everything = reduce(DataFrame.unionByName, held_out).unionByName(terms.test, allowMissingColumns=True)

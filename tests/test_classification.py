@@ -361,3 +361,13 @@ def test_a_regression_on_many_terms_reads_them_in_place_and_sends_few_gradients(
     assert sorted(in_place.rows.collect()) == sorted(ordered.rows.collect())
     found, expected = in_place.fit(estimator).coefficients, estimator.fit(ordered.train).coefficients
     np.testing.assert_allclose(found.toArray(), expected.toArray(), atol=1e-9)
+
+
+def test_cross_validation_of_a_large_corpus_stores_no_copy_per_fold(spark, separable_tables, monkeypatch):
+    terms = replace(term_examples(spark, separable_tables), least_rows_per_task=10)
+    monkeypatch.setattr(classification, "term_examples", lambda *_: terms)
+    monkeypatch.setattr("reeltone.operators.examples.checkpoint", lambda rows: pytest.fail("Features were stored."))
+    rows = classification.cross_validate_logistic(spark, separable_tables).collect()
+    assert sorted(row.review_id for row in rows) == sorted(labelled(separable_tables))
+    assert all((row.fold is None) == (row.predicted is None) for row in rows)
+    assert np.mean([row.predicted == row.sentiment for row in rows if row.fold is not None]) >= 0.95
