@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltone.functions.matrices import as_lists, as_matrix, logistic
@@ -30,8 +30,9 @@ MOST_TERMS_PER_SHARD = 5_000_000
 FIRST_WAVE_SHARDS, WIDEST_WAVE_SHARDS = 4, 8192
 # With more waves than this, sorting the documents by wave once costs less than passing over all of them for each.
 MOST_PASSES = 3
-# Shards are hashed to partitions. With this many, no two shards of the first wave queue up in the same task.
-LEAST_PARTITIONS = 7
+# With this many candidate keys per partition, the chance that none hashes to a given one is exp(-40).
+KEYS_PER_PARTITION = 40
+
 # A shard's documents are put in order this many at a time, so that no working copy is as large as the shard.
 DOCUMENTS_PER_BLOCK = 1024
 
@@ -189,15 +190,15 @@ def _train_wave(documents: DataFrame, model: DataFrame, settings: SkipGram, wave
     def moved(name: str) -> Column:
         return F.coalesce(F.zip_with(name, f"{name}_change", lambda value, change: value + change), name)
 
-    shard, n_partitions = _shard(n_shards), max(len(wave), LEAST_PARTITIONS)
-    dealt = documents.repartition(n_partitions, shard)
-    needed = dealt.select(shard.alias("shard"), F.explode_outer("terms").alias("term")).distinct()
-    copies = needed.join(model.drop("term_count").hint("merge"), "term").repartition(n_partitions, "shard")
+    slot = _slot(documents.sparkSession, wave, n_shards)
+    dealt = documents.repartition(len(wave), slot)
+    needed = dealt.select(slot.alias("slot"), F.explode_outer("terms").alias("term")).distinct()
+    copies = needed.join(model.drop("term_count").hint("merge"), "term").repartition(len(wave), "slot")
     train = partial(_train_shard, settings=settings, progress=(wave.start / n_shards, wave.stop / n_shards))
     changes = (
-        dealt.withColumn("shard", shard)
-        .groupBy("shard")
-        .cogroup(copies.groupBy("shard"))
+        dealt.withColumns({"shard": _shard(n_shards), "slot": slot})
+        .groupBy("slot")
+        .cogroup(copies.groupBy("slot"))
         .applyInArrow(train, "term STRING, seen BIGINT, vector_change ARRAY<FLOAT>, context_change ARRAY<FLOAT>")
         .groupBy("term")
         .agg(merged("vector"), merged("context"))
@@ -210,6 +211,16 @@ def _shard(n_shards: int) -> Column:
     return F.pmod("lot", n_shards).cast("int")
 
 
+def _slot(spark: SparkSession, wave: range, n_shards: int) -> Column:
+    """A key for each shard of a wave that hashes to a partition of its own.
+
+    The shards' numbers would queue up to three or four shards in one task, and the whole wave would wait for it.
+    """
+    candidates = spark.range(KEYS_PER_PARTITION * len(wave), numPartitions=1)
+    firsts = candidates.groupBy(F.pmod(F.hash("id"), len(wave))).agg(F.min("id")).collect()
+    return F.get(F.lit(sorted(key for _, key in firsts)).cast("array<long>"), _shard(n_shards) - wave.start)
+
+
 def _documents_by_wave(documents: DataFrame, waves: list[range]) -> Iterator[DataFrame]:
     """Each wave's documents. For many waves they are first stored by wave, so that each reads only its own."""
     shard, stops = _shard(waves[-1].stop), F.lit([wave.stop for wave in waves])

@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from reeltone.functions.matrices import as_lists
 from reeltone.operators import negative_sampling, neighbours
@@ -229,3 +230,17 @@ def test_the_blocks_of_a_shard_leave_no_trace(monkeypatch):
 
 def test_negative_samples_take_no_memory_per_term():
     assert bytes_per_further_term(negatives=20) < 10
+
+
+def test_every_shard_of_a_wave_has_a_task_of_its_own(spark, monkeypatch):
+    def mark_task(documents, model, *, settings, progress):
+        mark = as_lists(np.eye(settings.size, dtype=np.float32)[[TaskContext.get().partitionId()]])
+        return pa.table({"term": ["film"], "seen": [1], "vector_change": mark, "context_change": mark})
+
+    monkeypatch.setattr(negative_sampling, "_train_shard", mark_task)
+    settings, wave = negative_sampling.SkipGram(), range(10, 19)
+    documents = spark.range(wave.start, wave.stop).selectExpr("id AS lot", "array('film') AS terms")
+    vocabulary = literal_table(spark, [("film", 9)], "term STRING, term_count BIGINT")
+    model = negative_sampling._untrained(vocabulary, settings)
+    (row,) = negative_sampling._train_wave(documents, model, settings, wave, wave.stop).collect()
+    assert np.count_nonzero(row.context) == len(wave)
