@@ -28,6 +28,8 @@ from reeltone.runtime import literal_table
 MOMENTUM_DECAY, SCALE_DECAY, EPSILON = 0.9, 0.999, 1e-8
 # Copies of the weights that one task adds up.
 MERGE_FAN_IN = 32
+# Rows that are scored at once. Each takes a dense row of every layer, far more than its sparse features.
+SCORED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,15 @@ def _forward(inputs: np.ndarray, layers: list[np.ndarray], keep=lambda shape: 1)
     return signals, slopes, signals[-1] @ layers[-1][:-1] + layers[-1][-1]
 
 
+def _log_odds(weights: np.ndarray, widths: Sequence[int], indices: pa.Array, values: pa.Array) -> np.ndarray:
+    # In double precision, a row's score does not visibly depend on its place in the batch.
+    layers, scores = _layers(weights.astype(np.float64), widths), np.empty(len(values))
+    for start in range(0, len(values), SCORED_ROWS):
+        rows = slice(start, start + SCORED_ROWS)
+        scores[rows] = _forward(_dense(indices[rows], values[rows], widths[0]), layers)[2].ravel()
+    return scores
+
+
 def _gradient(weights: np.ndarray, widths: Sequence[int], inputs: np.ndarray, labels: np.ndarray, keep) -> np.ndarray:
     """The gradient of the mean log loss of one batch."""
     layers, gradient = _layers(weights, widths), np.empty_like(weights)
@@ -121,9 +132,7 @@ class DenseNetworkModel(Stage):
         weights, widths = self.weights, self.widths
 
         def log_odds(indices: pa.Array, values: pa.Array) -> pa.Array:
-            # In double precision, a row's score does not visibly depend on its place in the batch.
-            layers = _layers(weights.value.astype(np.float64), widths)
-            return pa.array(_forward(_dense(indices, values, widths[0]), layers)[2].ravel())
+            return pa.array(_log_odds(weights.value, widths, indices, values))
 
         scored = dataset.withColumn("log_odds", F.arrow_udf(log_odds, "double")(*vector_parts(F.col("features"))))
         return with_probability(scored, sigmoid(F.col("log_odds"))).drop("log_odds")

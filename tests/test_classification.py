@@ -2,11 +2,13 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
@@ -371,3 +373,18 @@ def test_cross_validation_of_a_large_corpus_stores_no_copy_per_fold(spark, separ
     assert sorted(row.review_id for row in rows) == sorted(labelled(separable_tables))
     assert all((row.fold is None) == (row.predicted is None) for row in rows)
     assert np.mean([row.predicted == row.sentiment for row in rows if row.fold is not None]) >= 0.95
+
+
+def test_the_network_scores_a_large_batch_in_little_memory():
+    widths = (1000, 64, 64, 1)
+    weights = dense_network._initial_weights(widths, seed=1)
+    indices, values = pa.array([[n % 999, 999] for n in range(5000)]), pa.array([[1.0, n % 7] for n in range(5000)])
+    layers = dense_network._layers(weights.astype(np.float64), widths)
+    at_once = dense_network._forward(dense_network._dense(indices, values, widths[0]), layers)[2].ravel()
+    tracemalloc.start()
+    try:
+        scores, (_, peak) = dense_network._log_odds(weights, widths, indices, values), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_allclose(scores, at_once, atol=1e-12)
+    assert peak < 8 << 20
