@@ -149,3 +149,8 @@ def test_terms_drop_markup_tokens_and_are_never_null(spark):
 def test_the_token_list_can_be_extended_or_emptied(spark):
     assert apply(spark, Cleaner(steps=(), dropped_tokens=["amp", "The"]).terms, ["THE amp end"]) == [["end"]]
     assert apply(spark, Cleaner(steps=(), dropped_tokens=[]).terms, ["amp end"]) == [["amp", "end"]]
+
+
+def test_words_without_a_known_ending_skip_the_stemming_steps(monkeypatch):
+    monkeypatch.setattr(stemming, "_STEPS", (str.upper,))
+    assert [stem(word) for word in ("film", "château", "", "films")] == ["film", "château", "", "FILMS"]
