@@ -7,7 +7,10 @@ from reeltone.functions.sentiment import CLASSES
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.ranking import top_per_group
 from reeltone.operators.vocabulary import add_statistics, term_statistics, with_idf
-from reeltone.runtime import checkpoint
+from reeltone.runtime import checkpoint, task_count
+
+# A task holds a counter for each pair of a group and a term among its documents.
+LEAST_DOCUMENTS_PER_TASK, MOST_DOCUMENTS_PER_TASK = 2_500, 25_000
 
 
 def distinctive_terms(documents: DataFrame, k: int) -> DataFrame:
@@ -27,13 +30,31 @@ def distinctive_terms(documents: DataFrame, k: int) -> DataFrame:
     return top.select("sentiment", "rank", "term", "n_own", "n_other", "ratio")
 
 
+def _group_statistics(documents: DataFrame, group: str) -> DataFrame:
+    """Stored `term_statistics` per group and `_piece`, which is null unless the group was too large for one task.
+
+    Documents are dealt by group, so the pairs of a group and a term are complete where they are counted.
+    """
+    sizes = checkpoint(documents.groupBy(group).count())
+    n_tasks = task_count(sizes.agg(F.sum("count")).first()[0] or 0, LEAST_DOCUMENTS_PER_TASK, MOST_DOCUMENTS_PER_TASK)
+    n_pieces = F.ceil(F.col("count") / LEAST_DOCUMENTS_PER_TASK)
+    large = sizes.where(n_pieces > 1).select(F.col(group).alias("_group"), n_pieces.alias("_n_pieces"))
+    sized = documents.join(F.broadcast(large), F.col(group).eqNullSafe(F.col("_group")), "left")
+    # With the partition in the hash, even the copies of one text are spread.
+    piece = F.pmod(F.xxhash64("terms", F.spark_partition_id()), "_n_pieces").alias("_piece")
+    dealt = sized.select(group, piece, "terms").repartition(n_tasks, group, "_piece")
+    return checkpoint(term_statistics(dealt, by=[group, "_piece"]))
+
+
 def group_keywords(documents: DataFrame, group: str, k: int) -> DataFrame:
     """Each non-null group's `k` terms of highest total TF-IDF. Weights come from all documents.
 
     The texts are read once: the corpus's document frequencies are the sums of the groups'.
     """
-    per_group = checkpoint(term_statistics(documents, by=[group]))
+    per_group = _group_statistics(documents, group)
     weights = Lookup(with_idf(checkpoint(add_statistics(per_group))).select("term", "idf"), "term")
-    counts = per_group.dropna(subset=[group, "term"]).select(group, "term", F.col("term_count").alias("tf"))
+    pairs, is_whole = per_group.dropna(subset=[group, "term"]), F.col("_piece").isNull()
+    added_up = pairs.where(~is_whole).groupBy(group, "term").agg(F.sum("term_count").alias("tf"))
+    counts = pairs.where(is_whole).select(group, "term", F.col("term_count").alias("tf")).unionByName(added_up)
     weighted = weights.attach_to(counts).withColumn("tfidf", F.col("tf") * F.col("idf"))
     return top_per_group(weighted, group, [F.desc("tfidf"), "term"], k).select(group, "rank", "term", "tf", "tfidf")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from reeltone.operators import keywords
 from reeltone.operators.lookup import Lookup
 from reeltone.operators.negative_sampling import SkipGram, train_by_negative_sampling
 from reeltone.operators.ranking import with_record_keys
@@ -121,3 +122,13 @@ def test_word_vector_training_shuffles_documents_once_and_broadcasts_nothing(spa
     assert nodes_of(vectors, "Broadcast") == []
     vectors.collect()
     assert "ReusedExchange [lot" in physical_plan(vectors)
+
+
+def test_keywords_are_counted_in_bounded_tasks_even_for_one_large_group(spark, monkeypatch):
+    film = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 > 0 THEN id % 97 END AS film"
+    documents = spark.range(2000, numPartitions=1).selectExpr(film, "array(string(id), string(id % 13), 'a') AS terms")
+    undivided = sorted(keywords.group_keywords(documents, "film", 5).collect())
+    monkeypatch.setattr(keywords, "LEAST_DOCUMENTS_PER_TASK", 100)
+    assert sorted(keywords.group_keywords(documents, "film", 5).collect()) == undivided
+    loads = keywords._group_statistics(documents, "film").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in loads) < sum(row["count"] for row in loads) / 4
