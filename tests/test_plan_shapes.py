@@ -132,3 +132,11 @@ def test_keywords_are_counted_in_bounded_tasks_even_for_one_large_group(spark, m
     assert sorted(keywords.group_keywords(documents, "film", 5).collect()) == undivided
     loads = keywords._group_statistics(documents, "film").groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in loads) < sum(row["count"] for row in loads) / 4
+
+
+def test_changes_to_word_vectors_are_shuffled_as_floats(spark, nodes_of):
+    documents = spark.range(10).selectExpr("id", "array('good', 'film') AS terms")
+    vocabulary = spark.range(1).selectExpr("explode(array('good', 'film')) AS term", "10L AS term_count")
+    shuffles = nodes_of(train_by_negative_sampling(documents, "id", vocabulary, SkipGram()), "Exchange")
+    assert sum("vector_change#" in shuffle for shuffle in shuffles) == 1
+    assert not any("sum#" in shuffle for shuffle in shuffles)

@@ -244,3 +244,22 @@ def test_every_shard_of_a_wave_has_a_task_of_its_own(spark, monkeypatch):
     model = negative_sampling._untrained(vocabulary, settings)
     (row,) = negative_sampling._train_wave(documents, model, settings, wave, wave.stop).collect()
     assert np.count_nonzero(row.context) == len(wave)
+
+
+def test_stored_waves_keep_a_file_from_every_task(spark):
+    documents = spark.range(660, numPartitions=5).selectExpr("id AS lot", "array('film') AS terms")
+    waves = list(negative_sampling._waves(33))
+    assert len(waves) > negative_sampling.MOST_PASSES
+    for wave, own in zip(waves, negative_sampling._documents_by_wave(documents, waves), strict=True):
+        assert sorted(row.lot for row in own.collect()) == [lot for lot in range(660) if lot % 33 in wave]
+        assert len(set(own.selectExpr("input_file_name()").collect())) == 5
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 30])
+def test_updates_of_a_repeated_row_are_added_in_order(size):
+    draw = np.random.default_rng(1)
+    rows, updates = draw.integers(9, size=(4, 16)), draw.random((4, 16, size), np.float32) / 1000
+    found, expected = np.zeros((2, 10, size), np.float32)
+    np.add.at(expected, rows, updates)
+    negative_sampling._nudge(found, rows, updates)
+    np.testing.assert_array_equal(found, expected)
