@@ -9,12 +9,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.ml.feature import Word2Vec
 
 from reeltone.functions.matrices import as_lists
 from reeltone.operators import negative_sampling, neighbours
 from reeltone.operators.families import LOGISTIC
 from reeltone.operators.features import fit_word_vectors
-from reeltone.operators.word_vectors import average_vectors, learn_word_vectors, vector_lookup
+from reeltone.operators.word_vectors import (
+    average_vectors,
+    learn_word_vectors,
+    train_by_hierarchical_softmax,
+    vector_lookup,
+)
 from reeltone.plans import embeddings
 from reeltone.plans.inputs import term_examples
 from reeltone.plans.text_sql import terms_of
@@ -96,6 +102,33 @@ def test_a_vocabulary_too_large_for_mllib_is_refused(spark, separable_tables, mo
         embeddings.train_softmax_vectors(spark, separable_tables)
 
 
+def test_softmax_training_reads_the_documents_only_to_count_and_to_learn(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = literal_table(spark, enumerate([["good", "film"]] * 20), DOCUMENT_SCHEMA)
+    vocabulary = literal_table(spark, [("good", 20), ("film", 20)], "term STRING, term_count BIGINT")
+    watched = documents.mapInArrow(counted, DOCUMENT_SCHEMA)
+    assert len(train_by_hierarchical_softmax(watched, "id", vocabulary, negative_sampling.SkipGram()).collect()) == 2
+    assert rows_read.value == 2 * 20
+
+
+def test_softmax_training_keeps_a_long_document_whole(spark):
+    terms = [f"word{n}" for n in random.Random(1).choices(range(40), k=2500)]
+    documents = literal_table(spark, [(1, terms)], DOCUMENT_SCHEMA)
+
+    def cut_after(length: int) -> dict:
+        trainer = Word2Vec(vectorSize=30, minCount=2, seed=1, maxSentenceLength=length, inputCol="terms")
+        return {row.word: list(row.vector) for row in trainer.fit(documents).getVectors().collect()}
+
+    rows = learn_word_vectors(documents, "id", trainer=train_by_hierarchical_softmax).collect()
+    assert {row.term: row.vector for row in rows} == cut_after(2500) != cut_after(2499)
+
+
 @pytest.fixture(scope="module")
 def topics(spark):
     """Made-up documents on 30 topics, half of them 'positive'. Each has two synonyms that occur 20 to 194 times."""
